@@ -38,12 +38,12 @@ def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` decoded from the
     document line column. Error rows have null derived columns."""
     fields = F.split(F.col(line), "\t", -1)
-    parsed = F.from_json(fields[1], _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(F.get(fields, 1), _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     src = parsed["_source"]
     id_type = F.schema_of_variant(src["id"])
     # from_json also flags a valid object whose _source is not an object; only text that is not
     # a JSON object at all is bad_json, which the second check (on flagged rows only) settles.
-    not_object = (parsed.isNull() | parsed["_corrupt"].isNotNull()) & ~_is_json_object(fields[1])
+    not_object = (parsed.isNull() | parsed["_corrupt"].isNotNull()) & ~_is_json_object(F.get(fields, 1))
     error = (
         F.when(F.size(fields) != 2, F.lit(BAD_SPLIT))
         .when(not_object, F.lit(BAD_JSON))
@@ -58,7 +58,7 @@ def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
         .withColumn("error", error)
         .select(
             "*",
-            F.when(ok, F.col("_fields")[0]).alias("lead_url"),
+            F.when(ok, F.get(F.col("_fields"), 0)).alias("lead_url"),
             F.when(ok, variant_key(F.col("_doc._source.sources_id"))).alias("source_key"),
             F.when(ok, variant_key(F.col("_doc._source.incoming_id"))).alias("crawl_key"),
             F.when(ok & ~F.is_variant_null(F.col("_doc._source.id")),
@@ -93,9 +93,9 @@ def split_extraction_columns(df: DataFrame, shift: Column | int, line: str = "li
         .withColumn("error", error)
         .select(
             "*",
-            F.when(ok, F.col("_key")[0]).alias("source_name"),
-            F.when(ok, F.col("_key")[1]).alias("crawl_text"),
-            F.when(ok, F.col("_kept")[1]).alias("payload_text"),
+            F.when(ok, F.get(F.col("_key"), 0)).alias("source_name"),
+            F.when(ok, F.get(F.col("_key"), 1)).alias("crawl_text"),
+            F.when(ok, F.get(F.col("_kept"), 1)).alias("payload_text"),
         )
         .drop("_kept", "_key")
     )
@@ -110,8 +110,8 @@ def split_key_only_columns(df: DataFrame, line: str = "line") -> DataFrame:
     ok = error.isNull()
     return df.withColumn("error", error).select(
         "*",
-        F.when(ok, key_parts[0]).alias("source_name"),
-        F.when(ok, key_parts[1]).alias("crawl_text"),
+        F.when(ok, F.get(key_parts, 0)).alias("source_name"),
+        F.when(ok, F.get(key_parts, 1)).alias("crawl_text"),
         F.when(ok, F.lit("")).alias("payload_text"),
     )
 
@@ -141,7 +141,7 @@ def decode_extraction_rows(lines: DataFrame, feed_shifts: DataFrame, catalog_loo
     error``."""
     specs = feed_shifts.where(F.col("shift").isNotNull()).select("feed", F.col("shift").alias("_shift"))
     with_shift = lines.join(specs, "feed", "inner")
-    split = split_extraction_columns(with_shift, F.col("_shift")).drop("_shift", "payload_text_unused")
+    split = split_extraction_columns(with_shift, F.col("_shift")).drop("_shift")
     return resolve_extraction_keys(split, catalog_lookup).drop("payload_text")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlink.operators.resolve import source_id_text, with_source_name
 from crawlink.plans import decoded
+from crawlink.plans.reference_sql import with_base
 
 
 def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,23 @@ def resolve_source_name(spark: SparkSession, folder: str) -> DataFrame:
     i = decoded.inputs(spark, folder)
     keys = decoded.valid(decoded.extractions(spark, folder)).select("source_key").distinct()
     return with_source_name(keys, i.source_catalog).select("source_key", "source_name_out")
+
+
+DECODE_DOCUMENTS_SQL = with_base(
+    "SELECT shard, line_no, source_key, crawl_key, doc_id, url, error FROM docs")
+
+DECODE_EXTRACTIONS_SQL = with_base(
+    "SELECT feed, shard, line_no, source_name, source_key, crawl_key, payload, error FROM ext")
+
+RESOLVE_SOURCE_ID_SQL = with_base("""
+SELECT DISTINCT e.source_name,
+       coalesce(c.source_id::VARCHAR, 'unknownsourcename_' || e.source_name) AS source_id_text,
+       c.source_id IS NOT NULL AS known
+FROM good_ext e LEFT JOIN source_catalog c ON e.source_name = c.source_name""")
+
+RESOLVE_SOURCE_NAME_SQL = with_base("""
+SELECT DISTINCT e.source_key,
+       coalesce(c.source_name, 'unknownsourceid_' ||
+                CASE WHEN e.source_key LIKE '"%' THEN json_extract_string(e.source_key, '$')
+                     ELSE e.source_key END) AS source_name_out
+FROM good_ext e LEFT JOIN source_catalog c ON e.source_key = c.source_id::VARCHAR""")
