@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlink.functions.keys import is_integer_key, key_text
+from crawlink.session import shared_dir
 
 
 def key_order(key: str) -> list[Column]:
@@ -27,21 +29,23 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
 def with_position(rows: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``position`` (from 1) in the total order ``order``, which must have no ties.
 
-    The rows are range-partitioned on the order and sorted within partitions; one small job
-    counts the rows of each range partition, and each partition then numbers its rows from its
-    offset in Arrow batches. No window or task ever holds more than one range partition.
+    The rows are range-partitioned on the order, sorted within partitions and checkpointed to
+    the shared folder, so the partitions are fixed: one small job counts the rows of each, and
+    each partition then numbers its rows from its offset in Arrow batches. No window or task
+    ever holds more than one range partition.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
     counts = ranged.groupBy(F.spark_partition_id().alias("pid")).count().collect()
     sizes = {r.pid: r["count"] for r in counts}
     offsets, running = {}, 0
     for pid in range(partitions):
         offsets[pid] = running
         running += sizes.get(pid, 0)
-    schema = ranged.schema.add("position", "bigint")
+    schema = T.StructType([*ranged.schema.fields, T.StructField("position", T.LongType())])
 
     def number(batches):
         from pyspark import TaskContext

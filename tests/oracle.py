@@ -37,14 +37,14 @@ def _norm(v, json_cols, name):
     return v
 
 
-def normalise(columns, rows, json_cols=("value",)):
+def normalise(columns, rows, json_cols=()):
     return sorted(
         (tuple(_norm(v, json_cols, c) for c, v in zip(columns, r)) for r in rows),
         key=lambda t: repr(t),
     )
 
 
-def assert_same(spark_df, folder, sql, json_cols=("value",)):
+def assert_same(spark_df, folder, sql, json_cols=()):
     cols = spark_df.columns
     got = normalise(cols, [tuple(r) for r in spark_df.collect()], json_cols)
     dcols, drows = duck(folder, sql)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crawlink.plans import decoding, linking
+from crawlink.plans import decoding, extraction_reports as er, linking
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +20,17 @@ CASES = [
     ("per_source_yield", linking.per_source_yield, linking.PER_SOURCE_YIELD_SQL),
     ("unmatched_reasons", linking.unmatched_reasons, linking.UNMATCHED_REASONS_SQL),
     ("output_key_skew", linking.output_key_skew, linking.OUTPUT_KEY_SKEW_SQL),
+    ("crawl_id_forms", er.crawl_id_forms, er.CRAWL_ID_FORMS_SQL),
+    ("unknown_source_names", er.unknown_source_names, er.UNKNOWN_SOURCE_NAMES_SQL),
+    ("duplicate_extraction_lines", er.duplicate_extraction_lines, er.DUPLICATE_EXTRACTION_LINES_SQL),
+    ("payload_width_profile", er.payload_width_profile, er.PAYLOAD_WIDTH_PROFILE_SQL),
+    ("top_payload_values", er.top_payload_values, er.TOP_PAYLOAD_VALUES_SQL),
+    ("hot_link_keys", er.hot_link_keys, er.HOT_LINK_KEYS_SQL),
+    ("cross_feed_key_overlap", er.cross_feed_key_overlap, er.CROSS_FEED_KEY_OVERLAP_SQL),
+    ("sort_by_key", er.sort_by_key, er.SORT_BY_KEY_SQL),
+    ("widen_payload", er.widen_payload, er.WIDEN_PAYLOAD_SQL),
+    ("filter_contains", er.filter_contains, er.FILTER_CONTAINS_SQL),
+    ("sample_to_limit", er.sample_to_limit, er.SAMPLE_TO_LIMIT_SQL),
 ]
 
 
