@@ -62,15 +62,24 @@ def feed_shifts(feed_specs: DataFrame) -> DataFrame:
     return require_rows_at_most(specs, MAX_FEED_SPECS, "feed specs")
 
 
+# Order of per-feed columns and outputs: the payload feeds as they are usually listed, then any
+# other feed by name.
+FEED_ORDER = ("flag", "service", "phone", "rate", "email", "movement", "grouping")
+
+
+def _feed_names(specs: DataFrame) -> list[str]:
+    rows = specs.select("feed").distinct().limit(MAX_FEED_SPECS).collect()
+    names = {r.feed for r in rows}
+    return sorted(names, key=lambda f: (FEED_ORDER.index(f) if f in FEED_ORDER else len(FEED_ORDER), f))
+
+
 def payload_feed_names(feed_specs: DataFrame) -> list[str]:
-    """Names of the feeds that carry a payload (a shift is set), sorted. The feed layout table is
-    a small dimension, so its names are read on the driver to name per-feed outputs."""
-    rows = (feed_specs.where(F.col("shift").isNotNull()).select("feed").distinct()
-            .orderBy("feed").limit(MAX_FEED_SPECS).collect())
-    return [r.feed for r in rows]
+    """Names of the feeds that carry a payload (a shift is set), in :data:`FEED_ORDER`. The
+    layout table is a small dimension, so its names are read on the driver to name per-feed
+    outputs and columns."""
+    return _feed_names(feed_specs.where(F.col("shift").isNotNull()))
 
 
 def key_only_feed_names(feed_specs: DataFrame) -> list[str]:
-    rows = (feed_specs.where(F.col("layout") == "key_only").select("feed").distinct()
-            .orderBy("feed").limit(MAX_FEED_SPECS).collect())
-    return [r.feed for r in rows]
+    """Names of the key-only feeds, in :data:`FEED_ORDER`."""
+    return _feed_names(feed_specs.where(F.col("layout") == "key_only"))

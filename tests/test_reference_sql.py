@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crawlink.plans import decoding, extraction_reports as er, linking
+from crawlink.plans import decoding, document_reports as dr, extraction_reports as er, linking, value_reports as vr
 from tests.oracle import assert_same
 
 CASES = [
@@ -31,11 +31,22 @@ CASES = [
     ("widen_payload", er.widen_payload, er.WIDEN_PAYLOAD_SQL),
     ("filter_contains", er.filter_contains, er.FILTER_CONTAINS_SQL),
     ("sample_to_limit", er.sample_to_limit, er.SAMPLE_TO_LIMIT_SQL),
+    ("document_decode_errors", dr.document_decode_errors, dr.DOCUMENT_DECODE_ERRORS_SQL),
+    ("url_key_mismatch", dr.url_key_mismatch, dr.URL_KEY_MISMATCH_SQL),
+    ("document_key_fanout", dr.document_key_fanout, dr.DOCUMENT_KEY_FANOUT_SQL),
+    ("document_versions", dr.document_versions, dr.DOCUMENT_VERSIONS_SQL),
+    ("late_documents", dr.late_documents, dr.LATE_DOCUMENTS_SQL),
+    ("orphan_documents", dr.orphan_documents, dr.ORPHAN_DOCUMENTS_SQL),
+    ("redelivered_shards", dr.redelivered_shards, dr.REDELIVERED_SHARDS_SQL),
+    ("document_feed_profile", vr.document_feed_profile, vr.DOCUMENT_FEED_PROFILE_SQL),
+    ("merged_document_record", vr.merged_document_record, vr.MERGED_DOCUMENT_RECORD_SQL, ("value",)),
+    ("extraction_value_index", vr.extraction_value_index, vr.EXTRACTION_VALUE_INDEX_SQL),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, name, query, sql):
+@pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, data_root, scale, case):
+    name, query, sql, *json_cols = case
     folder = os.path.join(data_root, scale)
-    assert_same(query(spark, folder), folder, sql)
+    assert_same(query(spark, folder), folder, sql, json_cols[0] if json_cols else ())
