@@ -34,18 +34,18 @@ def _is_json_object(text: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
 
 
-def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` decoded from the
-    document line column. Error rows have null derived columns."""
-    fields = F.split(F.col(line), "\t", -1)
-    parsed = F.from_json(F.get(fields, 1), _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Column) -> DataFrame:
+    """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` from a leading URL
+    column and a JSON text column; ``split_ok`` says whether the line had exactly two fields.
+    Error rows have null derived columns."""
+    parsed = F.from_json(body, _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     src = parsed["_source"]
     id_type = F.schema_of_variant(src["id"])
     # from_json also flags a valid object whose _source is not an object; only text that is not
     # a JSON object at all is bad_json, which the second check (on flagged rows only) settles.
-    not_object = (parsed.isNull() | parsed["_corrupt"].isNotNull()) & ~_is_json_object(F.get(fields, 1))
+    not_object = (parsed.isNull() | parsed["_corrupt"].isNotNull()) & ~_is_json_object(body)
     error = (
-        F.when(F.size(fields) != 2, F.lit(BAD_SPLIT))
+        F.when(~split_ok, F.lit(BAD_SPLIT))
         .when(not_object, F.lit(BAD_JSON))
         .when(src.isNull() | src["sources_id"].isNull() | src["incoming_id"].isNull()
               | src["id"].isNull(), F.lit(MISSING_FIELD))
@@ -53,12 +53,12 @@ def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
     )
     ok = error.isNull()
     return (
-        df.withColumn("_fields", fields)
+        df.withColumn("_lead", lead)
         .withColumn("_doc", parsed)
         .withColumn("error", error)
         .select(
             "*",
-            F.when(ok, F.get(F.col("_fields"), 0)).alias("lead_url"),
+            F.when(ok, F.col("_lead")).alias("lead_url"),
             F.when(ok, variant_key(F.col("_doc._source.sources_id"))).alias("source_key"),
             F.when(ok, variant_key(F.col("_doc._source.incoming_id"))).alias("crawl_key"),
             F.when(ok & ~F.is_variant_null(F.col("_doc._source.id")),
@@ -66,10 +66,22 @@ def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
             F.when(ok, F.col("_doc._source.url")).alias("url"),
             F.when(ok, F.try_to_timestamp(F.col("_doc._source.crawled_at"))).alias("crawled_at"),
         )
-        .drop("_fields", "_doc")
+        .drop("_lead", "_doc")
     )
 
 
+def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` decoded from the
+    document line column ``<url> TAB <json>``."""
+    fields = F.split(F.col(line), "\t", -1)
+    return decode_document_json(df, F.get(fields, 0), F.get(fields, 1), F.size(fields) == 2)
+
+
+def decode_document_pairs(pairs: DataFrame) -> DataFrame:
+    """Decode ``url, json`` pairs (as read from a SequenceFile) the same way as dump lines."""
+    return decode_document_json(pairs, F.col("url"), F.col("json"), F.lit(True))
+
+
 def decode_documents(lines: DataFrame) -> DataFrame:
     """``shard, line_no, source_key, crawl_key, doc_id, url, error`` for each dump line."""
     return decode_document_columns(lines).select(

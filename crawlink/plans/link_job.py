@@ -31,6 +31,7 @@ from crawlink.operators.ordering import sort_by_key
 from crawlink.operators.sampling import DEFAULT_SEED, filter_contains, sample_to_limit
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
+from crawlink.plans.reference_sql import hash_sample_filter, with_base
 from crawlink.session import fresh_path
 from crawlink.sinks.records import SEQUENCE, check_format, write_records
 from crawlink.sources.catalog import key_only_feed_names, payload_feed_names
@@ -244,3 +245,54 @@ def debug_snapshot_run(spark: SparkSession, folder: str, feed: str = "phone",
     returns ``stage, rows, elapsed_ms``."""
     run = _one_feed_run(spark, folder, feed, LinkOptions(output_format=output_format, debug=2))
     return spark.createDataFrame(run.stages, "stage string, rows bigint, elapsed_ms bigint")
+
+
+RECORDS_SELECT = "SELECT feed, shard, line_no, matched, key, value FROM records WHERE feed = 'phone'"
+
+LINK_FEED_TO_DOCUMENTS_SQL = with_base(RECORDS_SELECT)
+
+LINK_ALL_FEEDS_SQL = with_base("SELECT feed, shard, line_no, matched, key, value FROM records")
+
+DIAGNOSTIC_LIMITED_RUN_SQL = with_base(
+    RECORDS_SELECT,
+    doc_filter=hash_sample_filter("all_docs", 1000, DEFAULT_SEED),
+    ext_filter=hash_sample_filter("all_ext", 1000, DEFAULT_SEED, "feed = 'phone'"))
+
+TRACED_VALUE_RUN_SQL = with_base(RECORDS_SELECT, ext_filter="contains(line, '(628) 555-0142')")
+
+# Key-only feeds: one field with exactly one colon; the record has no payload fields.
+LINK_KEYONLY_FEEDS_SQL = with_base("""
+SELECT feed, shard, line_no, matched, key, value FROM ko_records""", ctes=r"""
+ko_lines AS (
+    SELECT c.feed, c.shard, c.line_no, c.line FROM all_ext c JOIN feed_specs s ON c.feed = s.feed
+    WHERE s.layout = 'key_only'
+      AND NOT contains(c.line, chr(9)) AND len(string_split(c.line, ':')) = 2
+),
+ko AS (
+    SELECT k.feed, k.shard, k.line_no,
+        coalesce(c.source_id::VARCHAR, to_json('unknownsourcename_' || string_split(k.line, ':')[1])::VARCHAR) AS source_key,
+        coalesce(CASE WHEN regexp_full_match(string_split(k.line, ':')[2], '\s*[+-]?[0-9]+\s*')
+                      THEN try_cast(regexp_replace(string_split(k.line, ':')[2], '^\s+|\s+$', '', 'g') AS BIGINT)::VARCHAR END,
+                 to_json(string_split(k.line, ':')[2])::VARCHAR) AS crawl_key
+    FROM ko_lines k LEFT JOIN source_catalog c ON string_split(k.line, ':')[1] = c.source_name
+),
+ko_linked AS (
+    SELECT o.*, d.doc_id, d.url,
+        coalesce(c.source_name, 'unknownsourceid_' ||
+                 CASE WHEN o.source_key LIKE '"%' THEN json_extract_string(o.source_key, '$') ELSE o.source_key END) AS source_name_out
+    FROM ko o
+    LEFT JOIN good_docs d ON o.source_key = d.source_key AND o.crawl_key = d.crawl_key
+    LEFT JOIN source_catalog c ON o.source_key = c.source_id::VARCHAR
+),
+ko_records AS (
+    SELECT feed, shard, line_no, coalesce(doc_id <> 0, false) AS matched,
+        coalesce(nullif(url, ''), 'noUrlAvailable') AS key,
+        to_json(map_from_entries(list_filter(
+            [('sourceId', CASE WHEN source_key <> '0' THEN source_key::JSON END),
+             ('sourceName', to_json(source_name_out)),
+             ('crawlId', CASE WHEN crawl_key NOT IN ('0', '""') THEN crawl_key::JSON END),
+             ('adId', CASE WHEN doc_id <> 0 THEN to_json(doc_id) END),
+             ('url', CASE WHEN url <> '' THEN to_json(url) END)],
+            lambda e: e[2] IS NOT NULL))) AS value
+    FROM ko_linked
+)""")

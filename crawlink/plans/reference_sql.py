@@ -7,12 +7,13 @@ views named ``document_lines``, ``extraction_lines``, ``source_catalog`` and ``f
 
 # Current content of every file, decoded: documents, then extractions, then the link and records.
 BASE_CTES = r"""
-cur_docs AS (
+all_docs AS (
     SELECT DISTINCT d.shard, d.line_no, d.landed_at, d.line
     FROM document_lines d
     JOIN (SELECT shard, max(landed_at) AS landed_at FROM document_lines GROUP BY shard) m
       ON d.shard = m.shard AND d.landed_at = m.landed_at
 ),
+cur_docs AS (SELECT * FROM all_docs WHERE {doc_filter}),
 doc_split AS (
     SELECT shard, line_no, landed_at, line, string_split(line, chr(9)) AS f
     FROM cur_docs
@@ -47,12 +48,13 @@ docs AS (
              THEN try_cast(json_extract_string(j, '$._source.crawled_at') AS TIMESTAMPTZ) END AS crawled_at
     FROM doc_checked
 ),
-cur_ext AS (
+all_ext AS (
     SELECT DISTINCT e.feed, e.shard, e.line_no, e.landed_at, e.line
     FROM extraction_lines e
     JOIN (SELECT shard, max(landed_at) AS landed_at FROM extraction_lines GROUP BY shard) m
       ON e.shard = m.shard AND e.landed_at = m.landed_at
 ),
+cur_ext AS (SELECT * FROM all_ext WHERE {ext_filter}),
 ext_split AS (
     SELECT c.*, string_split(c.line, chr(9))[s.shift + 1:] AS kept
     FROM cur_ext c JOIN feed_specs s ON c.feed = s.feed
@@ -115,8 +117,17 @@ records AS (
 """
 
 
-def with_base(select: str, ctes: str = "") -> str:
+def with_base(select: str, ctes: str = "", doc_filter: str = "TRUE", ext_filter: str = "TRUE") -> str:
     """A full statement: the shared CTEs, then ``ctes`` (more ``name AS (...)`` items), then
-    ``select``."""
+    ``select``. The filters restrict the current lines (``all_docs``, ``all_ext``) the chain
+    decodes."""
+    base = BASE_CTES.strip().replace("{doc_filter}", doc_filter).replace("{ext_filter}", ext_filter)
     more = ",\n" + ctes.strip() if ctes.strip() else ""
-    return "WITH " + BASE_CTES.strip() + more + "\n" + select.strip()
+    return "WITH " + base + more + "\n" + select.strip()
+
+
+def hash_sample_filter(table: str, limit: int, seed: int, where: str = "TRUE") -> str:
+    """Condition keeping a line when the first 8 hex digits of md5(seed ':' line) fall below
+    min(1, limit / n) x 2^32, n being the lines of ``table`` matching ``where``."""
+    return (f"({where}) AND ('0x' || left(md5('{seed}:' || line), 8))::UBIGINT < "
+            f"least(1.0, {limit} / (SELECT count(*) FROM {table} WHERE {where})) * 4294967296")

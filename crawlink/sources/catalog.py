@@ -83,3 +83,6 @@ def payload_feed_names(feed_specs: DataFrame) -> list[str]:
 def key_only_feed_names(feed_specs: DataFrame) -> list[str]:
     """Names of the key-only feeds, in :data:`FEED_ORDER`."""
     return _feed_names(feed_specs.where(F.col("layout") == "key_only"))
+
+
+VALIDATE_SOURCE_CATALOG_SQL = "SELECT CAST(source_id AS BIGINT) AS source_id, source_name FROM source_catalog"

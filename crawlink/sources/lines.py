@@ -66,3 +66,16 @@ def current_extraction_lines(lines: DataFrame, feeds: Sequence[str] | None = Non
 def scan_extraction_lines(spark: SparkSession, folder: str, feeds: Sequence[str] | None = None) -> DataFrame:
     """Current extraction feed lines: ``feed, shard, line_no, landed_at, line`` exactly as stored."""
     return current_extraction_lines(read_table(spark, folder, "extraction_lines"), feeds)
+
+
+SCAN_DOCUMENT_LINES_SQL = """
+SELECT DISTINCT d.shard, d.line_no, d.landed_at, d.line
+FROM document_lines d
+JOIN (SELECT shard, max(landed_at) AS landed_at FROM document_lines GROUP BY shard) m
+  ON d.shard = m.shard AND d.landed_at = m.landed_at"""
+
+SCAN_EXTRACTION_LINES_SQL = """
+SELECT DISTINCT e.feed, e.shard, e.line_no, e.landed_at, e.line
+FROM extraction_lines e
+JOIN (SELECT shard, max(landed_at) AS landed_at FROM extraction_lines GROUP BY shard) m
+  ON e.shard = m.shard AND e.landed_at = m.landed_at"""
