@@ -37,36 +37,37 @@ def _is_json_object(text: Column) -> Column:
 def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Column) -> DataFrame:
     """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` from a leading URL
     column and a JSON text column; ``split_ok`` says whether the line had exactly two fields.
-    Error rows have null derived columns."""
+    Error rows have null derived columns.
+
+    The JSON is parsed once into a column, and later steps refer to that column, so the plan
+    never repeats the parse."""
     parsed = F.from_json(body, _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    src = parsed["_source"]
-    id_type = F.schema_of_variant(src["id"])
+    doc = F.col("_doc")
+    src = doc["_source"]
     # from_json also flags a valid object whose _source is not an object; only text that is not
     # a JSON object at all is bad_json, which the second check (on flagged rows only) settles.
-    not_object = (parsed.isNull() | parsed["_corrupt"].isNotNull()) & ~_is_json_object(body)
+    flagged = doc.isNull() | doc["_corrupt"].isNotNull()
     error = (
-        F.when(~split_ok, F.lit(BAD_SPLIT))
-        .when(not_object, F.lit(BAD_JSON))
+        F.when(~F.col("_split_ok"), F.lit(BAD_SPLIT))
+        .when(flagged & ~_is_json_object(F.col("_body")), F.lit(BAD_JSON))
         .when(src.isNull() | src["sources_id"].isNull() | src["incoming_id"].isNull()
               | src["id"].isNull(), F.lit(MISSING_FIELD))
-        .when(~id_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID"), F.lit(BAD_ID))
+        .when(~F.schema_of_variant(src["id"]).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID"),
+              F.lit(BAD_ID))
     )
-    ok = error.isNull()
-    return (
-        df.withColumn("_lead", lead)
-        .withColumn("_doc", parsed)
-        .withColumn("error", error)
-        .select(
-            "*",
-            F.when(ok, F.col("_lead")).alias("lead_url"),
-            F.when(ok, variant_key(F.col("_doc._source.sources_id"))).alias("source_key"),
-            F.when(ok, variant_key(F.col("_doc._source.incoming_id"))).alias("crawl_key"),
-            F.when(ok & ~F.is_variant_null(F.col("_doc._source.id")),
-                   F.col("_doc._source.id").cast("bigint")).alias("doc_id"),
-            F.when(ok, F.col("_doc._source.url")).alias("url"),
-            F.when(ok, F.try_to_timestamp(F.col("_doc._source.crawled_at"))).alias("crawled_at"),
-        )
-        .drop("_lead", "_doc")
+    ok = F.col("error").isNull()
+    staged = (df.withColumn("_lead", lead).withColumn("_body", body).withColumn("_split_ok", split_ok)
+              .withColumn("_doc", F.when(F.col("_split_ok"), parsed))
+              .withColumn("error", error))
+    return staged.select(
+        *df.columns,
+        "error",
+        F.when(ok, F.col("_lead")).alias("lead_url"),
+        F.when(ok, variant_key(src["sources_id"])).alias("source_key"),
+        F.when(ok, variant_key(src["incoming_id"])).alias("crawl_key"),
+        F.when(ok & ~F.is_variant_null(src["id"]), src["id"].cast("bigint")).alias("doc_id"),
+        F.when(ok, src["url"]).alias("url"),
+        F.when(ok, F.try_to_timestamp(src["crawled_at"])).alias("crawled_at"),
     )
 
 
@@ -95,35 +96,31 @@ def split_extraction_columns(df: DataFrame, shift: Column | int, line: str = "li
     shift_col = shift if isinstance(shift, Column) else F.lit(shift)
     start = F.when(shift_col >= 0, shift_col + 1).otherwise(F.greatest(F.size(parts) + shift_col + 1, F.lit(1)))
     kept = F.slice(parts, start, F.greatest(F.size(parts) - start + 1, F.lit(0)))
-    key_parts = F.split(F.get(kept, 0), ":", -1)
-    error = (F.when(F.size(kept) != 2, F.lit(BAD_SPLIT))
-             .when(F.size(key_parts) != 2, F.lit(BAD_KEY)))
-    ok = error.isNull()
-    return (
-        df.withColumn("_kept", kept)
-        .withColumn("_key", key_parts)
-        .withColumn("error", error)
-        .select(
-            "*",
-            F.when(ok, F.get(F.col("_key"), 0)).alias("source_name"),
-            F.when(ok, F.get(F.col("_key"), 1)).alias("crawl_text"),
-            F.when(ok, F.get(F.col("_kept"), 1)).alias("payload_text"),
-        )
-        .drop("_kept", "_key")
+    staged = df.withColumn("_kept", kept).withColumn("_key", F.split(F.get(F.col("_kept"), 0), ":", -1))
+    error = (F.when(F.size("_kept") != 2, F.lit(BAD_SPLIT))
+             .when(F.size("_key") != 2, F.lit(BAD_KEY)))
+    ok = F.col("error").isNull()
+    return staged.withColumn("error", error).select(
+        *df.columns,
+        "error",
+        F.when(ok, F.get(F.col("_key"), 0)).alias("source_name"),
+        F.when(ok, F.get(F.col("_key"), 1)).alias("crawl_text"),
+        F.when(ok, F.get(F.col("_kept"), 1)).alias("payload_text"),
     )
 
 
 def split_key_only_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``source_name, crawl_text, payload_text, error`` for a key-only line: one field (no tab)
     holding exactly one colon. The payload is empty."""
-    key_parts = F.split(F.col(line), ":", -1)
+    staged = df.withColumn("_key", F.split(F.col(line), ":", -1))
     error = (F.when(F.col(line).contains("\t"), F.lit(BAD_SPLIT))
-             .when(F.size(key_parts) != 2, F.lit(BAD_KEY)))
-    ok = error.isNull()
-    return df.withColumn("error", error).select(
-        "*",
-        F.when(ok, F.get(key_parts, 0)).alias("source_name"),
-        F.when(ok, F.get(key_parts, 1)).alias("crawl_text"),
+             .when(F.size("_key") != 2, F.lit(BAD_KEY)))
+    ok = F.col("error").isNull()
+    return staged.withColumn("error", error).select(
+        *df.columns,
+        "error",
+        F.when(ok, F.get(F.col("_key"), 0)).alias("source_name"),
+        F.when(ok, F.get(F.col("_key"), 1)).alias("crawl_text"),
         F.when(ok, F.lit("")).alias("payload_text"),
     )
 

@@ -23,7 +23,7 @@ def source_id_text(df: DataFrame, catalog: DataFrame, name: str = "source_name")
     """Add ``source_id_text`` and ``known`` for the source name column."""
     lookup = require_rows_at_most(
         catalog.select(F.col("source_name").alias("_name"), F.col("source_id").cast("string").alias("_id")),
-        MAX_CATALOG_ROWS, "source catalog")
+        MAX_CATALOG_ROWS, "source catalog", source=catalog)
     joined = df.join(lookup, F.col(name) == F.col("_name"), "left")
     return joined.select(
         *df.columns,
@@ -37,7 +37,7 @@ def name_lookup(catalog: DataFrame) -> DataFrame:
     return require_rows_at_most(
         catalog.select(F.col("source_id").cast("string").alias("_id_text"),
                        F.col("source_name").alias("_catalog_name")),
-        MAX_CATALOG_ROWS, "source catalog")
+        MAX_CATALOG_ROWS, "source catalog", source=catalog)
 
 
 def unknown_source_name(source_key: Column) -> Column:

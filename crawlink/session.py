@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return df
 
 
-def require_rows_at_most(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Fail unless ``df`` is a small dimension table; returns it broadcast."""
+# Lookup tables whose size was checked in this session; selections of them need no new count.
+_CHECKED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
+def mark_checked(df: DataFrame) -> DataFrame:
+    """Record that ``df`` is a small lookup table whose size was checked."""
+    _CHECKED.add(df)
+    return df
+
+
+def is_checked(df: DataFrame) -> bool:
+    return df in _CHECKED
+
+
+def require_rows_at_most(df: DataFrame, max_rows: int, what: str, source: DataFrame | None = None) -> DataFrame:
+    """Fail unless ``df`` is a small dimension table; returns it broadcast. When ``df`` is a
+    selection of ``source`` and ``source`` was already checked, no new count runs."""
+    if is_checked(source if source is not None else df):
+        return F.broadcast(df)
     n = df.count()
     if n > max_rows:
         raise ValueError(f"{what} has {n} rows; at most {max_rows} are expected for a lookup table")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.session import require_rows_at_most
+from crawlink.session import mark_checked, require_rows_at_most
 from crawlink.sources.tables import read_table
 
 # A catalog lists sites, not pages: anything larger is an input mistake, not a lookup table.
@@ -35,14 +35,33 @@ def _first_problem(catalog: DataFrame, column: str) -> str | None:
 
 def validate_catalog(catalog: DataFrame) -> DataFrame:
     """Return ``source_id, source_name`` as stored, or raise :class:`CatalogError` naming the
-    first null or repeated value. Names are case-sensitive and untrimmed."""
+    first null or repeated value. Names are case-sensitive and untrimmed.
+
+    One aggregate checks size, nulls and repeats; only a failing catalog runs the queries that
+    name the offending value."""
     catalog = catalog.select(F.col("source_id").cast("bigint"), F.col("source_name"))
-    require_rows_at_most(catalog, MAX_CATALOG_ROWS, "source catalog")
-    for column in ("source_id", "source_name"):
-        problem = _first_problem(catalog, column)
-        if problem:
-            raise CatalogError(f"source catalog is not one to one: {problem}")
-    return catalog
+    stats = catalog.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("source_id").alias("ids"), F.count_distinct("source_id").alias("distinct_ids"),
+        F.count("source_name").alias("names"), F.count_distinct("source_name").alias("distinct_names"),
+    ).collect()[0]
+    if stats.rows > MAX_CATALOG_ROWS:
+        raise CatalogError(f"source catalog has {stats.rows} rows; at most {MAX_CATALOG_ROWS} are expected")
+    clean = stats.rows == stats.ids == stats.distinct_ids == stats.names == stats.distinct_names
+    if not clean:
+        for column in ("source_id", "source_name"):
+            problem = _first_problem(catalog, column)
+            if problem:
+                raise CatalogError(f"source catalog is not one to one: {problem}")
+    return mark_checked(catalog)
+
+
+def check_feed_specs(feed_specs: DataFrame) -> DataFrame:
+    """The feed layouts after checking that they are a small table."""
+    n = feed_specs.count()
+    if n > MAX_FEED_SPECS:
+        raise ValueError(f"feed specs have {n} rows; at most {MAX_FEED_SPECS} are expected")
+    return mark_checked(feed_specs)
 
 
 def validate_source_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +72,13 @@ def validate_source_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_lookup(catalog: DataFrame) -> DataFrame:
     """The catalog as a broadcast lookup: ``source_name, source_id_text``, ids as digits."""
     table = catalog.select("source_name", F.col("source_id").cast("string").alias("source_id_text"))
-    return require_rows_at_most(table, MAX_CATALOG_ROWS, "source catalog")
+    return require_rows_at_most(table, MAX_CATALOG_ROWS, "source catalog", source=catalog)
 
 
 def feed_shifts(feed_specs: DataFrame) -> DataFrame:
     """Broadcast ``feed, layout, shift`` of the feed layouts."""
     specs = feed_specs.select("feed", "layout", F.col("shift").cast("int").alias("shift"))
-    return require_rows_at_most(specs, MAX_FEED_SPECS, "feed specs")
+    return require_rows_at_most(specs, MAX_FEED_SPECS, "feed specs", source=feed_specs)
 
 
 # Order of per-feed columns and outputs: the payload feeds as they are usually listed, then any

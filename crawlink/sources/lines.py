@@ -23,6 +23,16 @@ from crawlink.sources.tables import read_table
 MAX_BROADCAST_SHARDS = 2_000_000
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a line table that arrives in fewer splits than the session has cores (a few large
+    row groups) by hashing ``(shard, line_no)``. Removing repeated listings later reuses that
+    partitioning. A large table read in many splits is returned as it is: no shuffle."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "shard", "line_no")
+
+
 def latest_copies(lines: DataFrame) -> DataFrame:
     """One row per shard with the ``landed_at`` of its latest copy."""
     return lines.groupBy("shard").agg(F.max("landed_at").alias("landed_at"))
@@ -31,7 +41,7 @@ def latest_copies(lines: DataFrame) -> DataFrame:
 def latest_copy_rows(lines: DataFrame) -> DataFrame:
     """Rows of each shard's latest copy; repeated listings of that copy are still present."""
     latest = bounded_broadcast(latest_copies(lines), MAX_BROADCAST_SHARDS, "latest copies")
-    return lines.join(latest, ["shard", "landed_at"], "left_semi")
+    return spread(lines).join(latest, ["shard", "landed_at"], "left_semi")
 
 
 def drop_repeated_listings(rows: DataFrame) -> DataFrame:
