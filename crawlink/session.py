@@ -71,3 +71,46 @@ def require_rows_at_most(df: DataFrame, max_rows: int, what: str, source: DataFr
     if n > max_rows:
         raise ValueError(f"{what} has {n} rows; at most {max_rows} are expected for a lookup table")
     return F.broadcast(df)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the job's file system (empty when it is missing)."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file on the job's file system under a fresh temporary name, then
+    rename it into place, so readers never see a partial file. ``path`` must not exist yet."""
+    fs, target = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise FileExistsError(path)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -50,3 +50,22 @@ def test_query_matches_reference_sql(spark, data_root, scale, case):
     name, query, sql, *json_cols = case
     folder = os.path.join(data_root, scale)
     assert_same(query(spark, folder), folder, sql, json_cols[0] if json_cols else ())
+
+
+INCREMENTAL = [
+    ("ingest_documents", "ingest_documents", "INGEST_DOCUMENTS_SQL"),
+    ("ingest_extractions", "ingest_extractions", "INGEST_EXTRACTIONS_SQL"),
+    ("ingest_new_files", "ingest_new_files", "INGEST_EXTRACTIONS_SQL"),
+    ("upsert_documents", "upsert_documents", "UPSERT_DOCUMENTS_SQL"),
+    ("resume_link_after_stop", "resume_link_after_stop", "RESUME_LINK_AFTER_STOP_SQL"),
+]
+
+
+@pytest.mark.parametrize("case", INCREMENTAL, ids=[c[0] for c in INCREMENTAL])
+def test_incremental_job_matches_reference_sql(spark, data_root, case):
+    from crawlink.plans import incremental
+
+    name, fn, sql = case
+    folder = os.path.join(data_root, "sf0.01")
+    json_cols = ("value",) if name == "resume_link_after_stop" else ()
+    assert_same(getattr(incremental, fn)(spark, folder), folder, getattr(incremental, sql), json_cols)
