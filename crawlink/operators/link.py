@@ -102,18 +102,19 @@ def link_extractions(
     ``doc_id, url, joined`` to every extraction column; a null key half matches nothing. ``hot``
     is the salting plan of :func:`plan_hot_keys`; with none the join is a plain shuffle join.
 
-    With ``repeated_listings`` the inputs may still hold repeated listings of a line (identical
-    rows on ``shard, line_no``). Both sides are then hash-partitioned once on the join key and
-    bucket, and the repeats are dropped inside those partitions: copies of a line share their key
-    and bucket, so the join reuses the same shuffle and the table is not shuffled twice.
+    With ``repeated_listings`` the inputs may still hold repeated listings of a line (rows equal
+    on ``shard, line_no``, and then equal in every column). Both sides are then hash-partitioned
+    once on the join key and bucket, and the repeats are dropped inside those partitions by a
+    ``distinct``: copies of a line share their key and bucket, so the join reuses the same
+    shuffle and the table is not shuffled twice.
     """
     docs = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
         "shard", "line_no", *KEYS, *DOCUMENT_COLUMNS)
     ext, docs = _bucketed(extractions, docs, hot or [])
     if repeated_listings:
         by = [*KEYS, "_bucket"]
-        ext = ext.repartition(*by).dropDuplicates([*by, "shard", "line_no"])
-        docs = docs.repartition(*by).dropDuplicates([*by, "shard", "line_no"])
+        ext = ext.repartition(*by).distinct()
+        docs = docs.repartition(*by).distinct()
     docs = docs.select(*KEYS, "_bucket", *DOCUMENT_COLUMNS, F.lit(True).alias("joined"))
     linked = ext.join(docs, [*KEYS, "_bucket"], "left").drop("_bucket")
     return linked.withColumn("joined", F.coalesce(F.col("joined"), F.lit(False)))

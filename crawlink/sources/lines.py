@@ -45,9 +45,13 @@ def latest_copy_rows(lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_listings(rows: DataFrame) -> DataFrame:
-    """Keep each ``(shard, line_no)`` once. Rows equal on those columns within one copy are
-    identical, so which one survives does not matter."""
-    return rows.dropDuplicates(["shard", "line_no"])
+    """Keep each ``(shard, line_no)`` of a copy once.
+
+    Rows of one copy that agree on ``(shard, line_no)`` are identical, and so is everything
+    decoded from them, so a plain ``distinct`` removes exactly the repeats. It runs as a hash
+    aggregate with map-side combining and no sort, and it reuses any partitioning on a subset of
+    the columns (such as the one :func:`spread` or the link's shuffle sets up)."""
+    return rows.distinct()
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
