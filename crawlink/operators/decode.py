@@ -79,8 +79,11 @@ def decode_document_columns(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def decode_document_pairs(pairs: DataFrame) -> DataFrame:
-    """Decode ``url, json`` pairs (as read from a SequenceFile) the same way as dump lines."""
-    return decode_document_json(pairs, F.col("url"), F.col("json"), F.lit(True))
+    """Decode ``url, json`` pairs (as read from a SequenceFile) the same way as dump lines. The
+    pair's URL becomes ``lead_url``; ``url`` is the one inside the JSON."""
+    renamed = pairs.withColumnRenamed("url", "_pair_url").withColumnRenamed("json", "_pair_json")
+    out = decode_document_json(renamed, F.col("_pair_url"), F.col("_pair_json"), F.lit(True))
+    return out.drop("_pair_url", "_pair_json")
 
 
 def decode_documents(lines: DataFrame) -> DataFrame:
