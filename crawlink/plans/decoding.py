@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlink.operators.resolve import source_id_text, with_source_name
 from crawlink.plans import decoded

@@ -22,7 +22,7 @@ from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
 from crawlink.session import fresh_path, list_names, path_exists, read_small_file, write_small_file
-from crawlink.sources.lines import drop_repeated_listings, select_feeds
+from crawlink.sources.lines import select_feeds
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENT_TABLE_COLUMNS = ["shard", "line_no", "landed_at", "source_key", "crawl_key", "doc_id", "url", "crawled_at"]

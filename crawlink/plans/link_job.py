@@ -157,13 +157,29 @@ def run_link_job(
     per_feed_outputs: bool = False,
 ) -> LinkRun:
     """Link ``feeds`` to the dumps and write everything under ``folder`` (which must not exist):
-    ``records`` (all rows), ``quarantine``, and ``matched`` / ``unmatched`` in the chosen format
-    (under ``<feed>/`` with ``per_feed_outputs``)."""
+    ``decoded`` (both inputs decoded once), ``quarantine``, ``records`` (all rows), and
+    ``matched`` / ``unmatched`` in the chosen format (under ``<feed>/`` with
+    ``per_feed_outputs``).
+
+    The decoded tables are written first and read by every later step -- the quarantine, the
+    heavy-key sketch and the join -- so the raw lines are read and decoded once, and a lost
+    executor costs no re-decode."""
     check_format(options.output_format)
     feeds = list(feeds)
     run = LinkRun(folder=folder, records_table=f"{folder}/records")
-    linked, doc_rows, ext_rows = linked_rows(inputs, feeds, options, key_only)
+    docs_lines, ext_lines, current = _chosen_lines(inputs, feeds, options)
+    doc_rows = decoded.document_rows(docs_lines, dedupe=False, current=current)
+    ext_rows = decoded.extraction_rows(ext_lines, inputs.feed_specs, inputs.source_catalog, feeds,
+                                       dedupe=False, key_only=key_only, current=current)
+    doc_rows.write.mode("errorifexists").parquet(f"{folder}/decoded/documents")
+    ext_rows.write.mode("errorifexists").parquet(f"{folder}/decoded/extractions")
+    doc_rows = spark.read.parquet(f"{folder}/decoded/documents")
+    ext_rows = spark.read.parquet(f"{folder}/decoded/extractions")
     quarantine(doc_rows, ext_rows).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
+    good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
+    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share)
+    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current)
     records = keyed_records(linked, inputs.source_catalog, options.prefix)
     (records.select("shard", "line_no", "key", "value", "feed", "matched")
      .write.mode("errorifexists").partitionBy("feed", "matched").parquet(run.records_table))

@@ -4,7 +4,6 @@ write of both branches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlink.operators.link import matched_rows
 from crawlink.operators.shape import keyed_records

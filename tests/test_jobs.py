@@ -1,7 +1,6 @@
 """Job-level behaviour on small inputs built here: failures, quarantine, sinks and plans."""
 
 import glob
-import json
 import os
 
 import pytest
