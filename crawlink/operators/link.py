@@ -94,6 +94,7 @@ def link_extractions(
     documents: DataFrame,
     hot: Sequence[HotKey] | None = None,
     repeated_listings: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Left outer join on ``(source_key, crawl_key)``, compared as text.
 
@@ -101,6 +102,7 @@ def link_extractions(
     document rows without error (``shard, line_no, source_key, crawl_key, doc_id, url``). Adds
     ``doc_id, url, joined`` to every extraction column; a null key half matches nothing. ``hot``
     is the salting plan of :func:`plan_hot_keys`; with none the join is a plain shuffle join.
+    ``partitions`` fixes the number of join partitions; by default adaptive execution sizes them.
 
     With ``repeated_listings`` the inputs may still hold repeated listings of a line (rows equal
     on ``shard, line_no``, and then equal in every column). Both sides are then hash-partitioned
@@ -111,10 +113,12 @@ def link_extractions(
     docs = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
         "shard", "line_no", *KEYS, *DOCUMENT_COLUMNS)
     ext, docs = _bucketed(extractions, docs, hot or [])
+    by = [*KEYS, "_bucket"]
+    if repeated_listings or partitions:
+        ext = ext.repartition(partitions, *by) if partitions else ext.repartition(*by)
+        docs = docs.repartition(partitions, *by) if partitions else docs.repartition(*by)
     if repeated_listings:
-        by = [*KEYS, "_bucket"]
-        ext = ext.repartition(*by).distinct()
-        docs = docs.repartition(*by).distinct()
+        ext, docs = ext.distinct(), docs.distinct()
     docs = docs.select(*KEYS, "_bucket", *DOCUMENT_COLUMNS, F.lit(True).alias("joined"))
     linked = ext.join(docs, [*KEYS, "_bucket"], "left").drop("_bucket")
     return linked.withColumn("joined", F.coalesce(F.col("joined"), F.lit(False)))

@@ -74,6 +74,8 @@ class LinkOptions:
     hot: Sequence[HotKey] | None = None
     prefix: str = PAYLOAD_FIELD_PREFIX
     debug: int = 0
+    partitions: int | None = None
+    sample_method: str = "hash"
 
 
 def _chosen_lines(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions):
@@ -84,8 +86,8 @@ def _chosen_lines(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions
     docs = current_lines(docs)
     ext = current_lines(ext)
     if options.limit:
-        docs = sample_to_limit(docs, options.limit, options.seed)
-        ext = sample_to_limit(ext, options.limit, options.seed)
+        docs = sample_to_limit(docs, options.limit, options.seed, options.sample_method)
+        ext = sample_to_limit(ext, options.limit, options.seed, options.sample_method)
     ext = filter_contains(ext, options.contains)
     return docs, ext, True
 
@@ -101,7 +103,7 @@ def linked_rows(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions =
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
     hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share)
-    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current)
+    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
     return linked, doc_rows, ext_rows
 
 
@@ -179,7 +181,7 @@ def run_link_job(
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
     hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share)
-    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current)
+    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
     records = keyed_records(linked, inputs.source_catalog, options.prefix)
     (records.select("shard", "line_no", "key", "value", "feed", "matched")
      .write.mode("errorifexists").partitionBy("feed", "matched").parquet(run.records_table))

@@ -51,3 +51,24 @@ def test_job_writes_both_branches_in_each_format(spark):
         got_u = [(r.key, json.loads(r.value)) for r in read_records(spark, run.outputs["*"]["unmatched"], fmt).collect()]
         assert as_multiset(got_m) == as_multiset(MATCHED)
         assert as_multiset(got_u) == as_multiset(UNMATCHED)
+
+
+def test_result_does_not_depend_on_partitioning(spark):
+    inputs = golden_inputs(spark)
+    for partitions in (1, 3, 7):
+        linked, _, _ = linked_rows(inputs, ["phone"], LinkOptions(hot=[], partitions=partitions))
+        rows = keyed_records(linked, inputs.source_catalog).collect()
+        matched = [(r.key, json.loads(r.value)) for r in rows if r.matched]
+        unmatched = [(r.key, json.loads(r.value)) for r in rows if not r.matched]
+        assert as_multiset(matched) == as_multiset(MATCHED)
+        assert as_multiset(unmatched) == as_multiset(UNMATCHED)
+
+
+def test_bernoulli_sample_keeps_about_the_limit(spark, sf001):
+    from crawlink.operators.sampling import sample_to_limit
+    from crawlink.sources.lines import scan_extraction_lines
+
+    lines = scan_extraction_lines(spark, sf001)
+    n = sample_to_limit(lines, 1000, 1234, "bernoulli").count()
+    assert 800 <= n <= 1200
+    assert sample_to_limit(lines, 0, 1234, "bernoulli").count() == lines.count()
