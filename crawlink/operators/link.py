@@ -5,13 +5,18 @@ extraction row without a document gives one row with null document columns. A jo
 whose id is null or 0 still counts as joined; :func:`matched_rows` and :func:`unmatched_rows`
 split the result on the id, not on the join.
 
-Skew. A single key can hold a large share of the extraction rows (one listing page repeated on
-many lines). Keys above ``hot_share`` of the rows are found first with the mergeable sketch in
-:mod:`crawlink.operators.skew`; each hot key is spread over several salt buckets by a hash of the
-row's ``(shard, line_no)`` -- deterministic, so a re-run task rebuilds the same buckets -- and its
-documents are copied once per bucket. Cold keys keep bucket 0 and are not copied. The hot-key
-list is bounded by ``1 / hot_share`` entries, collected once and embedded in the plan as a
-literal, so both sides of the join always agree on it.
+Skew. A single key can hold a large share of the rows of either side: one listing page repeated
+on many feed lines, or many dump lines on one key. Keys above ``hot_share`` of a side's rows are
+found first with the mergeable sketch in :mod:`crawlink.operators.skew`, and the heavy side of
+each such key is spread over several buckets by a hash of the row's ``(shard, line_no)`` --
+deterministic, so a re-run task rebuilds the same buckets -- while the rows of the other side on
+that key are copied once per bucket. Cold keys keep bucket 0 and are not copied.
+
+When the documents are the heavy side, a copied feed line meets no document in the buckets that
+hold none of the key's documents; those empty matches are dropped, which is exact because the
+key has documents, so every line matches in some bucket. The hot-key list is bounded by
+``1 / hot_share`` entries per side, collected once and embedded in the plan as a literal, so
+both sides of the join always agree on it.
 """
 
 from __future__ import annotations
@@ -32,60 +37,94 @@ DOCUMENT_COLUMNS = ["doc_id", "url"]
 DEFAULT_HOT_SHARE = 0.002
 
 
+LINES = "lines"
+DOCUMENTS = "documents"
+
+
 @dataclass(frozen=True)
 class HotKey:
+    """A link key whose ``side`` (``lines`` or ``documents``) is spread over ``buckets``."""
+
     source_key: str
     crawl_key: str
     buckets: int
+    side: str = LINES
+
+
+def _heavy(rows: DataFrame, hot_share: float, partitions: int, side: str) -> dict[tuple[str, str], HotKey]:
+    heavy = heavy_keys(rows.select(*KEYS), KEYS, hot_share)
+    found = {}
+    for r in heavy.limit(math.ceil(1 / hot_share)).collect():
+        share = r.approx_rows / max(r.total_rows, 1)
+        buckets = max(1, min(partitions, math.ceil(share * partitions * 4)))
+        if buckets > 1:
+            found[(r.source_key, r.crawl_key)] = HotKey(r.source_key, r.crawl_key, buckets, side)
+    return found
 
 
 def plan_hot_keys(
     extractions: DataFrame,
     hot_share: float = DEFAULT_HOT_SHARE,
     partitions: int | None = None,
+    documents: DataFrame | None = None,
 ) -> list[HotKey]:
-    """Hot keys of ``extractions`` with a bucket count each, sized so that one bucket holds about
-    a quarter of an average shuffle partition. At most ``1 / hot_share`` keys can qualify."""
+    """Hot keys with a bucket count each, sized so that one bucket holds about a quarter of an
+    average shuffle partition. At most ``1 / hot_share`` keys per side can qualify. With
+    ``documents`` given, keys heavy in documents are planned too; a key heavy on both sides
+    spreads the side with more buckets."""
     spark = extractions.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heavy = heavy_keys(extractions.select(*KEYS), KEYS, hot_share)
-    rows = heavy.limit(math.ceil(1 / hot_share)).collect()
-    plan = []
-    for r in rows:
-        share = r.approx_rows / max(r.total_rows, 1)
-        buckets = max(1, min(partitions, math.ceil(share * partitions * 4)))
-        if buckets > 1:
-            plan.append(HotKey(r.source_key, r.crawl_key, buckets))
-    return sorted(plan, key=lambda h: (h.source_key, h.crawl_key))
+    plan = _heavy(extractions, hot_share, partitions, LINES)
+    if documents is not None:
+        keyed = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull())
+        for key, hot in _heavy(keyed, hot_share, partitions, DOCUMENTS).items():
+            if key not in plan or hot.buckets > plan[key].buckets:
+                plan[key] = hot
+    return sorted(plan.values(), key=lambda h: (h.source_key, h.crawl_key))
 
 
 def _hot_table(spark: SparkSession, hot: Sequence[HotKey]) -> DataFrame:
     return spark.createDataFrame(
-        [(h.source_key, h.crawl_key, h.buckets) for h in hot],
-        "source_key string, crawl_key string, buckets int",
+        [(h.source_key, h.crawl_key, h.buckets, h.side == DOCUMENTS) for h in hot],
+        "source_key string, crawl_key string, buckets int, documents_heavy boolean",
     )
 
 
+def _spread_or_copy(df: DataFrame, spread: F.Column) -> DataFrame:
+    """``_bucket``: a hash bucket where ``spread`` holds, every bucket (one copy each) where the
+    row's key is hot on the other side, bucket 0 for cold keys."""
+    hashed = F.pmod(F.xxhash64("shard", "line_no"), F.col("buckets").cast("bigint"))
+    every = F.sequence(F.lit(0).cast("bigint"), (F.col("buckets") - 1).cast("bigint"))
+    buckets = (F.when(F.col("buckets").isNull(), F.array(F.lit(0).cast("bigint")))
+               .when(spread, F.array(hashed))
+               .otherwise(every))
+    return df.withColumn("_bucket", F.explode(buckets))
+
+
+def _keep_keys_with_documents(documents: DataFrame, hot: Sequence[HotKey]) -> list[HotKey]:
+    """Drop documents-side entries whose key holds no document, so that copying its lines could
+    never lose their unmatched row. One small job over at most ``len(hot)`` keys."""
+    heavy_docs = [h for h in hot if h.side == DOCUMENTS]
+    if not heavy_docs:
+        return list(hot)
+    wanted = F.broadcast(_hot_table(documents.sparkSession, heavy_docs).select(*KEYS))
+    present = {(r.source_key, r.crawl_key) for r in documents.join(wanted, KEYS, "left_semi")
+               .select(*KEYS).distinct().collect()}
+    return [h for h in hot if h.side != DOCUMENTS or (h.source_key, h.crawl_key) in present]
+
+
 def _bucketed(extractions: DataFrame, documents: DataFrame, hot: Sequence[HotKey]):
-    """Add ``_bucket`` to both sides: a hash of ``(shard, line_no)`` for rows of hot keys, 0 for the
-    rest; documents of hot keys are copied once per bucket."""
+    """Add ``_bucket`` to both sides and ``_documents_heavy`` to the extraction side."""
     if not hot:
         zero = F.lit(0).cast("bigint")
-        return extractions.withColumn("_bucket", zero), documents.withColumn("_bucket", zero)
+        return (extractions.withColumn("_bucket", zero).withColumn("_documents_heavy", F.lit(False)),
+                documents.withColumn("_bucket", zero))
     table = F.broadcast(_hot_table(extractions.sparkSession, hot))
-    ext = extractions.join(table, KEYS, "left").withColumn(
-        "_bucket",
-        F.when(F.col("buckets").isNotNull(),
-               F.pmod(F.xxhash64("shard", "line_no"), F.col("buckets").cast("bigint")))
-        .otherwise(F.lit(0).cast("bigint")),
-    ).drop("buckets")
-    docs = documents.join(table, KEYS, "left").withColumn(
-        "_bucket",
-        F.explode(F.when(F.col("buckets").isNotNull(),
-                         F.sequence(F.lit(0).cast("bigint"), (F.col("buckets") - 1).cast("bigint")))
-                  .otherwise(F.array(F.lit(0).cast("bigint")))),
-    ).drop("buckets")
+    heavy_docs = F.coalesce(F.col("documents_heavy"), F.lit(False))
+    ext = _spread_or_copy(extractions.join(table, KEYS, "left"), ~heavy_docs)
+    ext = ext.withColumn("_documents_heavy", heavy_docs).drop("buckets", "documents_heavy")
+    docs = _spread_or_copy(documents.join(table, KEYS, "left"), heavy_docs).drop("buckets", "documents_heavy")
     return ext, docs
 
 
@@ -112,7 +151,7 @@ def link_extractions(
     """
     docs = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
         "shard", "line_no", *KEYS, *DOCUMENT_COLUMNS)
-    ext, docs = _bucketed(extractions, docs, hot or [])
+    ext, docs = _bucketed(extractions, docs, _keep_keys_with_documents(docs, hot or []))
     by = [*KEYS, "_bucket"]
     if repeated_listings or partitions:
         ext = ext.repartition(partitions, *by) if partitions else ext.repartition(*by)
@@ -120,7 +159,11 @@ def link_extractions(
     if repeated_listings:
         ext, docs = ext.distinct(), docs.distinct()
     docs = docs.select(*KEYS, "_bucket", *DOCUMENT_COLUMNS, F.lit(True).alias("joined"))
-    linked = ext.join(docs, [*KEYS, "_bucket"], "left").drop("_bucket")
+    linked = ext.join(docs, [*KEYS, "_bucket"], "left")
+    # A line copied to every bucket of a document-heavy key matches in some bucket; its empty
+    # matches in the other buckets are not rows of the result.
+    linked = linked.where(~(F.col("_documents_heavy") & F.col("joined").isNull()))
+    linked = linked.drop("_bucket", "_documents_heavy")
     return linked.withColumn("joined", F.coalesce(F.col("joined"), F.lit(False)))
 
 

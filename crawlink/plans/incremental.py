@@ -288,7 +288,7 @@ def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batc
             ext = decoded.valid(decoded.extraction_rows(lines.where(F.col("shard").isin(batch)),
                                                          inputs.feed_specs, inputs.source_catalog, [feed]))
             ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
-            linked = link_extractions(ext, docs, plan_hot_keys(ext))
+            linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))
             records = keyed_records(linked, inputs.source_catalog)
             _overwrite_shards(records.select("line_no", "matched", "key", "value", "feed", "shard"),
                               f"{out}/records", ("feed", "shard"))
@@ -332,8 +332,8 @@ def records_with_documents_by(inputs: LinkInputs, feed: str, cutoff: str | None)
     ext = decoded.valid(decoded.extraction_rows(inputs.extraction_lines, inputs.feed_specs,
                                                 inputs.source_catalog, [feed]))
     ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
-    linked = link_extractions(ext, docs.select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url"),
-                              plan_hot_keys(ext))
+    docs = docs.select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
+    linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))
     return keyed_records(linked, inputs.source_catalog)
 
 

@@ -102,7 +102,7 @@ def linked_rows(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions =
                                        dedupe=False, key_only=key_only, current=current)
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
-    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share)
+    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
     linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
     return linked, doc_rows, ext_rows
 
@@ -180,7 +180,7 @@ def run_link_job(
     quarantine(doc_rows, ext_rows).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
-    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share)
+    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
     linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
     records = keyed_records(linked, inputs.source_catalog, options.prefix)
     (records.select("shard", "line_no", "key", "value", "feed", "matched")

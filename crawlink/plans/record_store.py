@@ -167,7 +167,8 @@ class LinkedRecordStore:
         if docs is None:
             docs = self.spark.createDataFrame([], DOCUMENTS_SCHEMA)
         docs = docs.where(F.col("error").isNull()).join(good.select(*KEYS).distinct(), KEYS, "left_semi")
-        linked = link_extractions(good, docs.select("shard", "line_no", *KEYS, "doc_id", "url"), plan_hot_keys(good))
+        docs = docs.select("shard", "line_no", *KEYS, "doc_id", "url")
+        linked = link_extractions(good, docs, plan_hot_keys(good, documents=docs))
         records = keyed_records(linked, self.inputs.source_catalog)
         # Markers for every relinked shard, so a shard whose records vanish is emptied too.
         shard_feeds = chosen.select("feed", "shard", "landed_at")

@@ -30,6 +30,16 @@ def test_salting_does_not_change_the_result(spark):
     assert as_multiset(unmatched) == as_multiset(UNMATCHED)
 
 
+def test_document_side_salting_does_not_change_the_result(spark):
+    from crawlink.operators.link import DOCUMENTS
+
+    hot = [HotKey("1", "11", 3, DOCUMENTS), HotKey("1", "16", 4, DOCUMENTS),
+           HotKey("2", "10", 3, DOCUMENTS), HotKey("1", "10", 2), HotKey('"unknownsourcename_gamma"', "10", 2, DOCUMENTS)]
+    matched, unmatched = _records(spark, golden_inputs(spark), hot)
+    assert as_multiset(matched) == as_multiset(MATCHED)
+    assert as_multiset(unmatched) == as_multiset(UNMATCHED)
+
+
 def test_repeated_listing_counts_once(spark):
     inputs = golden_inputs(spark)
     doubled = inputs.extraction_lines.unionByName(inputs.extraction_lines)

@@ -6,7 +6,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from crawlink.operators.link import HotKey
+from crawlink.operators.link import DOCUMENTS, HotKey
 from crawlink.plans.link_job import LinkOptions, linked_rows
 from crawlink.sources.tables import LinkInputs
 
@@ -70,7 +70,8 @@ def test_link_equals_brute_force_with_or_without_salting(spark, docs, exts, buck
     inputs = _inputs(spark, docs, exts)
     want = _brute_force(docs, exts)
     hot = [HotKey("1", "1", buckets), HotKey("2", '"x3"', buckets)]
-    for plan in ([], hot):
+    heavy_docs = [HotKey("1", "1", buckets, DOCUMENTS), HotKey("1", "2", buckets, DOCUMENTS), HotKey("2", "2", buckets)]
+    for plan in ([], hot, heavy_docs):
         linked, _, _ = linked_rows(inputs, ["phone"], LinkOptions(hot=plan))
         got = collections.Counter((r.line_no, r.doc_id, r.url, r.joined) for r in linked.collect())
         assert got == want

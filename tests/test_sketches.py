@@ -57,3 +57,16 @@ def test_approx_key_quantiles_rank_error(spark, folder):
             lo = sum(1 for c in counts if c < v)
             hi = sum(1 for c in counts if c <= v)
             assert lo - 0.01 * m <= target <= hi + 0.01 * m
+
+
+def test_plan_finds_heavy_keys_on_both_sides(spark):
+    from crawlink.operators.link import DOCUMENTS, LINES, plan_hot_keys
+
+    lines = [("feeds/p", i, "1", "5") for i in range(300)] + [("feeds/p", 1000 + i, "1", str(i)) for i in range(200)]
+    docs = [("dumps/d", i, "2", "7") for i in range(120)] + [("dumps/d", 1000 + i, "3", str(i)) for i in range(100)]
+    ext = spark.createDataFrame(lines, "shard string, line_no bigint, source_key string, crawl_key string")
+    doc = spark.createDataFrame(docs, "shard string, line_no bigint, source_key string, crawl_key string")
+    plan = {(h.source_key, h.crawl_key): h for h in plan_hot_keys(ext, 0.05, partitions=8, documents=doc)}
+    assert plan[("1", "5")].side == LINES and plan[("1", "5")].buckets > 1
+    assert plan[("2", "7")].side == DOCUMENTS and plan[("2", "7")].buckets > 1
+    assert len(plan) == 2
