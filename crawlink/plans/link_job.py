@@ -112,7 +112,16 @@ def quarantine(doc_rows: DataFrame, ext_rows: DataFrame) -> DataFrame:
     docs = doc_rows.where(F.col("error").isNotNull()).select(F.lit(None).cast("string").alias("feed"),
                                                               "shard", "line_no", "line", "error")
     ext = ext_rows.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return docs.unionByName(ext).dropDuplicates(["shard", "line_no"])
+    return docs.unionByName(ext).distinct()
+
+
+def write_quarantine(doc_rows: DataFrame, ext_rows: DataFrame, path: str) -> None:
+    """Malformed dump lines to ``path/documents`` and malformed feed lines to
+    ``path/extractions``, partitioned by feed, each current line once with its reason."""
+    bad_docs = doc_rows.where(F.col("error").isNotNull()).select("shard", "line_no", "line", "error")
+    bad_ext = ext_rows.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
+    bad_docs.distinct().write.mode("errorifexists").parquet(f"{path}/documents")
+    bad_ext.distinct().write.mode("errorifexists").partitionBy("feed").parquet(f"{path}/extractions")
 
 
 def _snapshot(df: DataFrame, path: str) -> tuple[int, int]:
@@ -159,7 +168,8 @@ def run_link_job(
     per_feed_outputs: bool = False,
 ) -> LinkRun:
     """Link ``feeds`` to the dumps and write everything under ``folder`` (which must not exist):
-    ``decoded`` (both inputs decoded once), ``quarantine``, ``records`` (all rows), and
+    ``decoded`` (both inputs decoded once), ``quarantine`` (dump lines, and feed lines per
+    feed), ``records`` (all rows), and
     ``matched`` / ``unmatched`` in the chosen format (under ``<feed>/`` with
     ``per_feed_outputs``).
 
@@ -177,7 +187,7 @@ def run_link_job(
     ext_rows.write.mode("errorifexists").parquet(f"{folder}/decoded/extractions")
     doc_rows = spark.read.parquet(f"{folder}/decoded/documents")
     ext_rows = spark.read.parquet(f"{folder}/decoded/extractions")
-    quarantine(doc_rows, ext_rows).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    write_quarantine(doc_rows, ext_rows, f"{folder}/quarantine")
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
     hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share, documents=good_docs)

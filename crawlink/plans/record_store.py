@@ -5,7 +5,9 @@ with dynamic partition overwrite:
 
 * ``documents`` -- decoded current rows of every dump file,
 * ``lines``     -- decoded current rows of every feed file (malformed ones with their reason),
-* ``records``   -- the URL-keyed records of every feed file, with their ``matched`` flag.
+* ``records``   -- the URL-keyed records of every feed file, partitioned by feed, match and
+  file, so matched and unmatched records sit in separate folders (``matched=true`` and
+  ``matched=false``) that consumers read directly.
 
 Every write of a shard also writes one marker row for it, so a new copy always replaces the
 shard's partition even when the copy yields no rows of some kind; markers carry the copy's
@@ -54,11 +56,12 @@ LINES_SCHEMA = T.StructType([
     T.StructField("shard", T.StringType()),
 ])
 RECORDS_SCHEMA = T.StructType([
-    T.StructField("line_no", T.LongType()), T.StructField("matched", T.BooleanType()),
+    T.StructField("line_no", T.LongType()),
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
     T.StructField("marker", T.BooleanType()), T.StructField("feed", T.StringType()),
-    T.StructField("shard", T.StringType()),
+    T.StructField("matched", T.BooleanType()), T.StructField("shard", T.StringType()),
 ])
+RECORD_PARTITIONS = ["feed", "matched", "shard"]
 KEY_SCHEMA = T.StructType([T.StructField("source_key", T.StringType()), T.StructField("crawl_key", T.StringType())])
 
 # Changed keys per batch that are broadcast to find the feed shards to relink.
@@ -170,13 +173,15 @@ class LinkedRecordStore:
         docs = docs.select("shard", "line_no", *KEYS, "doc_id", "url")
         linked = link_extractions(good, docs, plan_hot_keys(good, documents=docs))
         records = keyed_records(linked, self.inputs.source_catalog)
-        # Markers for every relinked shard, so a shard whose records vanish is emptied too.
-        shard_feeds = chosen.select("feed", "shard", "landed_at")
-        data = records.select("line_no", "matched", "key", "value", F.lit(False).alias("marker"), "feed", "shard")
-        markers = shard_feeds.groupBy("feed", "shard").agg(F.lit(None).cast("bigint").alias("line_no")).select(
-            "line_no", F.lit(None).cast("boolean").alias("matched"), F.lit(None).cast("string").alias("key"),
-            F.lit(None).cast("string").alias("value"), F.lit(True).alias("marker"), "feed", "shard")
-        _overwrite(data.unionByName(markers), f"{self.root}/records", ["feed", "shard"])
+        # Markers for both branches of every relinked shard, so a branch whose records vanish
+        # is emptied too.
+        data = records.select("line_no", "key", "value", F.lit(False).alias("marker"), "feed", "matched", "shard")
+        markers = (chosen.select("feed", "shard").distinct()
+                   .withColumn("matched", F.explode(F.array(F.lit(True), F.lit(False))))
+                   .select(F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("key"),
+                           F.lit(None).cast("string").alias("value"), F.lit(True).alias("marker"),
+                           "feed", "matched", "shard"))
+        _overwrite(data.unionByName(markers), f"{self.root}/records", RECORD_PARTITIONS)
 
 
 def upsert_linked_records(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
