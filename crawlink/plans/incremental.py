@@ -11,6 +11,7 @@ recorded only after the data they describe is committed.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from crawlink.operators.link import link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
-from crawlink.session import fresh_path, list_names, path_exists, read_small_file, write_small_file
+from crawlink.session import bounded_broadcast, fresh_child, fresh_path, list_names, path_exists, read_small_file, write_small_file
 from crawlink.sources.lines import select_feeds
 from crawlink.sources.tables import LinkInputs
 
@@ -241,24 +242,25 @@ def upsert_documents(spark: SparkSession, folder: str, batches: int = 3) -> Data
 # Link job in shard batches, resumable
 
 
+SHARD_SCHEMA = T.StructType([T.StructField("shard", T.StringType())])
+# Shards per broadcast of one batch's shard list; beyond it the filter is a shuffle join.
+MAX_BATCH_SHARDS = 1_000_000
+
+
 class ShardLedger:
-    """Shards whose records are committed: one small file per finished batch."""
+    """Shards whose records are committed: a Parquet folder that each finished batch appends
+    its shard names to. An append commits whole or not at all, after the batch's records."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def finished(self) -> set[str]:
-        done: set[str] = set()
-        for name in list_names(self.spark, self.folder):
-            if name.startswith("batch-") and name.endswith(".json"):
-                done.update(json.loads(read_small_file(self.spark, f"{self.folder}/{name}")))
-        return done
-
-    def next_number(self) -> int:
-        return 1 + sum(1 for n in list_names(self.spark, self.folder) if n.startswith("batch-"))
+    def finished(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.folder):
+            return None
+        return self.spark.read.schema(SHARD_SCHEMA).parquet(self.folder)
 
-    def record(self, batch_no: int, shards: Sequence[str]) -> None:
-        write_small_file(self.spark, f"{self.folder}/batch-{batch_no:08d}.json", json.dumps(sorted(shards)))
+    def record(self, shards: DataFrame) -> None:
+        shards.select("shard").write.mode("append").parquet(self.folder)
 
 
 class Stopped(RuntimeError):
@@ -267,32 +269,42 @@ class Stopped(RuntimeError):
 
 def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batch: int = 8,
                         stop_after: int | None = None) -> None:
-    """Link one feed shard batch by shard batch into ``out/records`` (partitioned by shard),
-    recording each finished batch in ``out/finished``. A restart skips finished shards; a batch
-    that ran without being recorded is redone and replaces its own rows.
+    """Link one feed batch by batch of whole shards into ``out/records`` (partitioned by feed and
+    shard), recording each finished batch's shards in ``out/finished``. A restart skips finished
+    shards; a batch that ran without being recorded is redone and replaces its own rows.
 
-    The list of current feed shards is small (one name per file) and read on the driver to form
-    the batches; rows never pass through it."""
+    The unfinished shards are assigned to batches by a hash of their name and written to
+    ``out/plans`` once per run, so every batch of the run sees the same assignment; only the
+    number of batches reaches the driver."""
     spark = inputs.extraction_lines.sparkSession
     ledger = ShardLedger(spark, f"{out}/finished")
-    done = ledger.finished()
     lines = select_feeds(inputs.extraction_lines, [feed])
-    shards = sorted(r.shard for r in lines.select("shard").distinct().collect() if r.shard not in done)
+    remaining = lines.select("shard").distinct()
+    done = ledger.finished()
+    if done is not None:
+        remaining = remaining.join(done, "shard", "left_anti")
+    count = remaining.count()
+    if count == 0:
+        return
+    batches = max(1, math.ceil(count / shards_per_batch))
+    plan_path = fresh_child(f"{out}/plans", "run")
+    remaining.withColumn("batch", F.pmod(F.xxhash64("shard"), F.lit(batches))).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     docs = decoded.valid(decoded.document_rows(inputs.document_lines)).select(
         "shard", "line_no", "source_key", "crawl_key", "doc_id", "url").persist()
     try:
-        for i in range(0, len(shards), shards_per_batch):
-            if stop_after is not None and i // shards_per_batch >= stop_after:
+        for number in range(batches):
+            if stop_after is not None and number >= stop_after:
                 raise Stopped(f"stopped after {stop_after} batches")
-            batch = shards[i:i + shards_per_batch]
-            ext = decoded.valid(decoded.extraction_rows(lines.where(F.col("shard").isin(batch)),
-                                                         inputs.feed_specs, inputs.source_catalog, [feed]))
+            shards = plan.where(F.col("batch") == number).select("shard")
+            chosen = lines.join(bounded_broadcast(shards, MAX_BATCH_SHARDS, "batch shards"), "shard", "left_semi")
+            ext = decoded.valid(decoded.extraction_rows(chosen, inputs.feed_specs, inputs.source_catalog, [feed]))
             ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
             linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))
             records = keyed_records(linked, inputs.source_catalog)
             _overwrite_shards(records.select("line_no", "matched", "key", "value", "feed", "shard"),
                               f"{out}/records", ("feed", "shard"))
-            ledger.record(ledger.next_number(), batch)
+            ledger.record(shards)
     finally:
         docs.unpersist()
 

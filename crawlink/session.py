@@ -33,7 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return fresh_child(shared_dir(spark), name)
+
+
+def fresh_child(folder: str, name: str) -> str:
+    """A new, not yet existing path inside ``folder``."""
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
