@@ -15,7 +15,7 @@ that key are copied once per bucket. Cold keys keep bucket 0 and are not copied.
 When the documents are the heavy side, a copied feed line meets no document in the buckets that
 hold none of the key's documents; those empty matches are dropped, which is exact because the
 key has documents, so every line matches in some bucket. The hot-key list is bounded by
-``1 / hot_share`` entries per side, collected once and embedded in the plan as a literal, so
+``2 / hot_share`` entries per side, collected once and embedded in the plan as a literal, so
 both sides of the join always agree on it.
 """
 
@@ -52,9 +52,11 @@ class HotKey:
 
 
 def _heavy(rows: DataFrame, hot_share: float, partitions: int, side: str) -> dict[tuple[str, str], HotKey]:
+    # Estimates never exceed true counts and the sketch's slack is at most half the threshold,
+    # so at most 2 / hot_share keys can be reported: the collected list is bounded.
     heavy = heavy_keys(rows.select(*KEYS), KEYS, hot_share)
     found = {}
-    for r in heavy.limit(math.ceil(1 / hot_share)).collect():
+    for r in heavy.collect():
         share = r.approx_rows / max(r.total_rows, 1)
         buckets = max(1, min(partitions, math.ceil(share * partitions * 4)))
         if buckets > 1:
@@ -69,7 +71,7 @@ def plan_hot_keys(
     documents: DataFrame | None = None,
 ) -> list[HotKey]:
     """Hot keys with a bucket count each, sized so that one bucket holds about a quarter of an
-    average shuffle partition. At most ``1 / hot_share`` keys per side can qualify. With
+    average shuffle partition. At most ``2 / hot_share`` keys per side can qualify. With
     ``documents`` given, keys heavy in documents are planned too; a key heavy on both sides
     spreads the side with more buckets."""
     spark = extractions.sparkSession
