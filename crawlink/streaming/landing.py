@@ -22,7 +22,7 @@ EXTRACTION_LINE_SCHEMA = T.StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 20) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 50) -> DataFrame:
     """Rows of the Parquet files landing in ``folder``, oldest files first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_trigger)
