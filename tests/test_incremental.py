@@ -45,3 +45,38 @@ def test_incremental_quarantine_equals_full_ingest(spark, data_root):
     # A repeated run with the same cutoff changes nothing.
     incremental.ingest_new_feed_files(inputs, store, incremental.landing_cutoffs(inputs.extraction_lines, 3)[-1])
     assert incremental.stored_extractions(spark, store)[0].count() == table.count()
+
+
+def test_document_versions_do_not_depend_on_merge_order(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    inputs = decoded.inputs(spark, folder)
+    docs = decoded.valid(decoded.document_rows(inputs.document_lines)).select(*incremental.DOCUMENT_TABLE_COLUMNS)
+    cutoffs = incremental.landing_cutoffs(inputs.document_lines, 3)
+    windows = list(zip([None, *cutoffs[:-1]], cutoffs))
+    results = []
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
+        store = fresh_path(spark, "versions")
+        for i in order:
+            incremental.merge_dumps(incremental._window(docs, *windows[i]), store)
+        results.append(sorted(map(tuple, incremental.stored_versions(spark, store).collect()), key=repr))
+    once = fresh_path(spark, "versions")
+    incremental.merge_dumps(docs, once)
+    results.append(sorted(map(tuple, incremental.stored_versions(spark, once).collect()), key=repr))
+    assert results[0] and all(r == results[0] for r in results)
+
+
+def test_redelivered_shards_flag_changed_copies(spark):
+    from crawlink.plans.document_reports import _redelivered
+
+    # Made-up file copies: a.tsv delivered twice unchanged, b.tsv twice with one line changed,
+    # c.tsv listed twice with the same landing time only.
+    rows = [
+        ("a.tsv", 1, "2025-01-01 00:00:00", "x"), ("a.tsv", 2, "2025-01-01 00:00:00", "y"),
+        ("a.tsv", 1, "2025-01-02 00:00:00", "x"), ("a.tsv", 2, "2025-01-02 00:00:00", "y"),
+        ("b.tsv", 1, "2025-01-01 00:00:00", "x"), ("b.tsv", 1, "2025-01-03 00:00:00", "z"),
+        ("c.tsv", 1, "2025-01-01 00:00:00", "x"), ("c.tsv", 1, "2025-01-01 00:00:00", "x"),
+    ]
+    lines = spark.createDataFrame(rows, "shard string, line_no bigint, landed_at string, line string") \
+        .selectExpr("shard", "line_no", "cast(landed_at as timestamp) as landed_at", "line")
+    got = {r.shard: (r.copies, r.changed) for r in _redelivered(lines, "extraction_lines").collect()}
+    assert got == {"a.tsv": (2, False), "b.tsv": (2, True)}
