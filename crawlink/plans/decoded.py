@@ -73,10 +73,14 @@ def inputs(spark: SparkSession, folder: str) -> LinkInputs:
                       check_feed_specs(raw.feed_specs))
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return document_rows(inputs(spark, folder).document_lines)
+def documents(spark: SparkSession, folder: str, checked: LinkInputs | None = None) -> DataFrame:
+    """Decoded current dump lines of a folder; ``checked`` reuses inputs already validated."""
+    return document_rows((checked or inputs(spark, folder)).document_lines)
 
 
-def extractions(spark: SparkSession, folder: str, feeds: Sequence[str] | None = None) -> DataFrame:
-    i = inputs(spark, folder)
+def extractions(spark: SparkSession, folder: str, feeds: Sequence[str] | None = None,
+                checked: LinkInputs | None = None) -> DataFrame:
+    """Decoded current payload-feed lines of a folder; ``checked`` reuses inputs already
+    validated."""
+    i = checked or inputs(spark, folder)
     return extraction_rows(i.extraction_lines, i.feed_specs, i.source_catalog, feeds)

@@ -24,14 +24,14 @@ def decode_extractions(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_source_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct source name of the feeds with its catalog id text, or the unknown-name text."""
     i = decoded.inputs(spark, folder)
-    names = decoded.valid(decoded.extractions(spark, folder)).select("source_name").distinct()
+    names = decoded.valid(decoded.extractions(spark, folder, checked=i)).select("source_name").distinct()
     return source_id_text(names, i.source_catalog).select("source_name", "source_id_text", "known")
 
 
 def resolve_source_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct resolved source key with the source name it maps back to."""
     i = decoded.inputs(spark, folder)
-    keys = decoded.valid(decoded.extractions(spark, folder)).select("source_key").distinct()
+    keys = decoded.valid(decoded.extractions(spark, folder, checked=i)).select("source_key").distinct()
     return with_source_name(keys, i.source_catalog).select("source_key", "source_name_out")
 
 

@@ -76,8 +76,9 @@ def late_documents(spark: SparkSession, folder: str, hours: float = 48) -> DataF
 
 def orphan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded documents whose link key no extraction line of any payload feed holds."""
-    docs = decoded.valid(_docs(spark, folder))
-    ext_keys = decoded.valid(decoded.extractions(spark, folder)).select(*KEYS).distinct()
+    checked = decoded.inputs(spark, folder)
+    docs = decoded.valid(decoded.documents(spark, folder, checked))
+    ext_keys = decoded.valid(decoded.extractions(spark, folder, checked=checked)).select(*KEYS).distinct()
     keyed = docs.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull())
     unkeyed = docs.where(F.col("source_key").isNull() | F.col("crawl_key").isNull())
     orphans = keyed.join(ext_keys, KEYS, "left_anti").unionByName(unkeyed)

@@ -22,8 +22,8 @@ from crawlink.sources.lines import current_lines
 from crawlink.sources.tables import read_table
 
 
-def _valid_extractions(spark: SparkSession, folder: str) -> DataFrame:
-    return decoded.valid(decoded.extractions(spark, folder))
+def _valid_extractions(spark: SparkSession, folder: str, checked=None) -> DataFrame:
+    return decoded.valid(decoded.extractions(spark, folder, checked=checked))
 
 
 def crawl_id_forms(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def unknown_source_names(spark: SparkSession, folder: str) -> DataFrame:
     """Source names that are not catalog names, with their line counts and the one catalog name
     equal to them after trimming and case folding (null when there is none or several)."""
     inputs = decoded.inputs(spark, folder)
-    ext = _valid_extractions(spark, folder)
+    ext = _valid_extractions(spark, folder, inputs)
     unknown = ext.where(F.col("source_key").startswith('"')).groupBy("source_name").agg(
         F.count(F.lit(1)).alias("lines"))
     folded = inputs.source_catalog.groupBy(F.lower(F.trim("source_name")).alias("_folded")).agg(
@@ -79,7 +79,7 @@ def _value_lines(ext: DataFrame) -> DataFrame:
 def top_payload_values(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` values held by most lines in each payload feed, ties by value."""
     inputs = decoded.inputs(spark, folder)
-    counts = _value_lines(_valid_extractions(spark, folder)).groupBy("feed", "value").agg(
+    counts = _value_lines(_valid_extractions(spark, folder, inputs)).groupBy("feed", "value").agg(
         F.count(F.lit(1)).alias("lines"))
     ranked = top_k_per_group(counts, "feed", payload_feed_names(inputs.feed_specs),
                              [F.desc("lines"), F.col("value")], k)
@@ -139,7 +139,7 @@ def cross_feed_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For every pair of payload feeds: distinct keys of each and distinct keys in both."""
     inputs = decoded.inputs(spark, folder)
     feeds = payload_feed_names(inputs.feed_specs)
-    keys = _valid_extractions(spark, folder).select("feed", *KEYS).distinct()
+    keys = _valid_extractions(spark, folder, inputs).select("feed", *KEYS).distinct()
     per_feed = keys.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
     a = keys.select(F.col("feed").alias("feed_a"), *KEYS)
     b = keys.select(F.col("feed").alias("feed_b"), *KEYS)
