@@ -17,6 +17,7 @@ Plan, per run:
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -38,6 +39,8 @@ from crawlink.sources.catalog import key_only_feed_names, payload_feed_names
 from crawlink.sources.lines import current_lines, select_feeds
 from crawlink.sources.tables import LinkInputs
 
+log = logging.getLogger(__name__)
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("shard", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -199,6 +202,8 @@ def run_link_job(
     counted = {(r.feed, r.matched): r["count"] for r in table.groupBy("feed", "matched").count().collect()}
     for feed in feeds:
         run.counts[feed] = {name: int(counted.get((feed, flag), 0)) for name, flag in BRANCHES}
+        log.info("feed %s: %d matched, %d unmatched records", feed,
+                 run.counts[feed]["matched"], run.counts[feed]["unmatched"])
     targets = feeds if per_feed_outputs else [None]
     for feed in targets:
         base = f"{folder}/{feed}" if feed else folder
@@ -209,6 +214,7 @@ def run_link_job(
             if feed is not None:
                 branch = branch.where(F.col("feed") == F.lit(feed))
             if n == 0:
+                log.info("%s: no %s records, no folder written", feed or "all feeds", name)
                 continue
             path = f"{base}/{name}"
             write_records(branch, path, options.output_format)
