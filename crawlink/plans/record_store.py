@@ -68,6 +68,20 @@ KEY_SCHEMA = T.StructType([T.StructField("source_key", T.StringType()), T.Struct
 MAX_BROADCAST_KEYS = 5_000_000
 
 
+# Files or days per batch that are turned into partition filters; beyond it a join is used.
+MAX_PRUNING_VALUES = 10_000
+
+
+def restrict_partitions(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of a table partitioned on ``column`` whose value is in ``values``. When the values
+    are few (a batch's files or days) they become a partition filter, so only their folders are
+    read; otherwise a semi join does the same without pruning."""
+    found = values.select(column).distinct().limit(MAX_PRUNING_VALUES + 1).collect()
+    if len(found) <= MAX_PRUNING_VALUES:
+        return table.where(F.col(column).isin([r[0] for r in found]))
+    return table.join(values.select(column).distinct(), column, "left_semi")
+
+
 def _with_markers(rows: DataFrame, schema: T.StructType, partition: list[str]) -> DataFrame:
     """Data rows plus one marker row per shard carrying the copy's landing time."""
     data = rows.withColumn("marker", F.lit(False))
@@ -110,14 +124,15 @@ class LinkedRecordStore:
             return self.spark.createDataFrame([], RECORDS_SCHEMA).select(*RECORD_COLUMNS)
         return table.where(~F.col("marker")).select(*RECORD_COLUMNS)
 
-    def _stored_copies(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def _stored_copies(self, name: str, schema: T.StructType, batch: DataFrame) -> DataFrame | None:
         table = self._read(name, schema)
         if table is None:
             return None
+        table = restrict_partitions(table, "shard", batch)
         return table.where(F.col("marker")).groupBy("shard").agg(F.max("landed_at").alias("_stored"))
 
     def _newer(self, batch: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-        stored = self._stored_copies(name, schema)
+        stored = self._stored_copies(name, schema, batch)
         if stored is None:
             return batch
         return batch.join(stored, "shard", "left").where(
@@ -137,7 +152,8 @@ class LinkedRecordStore:
                 keys = new_docs.where(F.col("error").isNull()).select(*KEYS)
                 stored = self.documents()
                 if stored is not None:
-                    replaced = stored.join(new_docs.select("shard").distinct(), "shard", "left_semi")
+                    replaced = restrict_partitions(stored, "shard", document_lines)
+                    replaced = replaced.join(new_docs.select("shard").distinct(), "shard", "left_semi")
                     keys = keys.unionByName(replaced.where(F.col("error").isNull()).select(*KEYS))
                 keys.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).distinct() \
                     .write.mode("overwrite").parquet(changed_path)

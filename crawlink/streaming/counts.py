@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlink.plans import decoded
-from crawlink.plans.record_store import DOCUMENTS_SCHEMA, _overwrite, _with_markers
+from crawlink.plans.record_store import DOCUMENTS_SCHEMA, _overwrite, _with_markers, restrict_partitions
 from crawlink.session import path_exists
 
 ARRIVAL_SCHEMA = T.StructType([
@@ -45,58 +45,77 @@ DAY_COUNT_SCHEMA = T.StructType([
     T.StructField("source_key", T.StringType()), T.StructField("documents", T.LongType()),
     T.StructField("marker", T.BooleanType()), T.StructField("day", T.DateType()),
 ])
-DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
+BY_DAY_SCHEMA = T.StructType([
+    T.StructField("source_key", T.StringType()), T.StructField("doc_id", T.LongType()),
+    T.StructField("marker", T.BooleanType()), T.StructField("day", T.DateType()),
+    T.StructField("shard", T.StringType()),
+])
+SHARD_DAYS_SCHEMA = T.StructType([T.StructField("shard", T.StringType()), T.StructField("day", T.DateType())])
 
 
 class CrawlDayCounts:
     """Distinct documents per source and crawl day over the current copies of landed dumps.
 
-    Each micro-batch replaces the dump shards it carries in a shard-partitioned document store
-    (newer copies only), then recounts the crawl days its old and new rows fall on and replaces
-    those days in the result, which is partitioned by day. The days to recount are saved under
-    the batch id before the store changes, so a retried batch recounts the same days."""
+    Three stores under one root, all written with dynamic partition overwrite:
+
+    * ``documents`` -- decoded rows of each dump file's current copy, partitioned by file;
+    * ``by_day``    -- ``source_key, doc_id`` of those rows, partitioned by crawl day and file;
+    * ``counts``    -- the result, partitioned by day.
+
+    A micro-batch keeps only copies at least as new as the stored ones, notes the (file, day)
+    pairs of the replaced and the new rows under its batch id (before anything changes, so a
+    retry sees the same pairs), replaces the files in ``documents`` and their day partitions in
+    ``by_day`` -- a marker row per pair empties a day the new copy no longer covers -- and then
+    recounts only the noted days. Lookups filter on the partition columns, so they read only the
+    batch's files and days, not the whole store."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _docs(self) -> DataFrame | None:
-        path = f"{self.root}/documents"
+    def _read(self, name: str, schema: T.StructType) -> DataFrame | None:
+        path = f"{self.root}/{name}"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def apply(self, batch_id: int, dump_lines: DataFrame) -> None:
-        stored = self._docs()
+        stored = self._read("documents", DOCUMENTS_SCHEMA)
         batch = dump_lines
         if stored is not None:
+            stored = restrict_partitions(stored, "shard", dump_lines)
             copies = stored.where(F.col("marker")).groupBy("shard").agg(F.max("landed_at").alias("_stored"))
             batch = batch.join(copies, "shard", "left").where(
                 F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored"))).drop("_stored")
         rows = decoded.document_rows(batch).select(*[c for c in DOCUMENTS_SCHEMA.names if c != "marker"])
-        days_path = f"{self.root}/days/batch={batch_id}"
-        if not path_exists(self.spark, days_path):
-            days = rows.select(F.to_date("crawled_at").alias("day"))
+        pairs_path = f"{self.root}/pairs/batch={batch_id}"
+        if not path_exists(self.spark, pairs_path):
+            pairs = rows.select("shard", F.to_date("crawled_at").alias("day"))
             if stored is not None:
                 old = stored.where(~F.col("marker")).join(rows.select("shard").distinct(), "shard", "left_semi")
-                days = days.unionByName(old.select(F.to_date("crawled_at").alias("day")))
-            days.where(F.col("day").isNotNull()).distinct().write.mode("overwrite").parquet(days_path)
+                pairs = pairs.unionByName(old.select("shard", F.to_date("crawled_at").alias("day")))
+            pairs.where(F.col("day").isNotNull()).distinct().write.mode("overwrite").parquet(pairs_path)
+        pairs = self.spark.read.schema(SHARD_DAYS_SCHEMA).parquet(pairs_path)
         _overwrite(_with_markers(rows, DOCUMENTS_SCHEMA, ["shard"]), f"{self.root}/documents", ["shard"])
-        days = self.spark.read.schema(DAYS_SCHEMA).parquet(days_path)
-        docs = self._docs().where(~F.col("marker") & F.col("error").isNull() & F.col("crawled_at").isNotNull())
-        docs = docs.withColumn("day", F.to_date("crawled_at")).join(F.broadcast(days), "day", "left_semi")
-        counts = docs.groupBy("source_key", "day").agg(
+        dated = rows.where(F.col("error").isNull() & F.col("crawled_at").isNotNull())
+        data = dated.select("source_key", "doc_id", F.lit(False).alias("marker"),
+                            F.to_date("crawled_at").alias("day"), "shard")
+        markers = pairs.select(F.lit(None).cast("string").alias("source_key"), F.lit(None).cast("bigint").alias("doc_id"),
+                               F.lit(True).alias("marker"), "day", "shard")
+        _overwrite(data.unionByName(markers), f"{self.root}/by_day", ["day", "shard"])
+        current = restrict_partitions(self._read("by_day", BY_DAY_SCHEMA), "day", pairs).where(~F.col("marker"))
+        counts = current.groupBy("source_key", "day").agg(
             F.count_distinct(F.when(F.col("doc_id") != 0, F.col("doc_id"))).alias("documents"))
         # One marker per recounted day, so a day left without documents is emptied as well.
-        markers = days.select(F.lit(None).cast("string").alias("source_key"),
-                              F.lit(None).cast("bigint").alias("documents"), F.lit(True).alias("marker"), "day")
-        out = counts.select("source_key", "documents", F.lit(False).alias("marker"), "day").unionByName(markers)
+        day_markers = pairs.select("day").distinct().select(
+            F.lit(None).cast("string").alias("source_key"), F.lit(None).cast("bigint").alias("documents"),
+            F.lit(True).alias("marker"), "day")
+        out = counts.select("source_key", "documents", F.lit(False).alias("marker"), "day").unionByName(day_markers)
         _overwrite(out, f"{self.root}/counts", ["day"])
 
     def counts(self) -> DataFrame:
-        path = f"{self.root}/counts"
-        if not path_exists(self.spark, path):
+        table = self._read("counts", DAY_COUNT_SCHEMA)
+        if table is None:
             return self.spark.createDataFrame([], DAY_COUNT_SCHEMA).select("source_key", "day", "documents")
-        table = self.spark.read.schema(DAY_COUNT_SCHEMA).parquet(path)
         return table.where(~F.col("marker")).select("source_key", "day", "documents")
 
 
