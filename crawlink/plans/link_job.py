@@ -5,8 +5,11 @@ Plan, per run:
 1. Reject an unknown output format before any work.
 2. Current lines of both inputs; optionally a repeatable hash sample of each (diagnostic runs)
    and a substring filter on the feed lines (traced runs).
-3. Decode both sides; malformed lines go to a quarantine with their reason.
-4. Find hot link keys with the bounded-memory sketch and salt them (see ``operators.link``).
+3. Decode both sides once and write the decoded rows into the run folder; every later step
+   reads them. Malformed lines go to a quarantine with their reason (dump lines apart, feed
+   lines per feed).
+4. Find heavy link keys of either side with the bounded-memory sketch and spread them over
+   buckets (see ``operators.link``).
 5. Left outer join, then shape each row into ``(key, value)`` with its ``matched`` flag.
 6. Write all records once, as a Parquet table partitioned by feed and match, into the run
    folder. The table cuts the lineage: counting and the two routed writes read it back by
