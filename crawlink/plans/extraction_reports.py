@@ -31,8 +31,9 @@ def crawl_id_forms(spark: SparkSession, folder: str) -> DataFrame:
     ext = _valid_extractions(spark, folder)
     t = F.col("crawl_text")
     value = F.when(t.rlike(INTEGER_TEXT), F.regexp_replace(t, r"^\s+|\s+$", "").try_cast("bigint"))
+    plain = t.rlike(r"^[0-9]+$") & (t == value.cast("string"))
     form = (F.when(t == "", "empty").when(value == 0, "zero")
-            .when(value.isNotNull() & (t != value.cast("string")), "padded")
+            .when(value.isNotNull() & ~plain, "padded")
             .when(value.isNotNull(), "integer").otherwise("text"))
     return ext.groupBy("feed", form.alias("form")).agg(F.count(F.lit(1)).alias("lines"))
 
@@ -184,7 +185,7 @@ CRAWL_ID_FORMS_SQL = with_base("""
 SELECT feed,
     CASE WHEN crawl_text = '' THEN 'empty'
          WHEN v = 0 THEN 'zero'
-         WHEN v IS NOT NULL AND crawl_text <> v::VARCHAR THEN 'padded'
+         WHEN v IS NOT NULL AND NOT (regexp_full_match(crawl_text, '[0-9]+') AND crawl_text = v::VARCHAR) THEN 'padded'
          WHEN v IS NOT NULL THEN 'integer'
          ELSE 'text' END AS form,
     count(*) AS lines

@@ -1,5 +1,6 @@
 """Job-level behaviour on small inputs built here: failures, quarantine, sinks and plans."""
 
+import collections
 import glob
 import os
 
@@ -132,3 +133,23 @@ def test_link_plan_stays_in_the_jvm(spark):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "rangepartitioning" not in plan.lower()
+
+
+def test_crawl_id_forms_of_every_kind(spark, scratch):
+    from crawlink.plans.extraction_reports import crawl_id_forms
+
+    # Made-up feed lines covering each written form of a crawl id.
+    crawls = {"": "empty", "0": "zero", "00": "zero", "-0": "zero", "007": "padded", "+7": "padded",
+              " 7": "padded", "-5": "padded", "42": "integer", "x1": "text", "1.0": "text",
+              "99999999999999999999": "text"}
+    inputs = golden_inputs(spark, extra_extractions=[f"alpha:{c}\tv" for c in crawls])
+    folder = f"{scratch}/tables"
+    inputs.document_lines.write.parquet(f"{folder}/document_lines.parquet")
+    inputs.extraction_lines.write.parquet(f"{folder}/extraction_lines.parquet")
+    inputs.source_catalog.write.parquet(f"{folder}/source_catalog.parquet")
+    inputs.feed_specs.write.parquet(f"{folder}/feed_specs.parquet")
+    got = {(r.form, r.lines) for r in crawl_id_forms(spark, folder).collect()}
+    want = collections.Counter(crawls.values())
+    # The golden lines add eleven more crawl ids: 10, 010, 11, 12, 13, 14, x15, 0, 16, 10, 10.
+    want.update({"integer": 8, "padded": 1, "text": 1, "zero": 1})
+    assert got == set(want.items())
