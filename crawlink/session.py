@@ -119,3 +119,23 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+# Bytes of input per shuffle partition and per file split that keep a task's working set well
+# inside an executor's memory share (a few GB per core), with room for the link's fan-out.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of line tables: shuffle partitions and file
+    splits sized to ``partition_bytes`` each, adaptive execution with skew splitting and partition
+    coalescing on. Apply them to the session builder before the first job."""
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }

@@ -153,3 +153,11 @@ def test_crawl_id_forms_of_every_kind(spark, scratch):
     # The golden lines add eleven more crawl ids: 10, 010, 11, 12, 13, 14, x15, 0, 16, 10, 10.
     want.update({"integer": 8, "padded": 1, "text": 1, "zero": 1})
     assert got == set(want.items())
+
+
+def test_scale_settings_size_partitions():
+    from crawlink.session import scale_settings
+
+    settings = scale_settings(100 * 1024**4)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "1"
