@@ -75,3 +75,44 @@ def test_link_equals_brute_force_with_or_without_salting(spark, docs, exts, buck
         linked, _, _ = linked_rows(inputs, ["phone"], LinkOptions(hot=plan))
         got = collections.Counter((r.line_no, r.doc_id, r.url, r.joined) for r in linked.collect())
         assert got == want
+
+
+def _decode_line(line, shift, ids):
+    """The decode rules for one feed line, stated directly."""
+    fields = line.split("\t")
+    kept = fields[shift:] if shift >= 0 else fields[max(len(fields) + shift, 0):]
+    if len(kept) != 2:
+        return ("bad_split", None, None, None, None)
+    key = kept[0].split(":")
+    if len(key) != 2:
+        return ("bad_key", None, None, None, None)
+    name, crawl = key
+    source_key = ids.get(name, json.dumps("unknownsourcename_" + name, ensure_ascii=False))
+    stripped = crawl.strip(" \t\n\r\x0b\x0c")
+    body = stripped[1:] if stripped[:1] in ("+", "-") else stripped
+    if body and all("0" <= ch <= "9" for ch in body) and -(2**63) <= int(stripped) < 2**63:
+        crawl_key = str(int(stripped))
+    else:
+        crawl_key = json.dumps(crawl, ensure_ascii=False)
+    return (None, name, source_key, crawl_key, kept[1].split(","))
+
+
+line_strategy = st.lists(st.sampled_from(["a", "alpha", "beta", ":", "\t", ",", "0", "1", "7", " ", "+", "-", "é"]),
+                         max_size=10).map("".join)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(line_strategy, min_size=1, max_size=40), shift=st.sampled_from([0, 1]))
+def test_decode_extractions_equals_the_rules(spark, lines, shift):
+    from crawlink.operators.decode import decode_extraction_rows
+    from crawlink.sources.catalog import catalog_lookup, feed_shifts
+
+    ids = {name: str(i) for i, name in CATALOG}
+    df = spark.createDataFrame([("f", i + 1, "phone", line) for i, line in enumerate(lines)],
+                               "shard string, line_no bigint, feed string, line string")
+    specs = spark.createDataFrame([("phone", "plain", shift, "")], "feed string, layout string, shift int, description string")
+    catalog = spark.createDataFrame(CATALOG, "source_id bigint, source_name string")
+    got = {r.line_no: (r.error, r.source_name, r.source_key, r.crawl_key, r.payload)
+           for r in decode_extraction_rows(df, feed_shifts(specs), catalog_lookup(catalog)).collect()}
+    want = {i + 1: _decode_line(line, shift, ids) for i, line in enumerate(lines)}
+    assert got == want
