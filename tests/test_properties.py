@@ -116,3 +116,58 @@ def test_decode_extractions_equals_the_rules(spark, lines, shift):
            for r in decode_extraction_rows(df, feed_shifts(specs), catalog_lookup(catalog)).collect()}
     want = {i + 1: _decode_line(line, shift, ids) for i, line in enumerate(lines)}
     assert got == want
+
+
+_ABSENT = object()
+key_values = st.one_of(st.just(_ABSENT), st.none(), st.integers(min_value=-10**20, max_value=10**20),
+                       st.text(alphabet="ax1 é\"\\/", max_size=4), st.booleans())
+url_values = st.one_of(st.just(_ABSENT), st.none(), st.sampled_from(["", "https://example.com/p", "é"]))
+
+
+def _document_line(fields, raw):
+    if raw is not None:
+        return raw
+    source = {k: v for k, v in zip(("sources_id", "incoming_id", "id", "url"), fields) if v is not _ABSENT}
+    return "https://example.com/lead\t" + json.dumps({"_source": source}, ensure_ascii=False)
+
+
+def _decode_document(line):
+    """The decode rules for one dump line, stated directly."""
+    fields = line.split("\t")
+    if len(fields) != 2:
+        return ("bad_split", None, None, None, None)
+    try:
+        obj = json.loads(fields[1])
+    except ValueError:
+        return ("bad_json", None, None, None, None)
+    if not isinstance(obj, dict):
+        return ("bad_json", None, None, None, None)
+    src = obj.get("_source")
+    if not isinstance(src, dict) or any(k not in src for k in ("sources_id", "incoming_id", "id")):
+        return ("missing_field", None, None, None, None)
+    doc_id = src["id"]
+    if doc_id is not None and (isinstance(doc_id, bool) or not isinstance(doc_id, int) or not -(2**63) <= doc_id < 2**63):
+        return ("bad_id", None, None, None, None)
+
+    def literal(v):
+        return None if v is None else json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+
+    return (None, literal(src["sources_id"]), literal(src["incoming_id"]), doc_id, src.get("url"))
+
+
+doc_line_strategy = st.tuples(
+    st.tuples(key_values, key_values, key_values, url_values),
+    st.one_of(st.none(), st.sampled_from(["", "no tab", "a\tb\tc", "u\t{\"_source\": 5}", "u\t[1]", "u\t{\"_source\": {"])))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(specs=st.lists(doc_line_strategy, min_size=1, max_size=30))
+def test_decode_documents_equals_the_rules(spark, specs):
+    from crawlink.operators.decode import decode_documents
+
+    lines = [_document_line(fields, raw) for fields, raw in specs]
+    df = spark.createDataFrame([("d", i + 1, line) for i, line in enumerate(lines)],
+                               "shard string, line_no bigint, line string")
+    got = {r.line_no: (r.error, r.source_key, r.crawl_key, r.doc_id, r.url) for r in decode_documents(df).collect()}
+    want = {i + 1: _decode_document(line) for i, line in enumerate(lines)}
+    assert got == want
