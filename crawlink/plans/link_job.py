@@ -39,7 +39,7 @@ from crawlink.plans.reference_sql import hash_sample_filter, with_base
 from crawlink.session import fresh_path
 from crawlink.sinks.records import SEQUENCE, check_format, write_records
 from crawlink.sources.catalog import key_only_feed_names, payload_feed_names
-from crawlink.sources.lines import current_lines, select_feeds
+from crawlink.sources.lines import current_lines, drop_repeated_listings, select_feeds
 from crawlink.sources.tables import LinkInputs
 
 log = logging.getLogger(__name__)
@@ -142,9 +142,9 @@ def _debug_stages(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions
     docs_lines, ext_lines, current = _chosen_lines(inputs, feeds, options)
     if not current:
         docs_lines, ext_lines = current_lines(docs_lines), current_lines(ext_lines)
-    doc_ok = decoded.valid(doc_rows if current else decoded.document_rows(inputs.document_lines))
-    ext_ok = decoded.valid(ext_rows if current else decoded.extraction_rows(
-        inputs.extraction_lines, inputs.feed_specs, inputs.source_catalog, feeds))
+        doc_rows, ext_rows = drop_repeated_listings(doc_rows), drop_repeated_listings(ext_rows)
+    doc_ok = decoded.valid(doc_rows)
+    ext_ok = decoded.valid(ext_rows)
     doc_ok = doc_ok.select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
     ext_ok = ext_ok.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     stages = [
