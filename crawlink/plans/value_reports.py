@@ -48,26 +48,28 @@ def document_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_document_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One URL-keyed record per matched (document id, URL) with its distinct values per feed."""
+    """One URL-keyed record per matched (document id, URL) with its distinct values per feed.
+
+    Each (key, feed) first collapses to its set of distinct non-empty values (map-side combined,
+    so a hot key is one partial set per task); a line with only empty values still leaves an
+    empty set, which keeps its documents in the output. Grouping by ``(doc_id, url)`` treats a
+    null URL as a value of its own."""
     _, ext, good = _sides(spark, folder)
-    keys = ext.select(*KEYS).distinct()
-    docs = good.select(*KEYS, "doc_id", "url").join(keys, KEYS, "left_semi")
-    pairs = docs.select("doc_id", "url").distinct()
-    values = docs.join(_key_values(ext), KEYS).select("doc_id", "url", "feed", "value").distinct()
-    per_feed = values.groupBy("doc_id", "url", "feed").agg(F.array_sort(F.collect_list("value")).alias("values"))
-    fields = per_feed.groupBy("doc_id", "url").agg(
-        F.map_from_entries(F.collect_list(F.struct("feed", F.col("values").cast("variant")))).alias("fields"))
-    # A null URL is a value of its own here, so the pair is matched null-safely.
-    f = fields.select(F.col("doc_id").alias("_d"), F.col("url").alias("_u"), "fields")
-    joined = pairs.join(f, (pairs["doc_id"] == f["_d"]) & pairs["url"].eqNullSafe(f["_u"]), "left")
+    values = ext.select("feed", *KEYS, F.explode(F.array_distinct("payload")).alias("value"))
+    per_key = values.groupBy(*KEYS, "feed").agg(
+        F.collect_set(F.when(F.col("value") != "", F.col("value"))).alias("values"))
+    joined = good.select(*KEYS, "doc_id", "url").join(per_key, KEYS)
+    per_feed = joined.groupBy("doc_id", "url", "feed").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("values")))).alias("values"))
+    entry = F.when(F.size("values") > 0, F.struct("feed", F.col("values").cast("variant")))
+    fields = per_feed.groupBy("doc_id", "url").agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
     head = F.map_filter(F.create_map(F.lit("adId"), F.col("doc_id").cast("variant"),
                                      F.lit("url"), F.when(F.col("url") != "", F.col("url").cast("variant"))),
                         lambda k, v: v.isNotNull())
-    body = F.coalesce("fields", F.create_map().cast("map<string,variant>"))
-    return joined.select(
+    return fields.select(
         "doc_id",
         F.coalesce(F.nullif("url", F.lit("")), F.lit(NO_URL_KEY)).alias("key"),
-        F.to_json(F.map_concat(head, body)).alias("value"))
+        F.to_json(F.map_concat(head, F.col("fields"))).alias("value"))
 
 
 INDEXED_FEEDS = ("phone", "email", "rate")
