@@ -36,7 +36,7 @@ from crawlink.operators.sampling import DEFAULT_SEED, filter_contains, sample_to
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import hash_sample_filter, with_base
-from crawlink.session import fresh_path
+from crawlink.session import fresh_path, shared_dir
 from crawlink.sinks.records import SEQUENCE, check_format, write_records
 from crawlink.sources.catalog import key_only_feed_names, payload_feed_names
 from crawlink.sources.lines import current_lines, drop_repeated_listings, select_feeds
@@ -108,7 +108,14 @@ def linked_rows(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions =
                                        dedupe=False, key_only=key_only, current=current)
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
-    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
+    hot = options.hot
+    if hot is None:
+        # The heavy-key sketches and the join both read the decoded rows; checkpointing the
+        # narrow decoded rows to the shared folder spares a second read and decode of the raw
+        # lines (dump lines carry whole page texts).
+        shared_dir(good_ext.sparkSession)
+        good_ext, good_docs = good_ext.checkpoint(), good_docs.checkpoint()
+        hot = plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
     linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
     return linked, doc_rows, ext_rows
 
