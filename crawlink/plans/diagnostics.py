@@ -12,6 +12,7 @@ from crawlink.plans import decoded
 from crawlink.plans.link_job import linked_rows
 from crawlink.plans.linking import document_key_counts
 from crawlink.plans.reference_sql import with_base
+from crawlink.session import shared_dir
 from crawlink.sources.lines import current_lines, select_feeds
 
 
@@ -24,6 +25,11 @@ def stage_counts(spark: SparkSession, folder: str, feed: str = "phone") -> DataF
     docs = decoded.valid(decoded.document_rows(inputs.document_lines))
     ext = decoded.valid(decoded.extraction_rows(inputs.extraction_lines, inputs.feed_specs,
                                                 inputs.source_catalog, [feed]))
+    # Each side feeds two aggregates; the narrow decoded rows are checkpointed so that the raw
+    # lines are read once.
+    shared_dir(spark)
+    docs = docs.select("source_key", "crawl_key", "doc_id").checkpoint()
+    ext = ext.select("source_key", "crawl_key", "payload").checkpoint()
     keyed = F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()
     doc_stage = docs.agg(F.lit("document_decoded").alias("stage"), F.count(F.lit(1)).alias("rows"),
                          F.count_if(keyed).alias("keyed_rows"), F.lit(None).cast("bigint").alias("payload_values"))

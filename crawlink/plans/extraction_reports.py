@@ -19,6 +19,7 @@ from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
 from crawlink.sources.catalog import payload_feed_names
 from crawlink.sources.lines import current_lines
+from crawlink.session import shared_dir
 from crawlink.sources.tables import read_table
 
 
@@ -90,8 +91,10 @@ def top_payload_values(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 def hot_link_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` link keys with most decoded lines over all payload feeds, with their share."""
     ext = _valid_extractions(spark, folder)
-    counts = ext.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"))
-    total = ext.count()
+    # One row per key, checkpointed so that the total and the ranking share one decode.
+    shared_dir(spark)
+    counts = ext.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = counts.agg(F.sum("rows")).collect()[0][0] or 0
     ranked = top_k(counts, [F.desc("rows"), F.col("source_key"), F.col("crawl_key")], k)
     return ranked.select("rank", *KEYS, "rows",
                          (F.col("rows") / F.lit(float(total) if total else None).cast("double")).alias("share"))
@@ -112,7 +115,9 @@ EXACT_BELOW = 400
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-empty values per feed and source key, exact for small groups."""
-    values = _value_lines(_valid_extractions(spark, folder)).select("feed", "source_key", "value")
+    shared_dir(spark)
+    # Distinct values per line group, checkpointed: the estimate and the exact recount read it.
+    values = _value_lines(_valid_extractions(spark, folder)).select("feed", "source_key", "value").checkpoint()
     approx = values.groupBy("feed", "source_key").agg(
         F.approx_count_distinct("value", DISTINCT_RSD).alias("approx_values"))
     small = approx.where(F.col("approx_values") <= EXACT_BELOW).select("feed", "source_key")

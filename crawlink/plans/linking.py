@@ -21,6 +21,7 @@ from crawlink.operators.resolve import with_source_name
 from crawlink.plans import decoded
 from crawlink.plans.link_job import linked_rows
 from crawlink.plans.reference_sql import with_base
+from crawlink.session import shared_dir
 from crawlink.sources.catalog import payload_feed_names
 
 LINK_COLUMNS = ["feed", "shard", "line_no", "source_key", "crawl_key", "payload", "doc_id", "url", "joined"]
@@ -165,8 +166,10 @@ def output_key_skew(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     docs = docs_ok.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
         *KEYS, F.coalesce(F.nullif("url", F.lit("")), F.lit("noUrlAvailable")).alias("key"))
     hits = lines.join(docs, KEYS, "left")
+    shared_dir(spark)
+    # One row per output key, checkpointed so that the total and the ranking share one pass.
     per_key = hits.groupBy(F.coalesce("key", F.lit("noUrlAvailable")).alias("key")).agg(
-        F.sum("lines").alias("rows"))
+        F.sum("lines").alias("rows")).checkpoint()
     total = per_key.agg(F.sum("rows").alias("total")).collect()[0]["total"] or 0
     top = per_key.orderBy(F.desc("rows"), "key").limit(k)
     # At most k rows remain, so numbering them in one window is a bounded step.
