@@ -13,9 +13,11 @@ Only ``capacity`` rows per task cross the shuffle, whatever the data size or ske
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from pyspark.sql.window import Window
 
 DEFAULT_CAPACITY = 2000
 
+# The per-task summary runs in the Python workers; shipping this module's functions by value
+# means the workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
