@@ -38,3 +38,42 @@ def min_label_components(holds: DataFrame, node: str, value_cols: list[str]) ->
         labels = jumped
         if changed == 0:
             return labels
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
+    return row.n, row.h
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (two columns ``a, b`` of one type, in any
+    order, repeats and self-links allowed); ``component`` is the smallest node it can reach.
+
+    Stars are contracted in turns: every node's larger neighbours are tied to its smallest
+    neighbour, then every node and its smaller neighbours are. The depth of the graph at least
+    halves in practice, so a few rounds do, and a round holds no more links than the one before.
+    Minima are combined before the shuffle, and the joins leave large stars for Spark to split.
+    Each round is checkpointed to the shared folder.
+    """
+    shared_dir(links.sparkSession)
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).where("node IS NOT NULL").distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.distinct().checkpoint()
+    state = _edge_state(edges)
+    while state[0]:
+        both = edges.union(edges.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        tied = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = tied.groupBy("a").agg(F.min("b").alias("m"))
+        ties = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+        edges = (
+            tied.join(smallest, "a")
+            .select(ties.alias("x"), F.col("a"), F.col("m"))
+            .select(F.explode(F.array("x", "a")).alias("a"), F.col("m").alias("b"))
+            .distinct().checkpoint()
+        )
+        before, state = state, _edge_state(edges)
+        if state == before:
+            break
+    roots = edges.withColumnRenamed("a", "node").withColumnRenamed("b", "component")
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from crawlink.functions.keys import is_integer_key, key_text
 from crawlink.session import shared_dir
@@ -26,37 +26,27 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*key_order("source_key"), *key_order("crawl_key"), "shard", "line_no")
 
 
-def with_position(rows: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Add ``position`` (from 1) in the total order ``order``, which must have no ties.
+def with_position(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Add ``position`` (from 1) in the total order ``order``; rows equal in it get any order.
 
-    The rows are range-partitioned on the order, sorted within partitions and checkpointed to
-    the shared folder, so the partitions are fixed: one small job counts the rows of each, and
-    each partition then numbers its rows from its offset in Arrow batches. No window or task
-    ever holds more than one range partition.
+    The rows are range-partitioned and sorted, and each row keeps its partition's number and its
+    place in that partition as columns of a checkpoint, so later steps may merge or move
+    partitions freely. A partition's offset is the row count of those before it: one row per
+    partition, a bound that makes the broadcast safe.
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
-    counts = ranged.groupBy(F.spark_partition_id().alias("pid")).count().collect()
-    sizes = {r.pid: r["count"] for r in counts}
-    offsets, running = {}, 0
-    for pid in range(partitions):
-        offsets[pid] = running
-        running += sizes.get(pid, 0)
-    schema = T.StructType([*ranged.schema.fields, T.StructField("position", T.LongType())])
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        start = offsets.get(TaskContext.get().partitionId(), 0)
-        for batch in batches:
-            batch["position"] = range(start + 1, start + 1 + len(batch))
-            start += len(batch)
-            yield batch
-
-    return ranged.mapInPandas(number, schema).select("position", *rows.columns)
+    shared_dir(rows.sparkSession)
+    ranged = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_part"),
+                F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+        .checkpoint()
+    )
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    return ranged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_before") + F.col("_row") + 1).alias("position"), *rows.columns)
 
 
 def key_positions(rows: DataFrame) -> DataFrame:

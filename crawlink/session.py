@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 import weakref
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
 
 
+def ship_by_value(module: str) -> None:
+    """Send the functions of ``module`` to Python workers whole, so that the workers need not have
+    this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder."""
     return fresh_child(shared_dir(spark), name)
