@@ -1,15 +1,15 @@
 """Near-duplicate documents: classes of texts linked by word-shingle similarity.
 
 Every text gets the minima of many hash functions over its distinct 5-word shingles. Bands of
-minima bring similar texts into common buckets; of each minimum the two lowest bits are kept and
-packed, and the number of equal bit pairs, corrected for pairs that agree by chance, estimates the
+minima bring similar texts into common buckets; of each minimum four low bits are kept and
+packed, and the number of equal groups of bits, corrected for those that agree by chance, estimates the
 similarity of two texts from a few long integers. Pairs that could reach the threshold are then
 confirmed on their full shingle sets.
 
 Equal shingle sets are collapsed first. In each bucket every text is compared with the smallest
-one; texts that are then in one class need no further comparison, and only pairs across classes
-are looked at after that. So a group of thousands of copies costs about one comparison per copy,
-and no link between different classes is skipped. Two texts exactly at the threshold share no
+one, then with one drawn at random. Texts that are in one class by then need no
+further comparison; all pairs across classes are compared after that. So a group of thousands of
+near copies costs some comparisons per copy, and no link between different classes is skipped. Two texts exactly at the threshold share no
 bucket with a chance of about 2 in 100,000.
 """
 
@@ -34,11 +34,14 @@ SIMILARITY_PERCENT = 75
 BANDS = 40
 BAND_MINIMA = 5
 MINIMA = BANDS * BAND_MINIMA
-# Estimates this far below the threshold (six standard errors) rule a pair out.
-ESTIMATE_SLACK = 0.22
-
-_PAIRS_PER_LONG = 32
-_LONGS = -(-MINIMA // _PAIRS_PER_LONG)
+# Estimates this far below the threshold (over three standard errors) rule a pair out.
+ESTIMATE_SLACK = 0.11
+# Turns in which the open texts of a bucket are compared with one drawn text before all pairs are.
+CENTRE_TURNS = 1
+
+_KEPT_BITS = 4
+_PER_LONG = 64 // _KEPT_BITS
+_LONGS = -(-MINIMA // _PER_LONG)
 _rng = np.random.default_rng(5)
 _TIMES = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _FLIP = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -55,11 +58,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _pack(minima: np.ndarray) -> np.ndarray:
-    """Two low bits of each minimum, 32 of them to a long integer."""
-    bits = np.zeros((len(minima), _LONGS * _PAIRS_PER_LONG), dtype=np.uint64)
-    bits[:, :MINIMA] = (minima >> np.uint32(7)) & np.uint32(3)
-    shifts = (np.arange(_PAIRS_PER_LONG) * 2).astype(np.uint64)
-    return (bits.reshape(len(minima), _LONGS, _PAIRS_PER_LONG) << shifts).sum(axis=2, dtype=np.uint64)
+    """Low bits of each minimum, packed into long integers."""
+    bits = np.zeros((len(minima), _LONGS * _PER_LONG), dtype=np.uint64)
+    bits[:, :MINIMA] = (minima >> np.uint32(7)) & np.uint32(2**_KEPT_BITS - 1)
+    shifts = (np.arange(_PER_LONG) * _KEPT_BITS).astype(np.uint64)
+    return (bits.reshape(len(minima), _LONGS, _PER_LONG) << shifts).sum(axis=2, dtype=np.uint64)
 
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
@@ -109,10 +112,10 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _estimate(bits_a: str, bits_b: str) -> Column:
-    """Similarity from packed bit pairs: unlike sets still agree on a quarter of them."""
-    unlike = [f"bit_count(({x} | shiftrightunsigned({x}, 1)) & 6148914691236517205L)"
-              for x in (f"({bits_a}[{i}] ^ {bits_b}[{i}])" for i in range(_LONGS))]
-    return F.expr(f"1 - ({' + '.join(unlike)}) / {MINIMA * 0.75}D")
+    """Similarity from packed low bits, of which unlike minima still share one in 16."""
+    unlike = [f"bit_count(({x} | shiftrightunsigned({x}, 1) | shiftrightunsigned({x}, 2) | shiftrightunsigned({x}, 3))"
+              " & 1229782938247303441L)" for x in (f"({bits_a}[{i}] ^ {bits_b}[{i}])" for i in range(_LONGS))]
+    return F.expr(f"1 - ({' + '.join(unlike)}) / {MINIMA * (1 - 2**-_KEPT_BITS)}D")
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -122,6 +125,16 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _confirmed, "a long, b long")
 
 
+def _open_rows(crowded: DataFrame, joined: DataFrame) -> DataFrame:
+    """``band, key, doc_id, component`` of the buckets that hold more than one class so far, without
+    the first text of each, which was compared with all others."""
+    labelled = crowded.join(joined, F.col("doc_id") == F.col("node"), "left").select(
+        "band", "key", "first", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return labelled.where("first <> doc_id").join(split.where("low < high"), ["band", "key"], "left_semi").select(
+        "band", "key", "doc_id", "component")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of every row of ``docs`` (integer ``doc_id`` and ``text``; other columns are ignored).
 
@@ -147,31 +160,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     crowded = members.join(buckets.where("first < last"), ["band", "key"]).drop("last").checkpoint()
     involved = crowded.select("doc_id").distinct()
-    bits = nodes.join(involved, "doc_id", "left_semi").select("doc_id", "bits").dropDuplicates(["doc_id"]).checkpoint()
+    bits = nodes.join(involved, "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "bands", "bits").dropDuplicates(["doc_id"]).checkpoint()
     stored = fresh_path(spark, "texts")
     docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(stored)
     texts = spark.read.parquet(stored)
 
-    could_link = _estimate("bits_a", "bits_b") >= SIMILARITY_PERCENT / 100 - ESTIMATE_SLACK
-    a, b = (bits.select(F.col("doc_id").alias(s), F.col("bits").alias(f"bits_{s}")) for s in ("a", "b"))
-    stars = crowded.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _links(stars.join(a, "a").join(b, "b").where(could_link).select("a", "b"), texts).checkpoint()
-    found = link_components(links)
-
-    labelled = crowded.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "key", "first", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    # The first text of a bucket was compared with all others already.
-    open_rows = (
-        labelled.where("first <> doc_id").join(split.where("low < high"), ["band", "key"], "left_semi")
-        .join(bits, "doc_id").select("band", "key", "doc_id", "component", "bits").checkpoint()
-    )
-    a, b = (open_rows.select("band", "key", F.col("doc_id").alias(s), F.col("component").alias(f"component_{s}"),
-                             F.col("bits").alias(f"bits_{s}")) for s in ("a", "b"))
-    across = a.join(b, ["band", "key"]).where(F.col("component_a") < F.col("component_b")).where(could_link)
-    more = _links(across.select("a", "b").distinct(), texts)
-    joined = link_components(links.union(more))
+    # The smaller set can hold no more than all of the intersection.
+    could_link = F.expr(f"100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)") & (
+        _estimate("bits_a", "bits_b") >= SIMILARITY_PERCENT / 100 - ESTIMATE_SLACK)
+    a, b = (bits.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
+            for s in ("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _links(pairs.distinct().join(a, "a").join(b, "b").where(could_link).select("a", "b"), texts)
+
+    links = confirmed(crowded.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    joined = link_components(links)
+    for turn in range(CENTRE_TURNS):
+        rows = _open_rows(crowded, joined)
+        draw = F.struct(F.xxhash64("doc_id", "band", "key", F.lit(turn)).alias("draw"), "doc_id", "component")
+        centres = rows.groupBy("band", "key").agg(F.min(draw).alias("centre"))
+        tried = rows.join(centres, ["band", "key"]).where("component <> centre.component").select(
+            F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
+        joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(tried)))
+
+    rows = _open_rows(crowded, joined).join(bits, "doc_id").checkpoint()
+    a, b = (rows.select("band", "key", F.col("doc_id").alias(s), F.col("component").alias(f"component_{s}"),
+                        F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"),
+                        F.slice("bands", 1, F.col("band")).alias(f"earlier_{s}")) for s in ("a", "b"))
+    # A pair counts in the first bucket that it shares.
+    first_met = F.expr("NOT exists(zip_with(earlier_a, earlier_b, (x, y) -> x = y), same -> same)")
+    across = a.join(b, ["band", "key"]).where(F.col("component_a") < F.col("component_b")).where(could_link).where(first_met)
+    joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        _links(across.select("a", "b"), texts)))
 
     return (
         signed.select("doc_id", *same).join(classes, same, "left")
