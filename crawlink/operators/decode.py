@@ -25,13 +25,34 @@ BAD_ID = "bad_id"
 BAD_KEY = "bad_key"
 
 _DOCUMENT_SCHEMA = (
-    "struct<_source: struct<sources_id: variant, incoming_id: variant, id: variant, "
-    "url: string, crawled_at: string>, _corrupt: string>"
+    "array<struct<_source: struct<sources_id: variant, incoming_id: variant, id: variant, "
+    "url: string, crawled_at: string>>>"
 )
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _in_list(text: Column) -> Column:
+    """The text as the content of a JSON list: anything after the first value makes it invalid or
+    adds an element, where a parser of single values would stop reading."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def _is_json_object(text: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    listed = F.try_parse_json(_in_list(text))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)) & F.try_variant_get(
+        listed, "$[1]", "variant").isNull()
+
+
+def utc_time(text: Column) -> Column:
+    """ISO date or date and time as a timestamp, UTC unless it names an offset; null for other text."""
+    date, time, zone = r"^\d{4}-\d{2}-\d{2}", r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?", r"(Z|[+-]\d{2}:?\d{2})$"
+    return F.try_to_timestamp(
+        F.when(text.rlike(date + time + zone), text)
+        .when(text.rlike(date + time + "$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(date + "$"), F.concat(text, F.lit("T00:00:00Z"))))
 
 
 def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Column) -> DataFrame:
@@ -41,12 +62,13 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
 
     The JSON is parsed once into a column, and later steps refer to that column, so the plan
     never repeats the parse."""
-    parsed = F.from_json(body, _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    listed = F.from_json(_in_list(body), _DOCUMENT_SCHEMA, _STRICT_JSON)
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     doc = F.col("_doc")
     src = doc["_source"]
-    # from_json also flags a valid object whose _source is not an object; only text that is not
-    # a JSON object at all is bad_json, which the second check (on flagged rows only) settles.
-    flagged = doc.isNull() | doc["_corrupt"].isNotNull()
+    # from_json may also fail on a valid object whose _source is not an object; only text that is
+    # not one JSON object is bad_json, which the second check (on rows without _source) settles.
+    flagged = src.isNull()
     error = (
         F.when(~F.col("_split_ok"), F.lit(BAD_SPLIT))
         .when(flagged & ~_is_json_object(F.col("_body")), F.lit(BAD_JSON))
@@ -67,7 +89,7 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
         F.when(ok, variant_key(src["incoming_id"])).alias("crawl_key"),
         F.when(ok & ~F.is_variant_null(src["id"]), src["id"].cast("bigint")).alias("doc_id"),
         F.when(ok, src["url"]).alias("url"),
-        F.when(ok, F.try_to_timestamp(src["crawled_at"])).alias("crawled_at"),
+        F.when(ok, utc_time(src["crawled_at"])).alias("crawled_at"),
     )
 
 
@@ -92,14 +114,19 @@ def decode_documents(lines: DataFrame) -> DataFrame:
         "shard", "line_no", "source_key", "crawl_key", "doc_id", "url", "error")
 
 
+def kept_fields(line: Column, shift: Column | int) -> Column:
+    """Tab fields of a line after dropping ``shift`` leading ones; a negative shift keeps that many
+    from the end."""
+    parts = F.split(line, "\t", -1)
+    shift = shift if isinstance(shift, Column) else F.lit(shift)
+    start = F.when(shift >= 0, shift + 1).otherwise(F.greatest(F.size(parts) + shift + 1, F.lit(1)))
+    return F.slice(parts, start, F.greatest(F.size(parts) - start + 1, F.lit(0)))
+
+
 def split_extraction_columns(df: DataFrame, shift: Column | int, line: str = "line") -> DataFrame:
     """Add ``source_name, crawl_text, payload_text, error`` from a line after dropping ``shift``
     leading tab fields (a negative shift counts from the end)."""
-    parts = F.split(F.col(line), "\t", -1)
-    shift_col = shift if isinstance(shift, Column) else F.lit(shift)
-    start = F.when(shift_col >= 0, shift_col + 1).otherwise(F.greatest(F.size(parts) + shift_col + 1, F.lit(1)))
-    kept = F.slice(parts, start, F.greatest(F.size(parts) - start + 1, F.lit(0)))
-    staged = df.withColumn("_kept", kept).withColumn("_key", F.split(F.get(F.col("_kept"), 0), ":", -1))
+    staged = df.withColumn("_kept", kept_fields(F.col(line), shift)).withColumn("_key", F.split(F.get(F.col("_kept"), 0), ":", -1))
     error = (F.when(F.size("_kept") != 2, F.lit(BAD_SPLIT))
              .when(F.size("_key") != 2, F.lit(BAD_KEY)))
     ok = F.col("error").isNull()

@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlink.functions.keys import key_text
-from crawlink.sources.catalog import MAX_CATALOG_ROWS
-from crawlink.session import require_rows_at_most
 
 UNKNOWN_NAME_PREFIX = "unknownsourcename_"
 UNKNOWN_ID_PREFIX = "unknownsourceid_"
@@ -21,9 +19,8 @@ UNKNOWN_ID_PREFIX = "unknownsourceid_"
 
 def source_id_text(df: DataFrame, catalog: DataFrame, name: str = "source_name") -> DataFrame:
     """Add ``source_id_text`` and ``known`` for the source name column."""
-    lookup = require_rows_at_most(
-        catalog.select(F.col("source_name").alias("_name"), F.col("source_id").cast("string").alias("_id")),
-        MAX_CATALOG_ROWS, "source catalog", source=catalog)
+    lookup = (
+        catalog.select(F.col("source_name").alias("_name"), F.col("source_id").cast("string").alias("_id")))
     joined = df.join(lookup, F.col(name) == F.col("_name"), "left")
     return joined.select(
         *df.columns,
@@ -34,10 +31,9 @@ def source_id_text(df: DataFrame, catalog: DataFrame, name: str = "source_name")
 
 def name_lookup(catalog: DataFrame) -> DataFrame:
     """Broadcast ``_id_text, _catalog_name`` for resolving keys back to names."""
-    return require_rows_at_most(
+    return (
         catalog.select(F.col("source_id").cast("string").alias("_id_text"),
-                       F.col("source_name").alias("_catalog_name")),
-        MAX_CATALOG_ROWS, "source catalog", source=catalog)
+                       F.col("source_name").alias("_catalog_name")))
 
 
 def unknown_source_name(source_key: Column) -> Column:

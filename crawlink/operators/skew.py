@@ -21,7 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
+
+from crawlink.session import shared_dir
 
 DEFAULT_CAPACITY = 2000
 
@@ -48,15 +49,10 @@ def _summaries(batches: Iterator[pd.DataFrame], keys: list[str], capacity: int)
         counts = batch.groupby(keys, dropna=False, sort=False).size()
         summary = counts if summary is None else summary.add(counts, fill_value=0)
         summary = _reduce(summary, capacity)
-    if summary is None or summary.empty:
-        yield pd.DataFrame({**{k: pd.Series(dtype=object) for k in keys},
-                            "count": pd.Series(dtype="int64"), "rows": pd.Series(dtype="int64")})
-        return
-    out = summary.rename("count").reset_index()
-    out["count"] = out["count"].astype("int64")
-    out["rows"] = 0
-    out.loc[out.index[0], "rows"] = rows
-    yield out
+    if summary is not None and len(summary):
+        yield summary.rename("count").astype("int64").reset_index().assign(rows=0)
+    # The row total travels in a row of its own, so cutting the summary cannot lose it.
+    yield pd.DataFrame({**{k: [None] for k in keys}, "count": [0], "rows": [rows]})
 
 
 def heavy_key_summary(df: DataFrame, keys: Sequence[str], capacity: int = DEFAULT_CAPACITY) -> DataFrame:
@@ -64,15 +60,15 @@ def heavy_key_summary(df: DataFrame, keys: Sequence[str], capacity: int = DEFAUL
     ``total_rows`` (the exact row count, N) on every row."""
     keys = list(keys)
     schema = T.StructType(
-        [df.schema[k] for k in keys]
+        [T.StructField(k, df.schema[k].dataType) for k in keys]
         + [T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
     )
     # Rows with a missing key part are counted in N but never reported as a key.
-    per_task = df.select(*keys).mapInPandas(lambda it: _summaries(it, keys, capacity), schema)
-    merged = per_task.groupBy(*keys).agg(F.sum("count").alias("approx_rows"), F.sum("rows").alias("rows_part"))
-    # The summed summaries are at most (tasks x capacity) rows, so one window over them is small.
-    total = F.sum("rows_part").over(Window.partitionBy())
-    return merged.select(*keys, "approx_rows", total.alias("total_rows"))
+    shared_dir(df.sparkSession)
+    per_task = df.select(*keys).mapInPandas(lambda it: _summaries(it, keys, capacity), schema).checkpoint()
+    total = per_task.agg(F.sum("rows")).first()[0] or 0
+    merged = per_task.where("count > 0").groupBy(*keys).agg(F.sum("count").alias("approx_rows"))
+    return merged.withColumn("total_rows", F.lit(total).cast("long"))
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], share: float, capacity: int = DEFAULT_CAPACITY) -> DataFrame:

@@ -17,7 +17,7 @@ from crawlink.operators.decode import (
     decode_extraction_rows,
     decode_key_only_rows,
 )
-from crawlink.sources.catalog import catalog_lookup, check_feed_specs, feed_shifts, validate_catalog
+from crawlink.sources.catalog import catalog_lookup, feed_shifts, validate_catalog
 from crawlink.sources.lines import drop_repeated_listings, latest_copy_rows, select_feeds
 from crawlink.sources.tables import LinkInputs
 
@@ -70,7 +70,7 @@ def valid(rows: DataFrame) -> DataFrame:
 def inputs(spark: SparkSession, folder: str) -> LinkInputs:
     raw = LinkInputs.from_folder(spark, folder)
     return LinkInputs(raw.document_lines, raw.extraction_lines, validate_catalog(raw.source_catalog),
-                      check_feed_specs(raw.feed_specs))
+                      raw.feed_specs)
 
 
 def documents(spark: SparkSession, folder: str, checked: LinkInputs | None = None) -> DataFrame:

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from crawlink.operators.link import KEYS
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
-from crawlink.session import bounded_broadcast
 from crawlink.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
-# Redelivered shards per broadcast; beyond it the shard filter is a shuffle join.
-MAX_BROADCAST_SHARDS = 2_000_000
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +89,7 @@ def _redelivered(lines: DataFrame, table: str) -> DataFrame:
         F.max("landed_at").alias("last_landed")).where(F.col("copies") > 1)
     # A copy differs from another when some (line_no, line) is missing from it: the number of
     # copies holding each line is then below the shard's number of copies.
-    chosen = bounded_broadcast(per_shard.select("shard", "copies"), MAX_BROADCAST_SHARDS, "redelivered shards")
+    chosen = per_shard.select("shard", "copies")
     holding = (lines.join(chosen, "shard", "inner")
                .select("shard", "copies", "landed_at", "line_no", "line").distinct()
                .groupBy("shard", "copies", "line_no", "line").agg(F.count(F.lit(1)).alias("held")))

@@ -22,7 +22,7 @@ from crawlink.operators.link import link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
-from crawlink.session import bounded_broadcast, fresh_child, fresh_path, list_names, path_exists, read_small_file, write_small_file
+from crawlink.session import fresh_child, fresh_path, list_names, path_exists, read_small_file, write_small_file
 from crawlink.sources.lines import select_feeds
 from crawlink.sources.tables import LinkInputs
 
@@ -170,7 +170,7 @@ def _micros_text(micros: int) -> str:
     import datetime
 
     t = datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=int(micros))
-    return t.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return t.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
 
 
 def ingest_new_files(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
@@ -297,7 +297,7 @@ def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batc
             if stop_after is not None and number >= stop_after:
                 raise Stopped(f"stopped after {stop_after} batches")
             shards = plan.where(F.col("batch") == number).select("shard")
-            chosen = lines.join(bounded_broadcast(shards, MAX_BATCH_SHARDS, "batch shards"), "shard", "left_semi")
+            chosen = lines.join(shards, "shard", "left_semi")
             ext = decoded.valid(decoded.extraction_rows(chosen, inputs.feed_specs, inputs.source_catalog, [feed]))
             ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
             linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from crawlink.operators.link import KEYS, link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
-from crawlink.session import bounded_broadcast, fresh_path, path_exists
+from crawlink.session import fresh_path, path_exists
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENTS_SCHEMA = T.StructType([
@@ -64,8 +64,6 @@ RECORDS_SCHEMA = T.StructType([
 RECORD_PARTITIONS = ["feed", "matched", "shard"]
 KEY_SCHEMA = T.StructType([T.StructField("source_key", T.StringType()), T.StructField("crawl_key", T.StringType())])
 
-# Changed keys per batch that are broadcast to find the feed shards to relink.
-MAX_BROADCAST_KEYS = 5_000_000
 
 
 # Files or days per batch that are turned into partition filters; beyond it a join is used.
@@ -174,8 +172,7 @@ class LinkedRecordStore:
             return
         targets = landed_shards
         if changed_path is not None and path_exists(self.spark, changed_path):
-            changed = bounded_broadcast(self.spark.read.schema(KEY_SCHEMA).parquet(changed_path),
-                                        MAX_BROADCAST_KEYS, "changed keys")
+            changed = self.spark.read.schema(KEY_SCHEMA).parquet(changed_path)
             touched = lines.join(changed, KEYS, "left_semi").select("shard").distinct()
             targets = touched if targets is None else targets.unionByName(touched).distinct()
         if targets is None:

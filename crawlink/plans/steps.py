@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.functions.records import record_fields
-from crawlink.operators.decode import split_extraction_columns
+from crawlink.operators.decode import kept_fields, split_extraction_columns
 from crawlink.operators.resolve import with_source_name
 from crawlink.operators.shape import keyed_records
 from crawlink.plans import decoded
@@ -27,8 +27,7 @@ def _split_lines(spark: SparkSession, folder: str) -> DataFrame:
 def shift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Current payload-feed lines after dropping their layout's leading fields: the key text and
     the payload text, or ``bad_split`` when not exactly two fields remain."""
-    parts = F.split("line", "\t", -1)
-    kept = F.slice(parts, F.col("shift") + 1, F.greatest(F.size(parts) - F.col("shift"), F.lit(0)))
+    kept = kept_fields(F.col("line"), F.col("shift"))
     split = _split_lines(spark, folder)
     ok = F.size(kept) == 2
     return split.select("feed", "shard", "line_no", F.when(ok, F.get(kept, 0)).alias("key_text"),

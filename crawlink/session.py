@@ -1,15 +1,13 @@
-"""Session helpers: shared working folders and size-checked broadcasts."""
+"""Session helpers: shared working folders, small state files and settings for large runs."""
 
 from __future__ import annotations
 
 import sys
 import tempfile
 import uuid
-import weakref
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,43 +47,6 @@ def fresh_child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after checking that it holds at most ``max_rows`` rows.
-
-    The count is one small job; beyond the bound the table is returned unhinted so that the join
-    falls back to a shuffle join chosen by adaptive execution.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Lookup tables whose size was checked in this session; selections of them need no new count.
-_CHECKED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
-
-
-def mark_checked(df: DataFrame) -> DataFrame:
-    """Record that ``df`` is a small lookup table whose size was checked."""
-    _CHECKED.add(df)
-    return df
-
-
-def is_checked(df: DataFrame) -> bool:
-    return df in _CHECKED
-
-
-def require_rows_at_most(df: DataFrame, max_rows: int, what: str, source: DataFrame | None = None) -> DataFrame:
-    """Fail unless ``df`` is a small dimension table; returns it broadcast. When ``df`` is a
-    selection of ``source`` and ``source`` was already checked, no new count runs."""
-    if is_checked(source if source is not None else df):
-        return F.broadcast(df)
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows; at most {max_rows} are expected for a lookup table")
-    return F.broadcast(df)
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

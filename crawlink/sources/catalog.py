@@ -1,8 +1,8 @@
 """Lookup tables: the source catalog and the feed layouts.
 
 The catalog maps source ids (used inside the crawl JSON) one to one to source names (used in
-extraction keys). Both lookups are broadcast joins, so the catalog must be small and one to one;
-:func:`validate_catalog` checks both before any job uses it.
+extraction keys). The catalog must be one to one, which
+:func:`validate_catalog` checks before any job uses it. Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.session import mark_checked, require_rows_at_most
 from crawlink.sources.tables import read_table
 
-# A catalog lists sites, not pages: anything larger is an input mistake, not a lookup table.
-MAX_CATALOG_ROWS = 100_000
-MAX_FEED_SPECS = 10_000
-
 
 class CatalogError(ValueError):
     """The source catalog is not one to one."""
@@ -45,23 +40,13 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
         F.count("source_id").alias("ids"), F.count_distinct("source_id").alias("distinct_ids"),
         F.count("source_name").alias("names"), F.count_distinct("source_name").alias("distinct_names"),
     ).collect()[0]
-    if stats.rows > MAX_CATALOG_ROWS:
-        raise CatalogError(f"source catalog has {stats.rows} rows; at most {MAX_CATALOG_ROWS} are expected")
     clean = stats.rows == stats.ids == stats.distinct_ids == stats.names == stats.distinct_names
     if not clean:
         for column in ("source_id", "source_name"):
             problem = _first_problem(catalog, column)
             if problem:
                 raise CatalogError(f"source catalog is not one to one: {problem}")
-    return mark_checked(catalog)
-
-
-def check_feed_specs(feed_specs: DataFrame) -> DataFrame:
-    """The feed layouts after checking that they are a small table."""
-    n = feed_specs.count()
-    if n > MAX_FEED_SPECS:
-        raise ValueError(f"feed specs have {n} rows; at most {MAX_FEED_SPECS} are expected")
-    return mark_checked(feed_specs)
+    return catalog
 
 
 def validate_source_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +55,15 @@ def validate_source_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_lookup(catalog: DataFrame) -> DataFrame:
-    """The catalog as a broadcast lookup: ``source_name, source_id_text``, ids as digits."""
+    """The catalog as a lookup: ``source_name, source_id_text``, ids as digits."""
     table = catalog.select("source_name", F.col("source_id").cast("string").alias("source_id_text"))
-    return require_rows_at_most(table, MAX_CATALOG_ROWS, "source catalog", source=catalog)
+    return table
 
 
 def feed_shifts(feed_specs: DataFrame) -> DataFrame:
-    """Broadcast ``feed, layout, shift`` of the feed layouts."""
+    """``feed, layout, shift`` of the feed layouts."""
     specs = feed_specs.select("feed", "layout", F.col("shift").cast("int").alias("shift"))
-    return require_rows_at_most(specs, MAX_FEED_SPECS, "feed specs", source=feed_specs)
+    return specs
 
 
 # Order of per-feed columns and outputs: the payload feeds as they are usually listed, then any
@@ -87,7 +72,7 @@ FEED_ORDER = ("flag", "service", "phone", "rate", "email", "movement", "grouping
 
 
 def _feed_names(specs: DataFrame) -> list[str]:
-    rows = specs.select("feed").distinct().limit(MAX_FEED_SPECS).collect()
+    rows = specs.select("feed").distinct().collect()
     names = {r.feed for r in rows}
     return sorted(names, key=lambda f: (FEED_ORDER.index(f) if f in FEED_ORDER else len(FEED_ORDER), f))
 

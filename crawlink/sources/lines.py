@@ -16,11 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.session import bounded_broadcast
 from crawlink.sources.tables import read_table
 
-# Shards per broadcast of the latest-copy table; beyond it the filter becomes a shuffle join.
-MAX_BROADCAST_SHARDS = 2_000_000
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -40,7 +37,7 @@ def latest_copies(lines: DataFrame) -> DataFrame:
 
 def latest_copy_rows(lines: DataFrame) -> DataFrame:
     """Rows of each shard's latest copy; repeated listings of that copy are still present."""
-    latest = bounded_broadcast(latest_copies(lines), MAX_BROADCAST_SHARDS, "latest copies")
+    latest = latest_copies(lines)
     return spread(lines).join(latest, ["shard", "landed_at"], "left_semi")
 
 
