@@ -122,7 +122,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     a, b = (texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in ("a", "b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _confirmed, "a long, b long")
+        _confirmed, "a long, b long").checkpoint()
 
 
 def _open_rows(crowded: DataFrame, joined: DataFrame) -> DataFrame:
@@ -177,14 +177,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return _links(pairs.distinct().join(a, "a").join(b, "b").where(could_link).select("a", "b"), texts)
 
     links = confirmed(crowded.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    joined = link_components(links)
+    joined = link_components(links).checkpoint()
     for turn in range(CENTRE_TURNS):
         rows = _open_rows(crowded, joined)
         draw = F.struct(F.xxhash64("doc_id", "band", "key", F.lit(turn)).alias("draw"), "doc_id", "component")
         centres = rows.groupBy("band", "key").agg(F.min(draw).alias("centre"))
         tried = rows.join(centres, ["band", "key"]).where("component <> centre.component").select(
             F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
-        joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(tried)))
+        joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+            confirmed(tried))).checkpoint()
 
     rows = _open_rows(crowded, joined).join(bits, "doc_id").checkpoint()
     a, b = (rows.select("band", "key", F.col("doc_id").alias(s), F.col("component").alias(f"component_{s}"),
@@ -194,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first_met = F.expr("NOT exists(zip_with(earlier_a, earlier_b, (x, y) -> x = y), same -> same)")
     across = a.join(b, ["band", "key"]).where(F.col("component_a") < F.col("component_b")).where(could_link).where(first_met)
     joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        _links(across.select("a", "b"), texts)))
+        _links(across.select("a", "b"), texts))).checkpoint()
 
     return (
         signed.select("doc_id", *same).join(classes, same, "left")
