@@ -10,7 +10,8 @@ Equal shingle sets are collapsed first. In each bucket every text is compared wi
 one, then with one drawn at random. Texts that are in one class by then need no
 further comparison; all pairs across classes are compared after that. So a group of thousands of
 near copies costs some comparisons per copy, and no link between different classes is skipped. Two texts exactly at the threshold share no
-bucket with a chance of about 2 in 100,000.
+bucket with a chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1
+in 3,000; both fall quickly above it.
 """
 
 from __future__ import annotations
