@@ -4,7 +4,7 @@ The library reads raw extraction feed lines and raw crawl dump lines, decodes bo
 DataFrames, resolves source names through a catalog, joins the two on (source, crawl) and shapes
 each linked row into a URL-keyed JSON record. Everything is expressed with the DataFrame API so
 that Catalyst plans the work; Python runs inside tasks only where Spark has no built-in operator
-(SequenceFile records, a mergeable heavy-hitter sketch, union-find over small components).
+(SequenceFile records, a mergeable heavy-hitter sketch, label propagation over small components).
 
 Sub-packages:
 
