@@ -40,9 +40,12 @@ def min_label_components(holds: DataFrame, node: str, value_cols: list[str]) ->
             return labels
 
 
-def _edge_state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
-    return row.n, row.h
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    ties = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return ties.where("below + above > 1").isEmpty()
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -59,11 +62,10 @@ def link_components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).where("node IS NOT NULL").distinct()
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.distinct().checkpoint()
-    state = _edge_state(edges)
-    while state[0]:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        tied = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        tied = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = tied.groupBy("a").agg(F.min("b").alias("m"))
         ties = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
         edges = (
@@ -72,8 +74,5 @@ def link_components(links: DataFrame) -> DataFrame:
             .select(F.explode(F.array("x", "a")).alias("a"), F.col("m").alias("b"))
             .distinct().checkpoint()
         )
-        before, state = state, _edge_state(edges)
-        if state == before:
-            break
     roots = edges.withColumnRenamed("a", "node").withColumnRenamed("b", "component")
     return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
