@@ -6,12 +6,13 @@ packed, and the number of equal groups of bits, corrected for those that agree b
 similarity of two texts from a few long integers. Pairs that could reach the threshold are then
 confirmed on their full shingle sets.
 
-Equal shingle sets are collapsed first. In each bucket every text is compared with the smallest
-one, then with one drawn at random. Texts that are in one class by then need no
-further comparison; all pairs across classes are compared after that. So a group of thousands of
-near copies costs some comparisons per copy, and no link between different classes is skipped. Two texts exactly at the threshold share no
-bucket with a chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1
-in 3,000; both fall quickly above it.
+Equal shingle sets are collapsed first. Every text is compared with one leader, the smallest text of
+all its buckets, then in each bucket that still holds several classes with one text drawn at random.
+Texts that are in one class by then need no further comparison; all pairs across classes are
+compared after that. So a group of thousands of near copies costs some comparisons per copy, and no
+link between different classes is skipped. Two texts exactly at the threshold share no bucket with a
+chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1 in 3,000; both
+fall quickly above it.
 """
 
 from __future__ import annotations
@@ -126,14 +127,29 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _confirmed, "a long, b long").checkpoint()
 
 
-def _open_rows(crowded: DataFrame, joined: DataFrame) -> DataFrame:
-    """``band, key, doc_id, component`` of the buckets that hold more than one class so far, without
-    the first text of each, which was compared with all others."""
+def _tree_roots(links: DataFrame) -> DataFrame:
+    """``node, component`` for links that give each ``b`` at most one ``a``, which is smaller. Every
+    turn halves the distances to the roots; roots themselves are left out."""
+    up = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    moved = True
+    while moved:
+        above = up.select(F.col("node").alias("component"), F.col("component").alias("above"))
+        stepped = up.join(above, "component", "left").select(
+            "node", F.coalesce("above", "component").alias("component"), F.col("above").isNotNull().alias("moved")).checkpoint()
+        moved = not stepped.where("moved").isEmpty()
+        up = stepped.drop("moved")
+    return up
+
+
+def _open_rows(crowded: DataFrame, joined: DataFrame, turn: int = 0) -> DataFrame:
+    """``band, key, doc_id, component, centre`` of the buckets that hold more than one class so far;
+    ``centre`` is the id and component of a text drawn from the bucket."""
     labelled = crowded.join(joined, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "key", "first", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return labelled.where("first <> doc_id").join(split.where("low < high"), ["band", "key"], "left_semi").select(
-        "band", "key", "doc_id", "component")
+        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    draw = F.struct(F.xxhash64("doc_id", "band", "key", F.lit(turn)).alias("draw"), "doc_id", "component")
+    split = labelled.groupBy("band", "key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("centre"))
+    return labelled.join(split.where("low < high").drop("low", "high"), ["band", "key"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,12 +177,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     crowded = members.join(buckets.where("first < last"), ["band", "key"]).drop("last").checkpoint()
     involved = crowded.select("doc_id").distinct()
-    bits = nodes.join(involved, "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", "bands", "bits").dropDuplicates(["doc_id"]).checkpoint()
     stored = fresh_path(spark, "texts")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(stored)
+    signed.select("doc_id", "n_shingles", "bands", "bits").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id",
+    ).dropDuplicates(["doc_id"]).write.parquet(stored)
     texts = spark.read.parquet(stored)
+    bits = texts.drop("text")
 
     # The smaller set can hold no more than all of the intersection.
     could_link = F.expr(f"100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)") & (
@@ -175,28 +191,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for s in ("a", "b"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return _links(pairs.distinct().join(a, "a").join(b, "b").where(could_link).select("a", "b"), texts)
+        return _links(pairs.join(a, "a").join(b, "b").where(could_link).select("a", "b"), texts)
 
-    links = confirmed(crowded.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    joined = link_components(links).checkpoint()
+    leaders = crowded.groupBy("doc_id").agg(F.min("first").alias("leader")).where("leader <> doc_id")
+    joined = _tree_roots(confirmed(leaders.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))))
     for turn in range(CENTRE_TURNS):
-        rows = _open_rows(crowded, joined)
-        draw = F.struct(F.xxhash64("doc_id", "band", "key", F.lit(turn)).alias("draw"), "doc_id", "component")
-        centres = rows.groupBy("band", "key").agg(F.min(draw).alias("centre"))
-        tried = rows.join(centres, ["band", "key"]).where("component <> centre.component").select(
+        tried = _open_rows(crowded, joined, turn).where("component <> centre.component").select(
             F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
         joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            confirmed(tried))).checkpoint()
+            confirmed(tried.distinct()))).checkpoint()
 
-    rows = _open_rows(crowded, joined).join(bits, "doc_id").checkpoint()
+    rows = _open_rows(crowded, joined).drop("centre").join(bits, "doc_id").checkpoint()
     a, b = (rows.select("band", "key", F.col("doc_id").alias(s), F.col("component").alias(f"component_{s}"),
                         F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"),
                         F.slice("bands", 1, F.col("band")).alias(f"earlier_{s}")) for s in ("a", "b"))
     # A pair counts in the first bucket that it shares.
     first_met = F.expr("NOT exists(zip_with(earlier_a, earlier_b, (x, y) -> x = y), same -> same)")
     across = a.join(b, ["band", "key"]).where(F.col("component_a") < F.col("component_b")).where(could_link).where(first_met)
-    joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        _links(across.select("a", "b"), texts))).checkpoint()
+    links = _links(across.select("a", "b"), texts)
+    if not links.isEmpty():
+        joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)).checkpoint()
 
     return (
         signed.select("doc_id", *same).join(classes, same, "left")
