@@ -11,8 +11,8 @@ all its buckets, then in each bucket that still holds several classes with one t
 Texts that are in one class by then need no further comparison; all pairs across classes are
 compared after that. So a group of thousands of near copies costs some comparisons per copy, and no
 link between different classes is skipped. Two texts exactly at the threshold share no bucket with a
-chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1 in 3,000; both
-fall quickly above it.
+chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1 in 80 million;
+both fall quickly above it.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ SIMILARITY_PERCENT = 75
 BANDS = 40
 BAND_MINIMA = 5
 MINIMA = BANDS * BAND_MINIMA
-# Estimates this far below the threshold (over three standard errors) rule a pair out.
-ESTIMATE_SLACK = 0.11
+# Estimates this far below the threshold (six standard errors) rule a pair out.
+ESTIMATE_SLACK = 0.19
 # Turns in which the open texts of a bucket are compared with one drawn text before all pairs are.
 CENTRE_TURNS = 1
 

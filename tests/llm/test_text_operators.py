@@ -69,6 +69,16 @@ def test_near_duplicate_classes(docs, texts):
     assert got == {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
+def test_links_at_the_threshold_survive_a_low_estimate(spark):
+    # Made-up texts with 24 of 32 shingles in common, chosen because few of their minima agree.
+    rows = []
+    for n in (2890, 2917, 3421):
+        words = [f"w{n}x{i}" for i in range(32)]
+        rows += [(n, " ".join(words)), (n + 10_000, " ".join(words[:28] + [f"v{n}x{i}" for i in range(4)]))]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 10_000 for i, _ in rows}
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
