@@ -88,7 +88,7 @@ def _shard_blocks(quotas: dict[int, int], shards: int, seed: int):
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE, seed: int = 17,
-                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, row_key: str | None = None) -> DataFrame:
     """Plan of a mix of ``docs`` (``doc_id, text, source``; other columns are ignored).
 
     One row per document and copy taken, and one row for a document that is not taken:
@@ -97,12 +97,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     line, which tells repeated rows apart; ``shard`` and ``place`` say where the copy goes and are
     null if none is taken. A document is taken at most twice. A document without words is not taken. The same
     rows and seed give the same mix on any cluster. One number per source is sent to every task.
+    ``row_key`` names a column, unique per row, that is returned too.
     """
+    keys = [row_key] if row_key else []
     spark = docs.sparkSession
     shared_dir(spark)
     text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     size = F.when(text == "", 0).otherwise(F.size(F.split(text, r"[\x20\x09-\x0D]+"))).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size"),
+    sized = docs.select(*keys, "doc_id", "source", size.alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("draw")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources.select("source", "source_size"), weights, total_share).join(
@@ -114,14 +116,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     before = F.sum("words").over(Window.partitionBy("number").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
     offsets = lined.groupBy("number", "piece").agg(F.sum("size").alias("words")).select(
         "number", "piece", F.coalesce(before, F.lit(0)).alias("before"))
-    within = F.sum("size").over(Window.partitionBy("number", "piece").orderBy("draw", "doc_id", "size").rowsBetween(
+    within = F.sum("size").over(Window.partitionBy("number", "piece").orderBy("draw", "doc_id", "size", *keys).rowsBetween(
         Window.unboundedPreceding, -1))
     placed = lined.withColumn("within", F.coalesce(within, F.lit(0))).join(offsets, ["number", "piece"]).withColumn(
         "start", F.col("before") + F.col("within"))
     # A copy is taken if its middle lies before the target.
     taken = F.expr(f"""filter(sequence(0, {MOST_REPEATS - 1}),
         c -> size > 0 AND c * source_size + start + size / 2D <= target)""")
-    copies = placed.select("doc_id", "size", "source_size", "target", "start", "number", F.explode_outer(taken).alias("copy"))
+    copies = placed.select(
+        *keys, "doc_id", "size", "source_size", "target", "start", "number", F.explode_outer(taken).alias("copy"))
     copies = copies.withColumn("block", F.expr(f"(copy * source_size + start) div {block_words}"))
 
     quotas = {r.number: r.n for r in targets.where("target > 0").select(
@@ -136,9 +139,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
 
     dealt = spark.range(shards).mapInPandas(deal, "number long, block long, shard long")
     mixed = copies.join(dealt, ["number", "block"], "left")
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", "copy", "start"), "doc_id", "copy")
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", "copy", "start"), "doc_id", "copy", *keys)
     placed = mixed.where("shard IS NOT NULL").withColumn("place", F.row_number().over(shuffled).cast("long"))
-    columns = ["doc_id", "size", "source_size", "target", "start", "copy", "shard", "place"]
+    columns = [*keys, "doc_id", "size", "source_size", "target", "start", "copy", "shard", "place"]
     rest = mixed.where("shard IS NULL").withColumn("place", F.lit(None).cast("long"))
     return placed.select(columns).union(rest.select(columns))
 

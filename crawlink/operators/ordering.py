@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crawlink.functions.keys import is_integer_key, key_text
-from crawlink.session import shared_dir
+from crawlink.session import fresh_path, shared_dir
 
 
 def key_order(key: str) -> list[Column]:
@@ -26,6 +26,14 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*key_order("source_key"), *key_order("crawl_key"), "shard", "line_no")
 
 
+def with_row_key(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``key``, a number that is unique and never null. The rows are stored with it in the
+    shared folder, so every later read sees the same numbers."""
+    path = fresh_path(rows.sparkSession, "keyed-rows")
+    rows.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def with_position(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Add ``position`` (from 1) in the total order ``order``; rows equal in it get any order.
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated, drop_near_duplicates, mix
 from crawlink.llm.decontamination import contamination
 from crawlink.llm.fingerprints import edited_fingerprints
 from crawlink.llm.licenses import PHRASES, license_scan
@@ -153,6 +154,26 @@ def test_mix_reaches_targets_and_shards_are_disjoint(docs, texts):
     assert mix.exceptAll(again).count() == 0
 
 
+def test_pipeline_stages_with_repeated_and_missing_ids(spark, scratch):
+    def words(name, n=30):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    # Made-up rows: one document three times, an id with two texts, and documents without an id.
+    rows = [(1, words("a"))] * 3 + [(2, words("b")), (2, words("c")), (3, words("a")), (None, words("a")),
+                                    (None, words("d")), (None, words("d")), (None, words("e"))]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, words("e", 12))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    single = drop_near_duplicates(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text[0]) for r in single.collect()) in (
+        [(0, "d"), (0, "e"), (1, "a"), (2, "b")], [(0, "d"), (0, "e"), (1, "a"), (2, "c")])
+    clean = drop_contaminated(spark, single, scratch)
+    assert sorted(r.doc_id or 0 for r in clean.collect()) == [0, 1, 2]
+    mixed = mix(spark, docs, scratch).collect()
+    assert len(mixed) == 15 and len({(r.shard, r.place) for r in mixed}) == 15  # 1.5 times the words
+    assert {r.text[0] for r in mixed if r.doc_id is None} == {"a", "d", "e"}
+
+
 def test_token_counts_equal_the_library_and_fill_the_cache(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
