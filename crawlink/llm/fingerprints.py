@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.operators.ordering import with_position
+from crawlink.operators.ordering import with_position, with_row_key
 from crawlink.sources.tables import read_table
 
 SLOTS = 32
@@ -83,45 +83,46 @@ def likeness(a: str, b: str) -> Column:
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text of ``docs`` (unique ``doc_id``, ``text``) and an edited version of
-    it, to show how fingerprints follow a change.
+    """Fingerprint every text of ``docs`` (``doc_id, text``) and an edited version of it, to show how
+    fingerprints follow a change. One row per input row.
 
     The edited text has its last quarter of code points (rounded down) replaced by as many from
     the start of the next document in id order, or by all of it if it is shorter; the last
-    document is followed by the first. Words lie between ASCII white space. A null text counts as
+    document is followed by the first. Rows that share an id follow each other in an order set by
+    their texts, and rows without an id come last. Words lie between ASCII white space. A null text counts as
     empty; a text without words has an empty fingerprint, which is like another empty one and like
     nothing else. Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``, the last two being the likeness to the edited text's and to the next
     document's fingerprint. Other columns are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = with_position(docs.select("doc_id", F.length("text").alias("n_chars")), [F.col("doc_id")])
+    docs = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "row")
+    order = with_position(docs.select("row", "doc_id", F.length("text").alias("n_chars"), F.xxhash64("text").alias("digest")),
+                          [F.col("doc_id").asc_nulls_last(), F.col("digest")])
     following = F.expr(f"position % {max(1, order.count())} + 1")
-    after = order.select(F.col("position").alias("at"), F.col("doc_id").alias("next_id"))
-    steps = order.select("doc_id", "n_chars", following.alias("at")).join(after, "at").drop("at").checkpoint()
-
-    wanted = steps.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("owner"),
-                          F.expr("n_chars div 4").alias("k"))
-    heads = docs.join(wanted, "doc_id").select(F.col("owner").alias("doc_id"), F.expr("substring(text, 1, int(k))").alias("head"))
-    pieces = docs.join(heads, "doc_id").select(
-        "doc_id", "text", "head", F.expr("length(text) - length(text) div 4").alias("cut")).select(
-        "doc_id", "head", F.expr("substring(text, 1, int(cut))").alias("body"), F.expr("substring(text, int(cut) + 1)").alias("tail"))
+    after = order.select(F.col("position").alias("at"), F.col("row").alias("next_row"))
+    steps = order.select("row", "doc_id", "n_chars", following.alias("at")).join(after, "at").drop("at").checkpoint()
+
+    wanted = steps.select(F.col("next_row").alias("row"), F.col("row").alias("owner"), F.expr("n_chars div 4").alias("k"))
+    heads = docs.join(wanted, "row").select(F.col("owner").alias("row"), F.expr("substring(text, 1, int(k))").alias("head"))
+    pieces = docs.join(heads, "row").select(
+        "row", "text", "head", F.expr("length(text) - length(text) div 4").alias("cut")).select(
+        "row", "head", F.expr("substring(text, 1, int(cut))").alias("body"), F.expr("substring(text, int(cut) + 1)").alias("tail"))
     # The word at the cut belongs to what follows it; all before it is common to both texts.
     split = pieces.withColumn("rest", F.substring_index("body", " ", -1)).select(
-        "doc_id", F.expr("""inline(array(
+        "row", F.expr("""inline(array(
             named_struct('part', left(body, length(body) - length(rest)), 'own', 1, 'edited', 1),
             named_struct('part', concat(rest, tail), 'own', 1, 'edited', 0),
             named_struct('part', concat(rest, head), 'own', 0, 'edited', 1)))"""))
-    words = split.select("doc_id", "own", "edited", F.explode(F.split("part", r"[\x20\x09-\x0D]+")).alias("word"))
-    prints = fingerprints(words.where("word <> ''"), "doc_id", {"own": "fingerprint", "edited": "edited_fingerprint"})
-    digests = pieces.select("doc_id", F.sha2(F.concat("body", "head"), 256).alias("edited_sha256"))
+    words = split.select("row", "own", "edited", F.explode(F.split("part", r"[\x20\x09-\x0D]+")).alias("word"))
+    prints = fingerprints(words.where("word <> ''"), "row", {"own": "fingerprint", "edited": "edited_fingerprint"})
+    digests = pieces.select("row", F.sha2(F.concat("body", "head"), 256).alias("edited_sha256"))
     mine = (
-        steps.join(digests, "doc_id").join(prints, "doc_id", "left")
+        steps.join(digests, "row").join(prints, "row", "left")
         .withColumn("fingerprint", F.coalesce("fingerprint", F.lit("")))
         .withColumn("edited_fingerprint", F.coalesce("edited_fingerprint", F.lit(""))).checkpoint()
     )
-    others = mine.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return mine.join(others, "next_id").select(
+    others = mine.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    return mine.join(others, "next_row").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"))

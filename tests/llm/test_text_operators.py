@@ -124,6 +124,14 @@ def test_fingerprints_follow_the_edit(docs, texts):
         assert same.setdefault(text or "", got[i].fingerprint) == got[i].fingerprint
 
 
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c d"), (2, "e f g h"), (2, "e f g h"), (9, "i j k l"), (None, "m n o p"), (None, None)]
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == [(0, 0), (0, 7), (1, 7), (2, 7), (2, 7), (9, 7)]
+    first, again = (r for r in got if r.doc_id == 2)
+    assert first.fingerprint == again.fingerprint and {first.near_next, again.near_next} >= {1.0}
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = ("Permission is hereby granted, free of charge, to anybody obtaining a copy of this software and associated documentation "
               "files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
