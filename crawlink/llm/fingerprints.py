@@ -5,7 +5,7 @@ two Gamma(2, 1) numbers and a uniform one from its hash, the same in every text;
 word's weight into a race time that depends on the weight only in steps, and the fastest word with
 its step is the slot's sample. Two texts agree on a slot with a probability equal to their
 generalised Jaccard similarity: the sum of the smaller weights over the sum of the larger ones. The share
-of equal slots is therefore an estimate of it, here with a standard error of at most 0.09.
+of equal slots is therefore an estimate of it, here with a standard error of at most 0.045.
 
 Everything runs as Spark expressions. The Gamma numbers come from a table of quantiles, so a draw
 is a hash and two lookups, and a slot's race is a minimum over packed integers.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crawlink.operators.ordering import with_position, with_row_key
 from crawlink.sources.tables import read_table
 
-SLOTS = 32
+SLOTS = 128
 # Slots computed per pass over a word, which keeps each generated method small enough to compile.
 SLOTS_PER_ROW = 4
 QUANTILES = 1024
@@ -76,10 +76,9 @@ def fingerprints(words: DataFrame, key: str, bags: dict[str, str]) -> DataFrame:
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal slots of two fingerprints; two texts without words are alike."""
-    equal = " + ".join(
-        f"int(substr({a}, {i * HEX_PER_SLOT + 1}, {HEX_PER_SLOT}) = substr({b}, {i * HEX_PER_SLOT + 1}, {HEX_PER_SLOT}))"
-        for i in range(SLOTS))
-    return F.expr(f"CASE WHEN {a} = {b} THEN 1D WHEN {a} = '' OR {b} = '' THEN 0D ELSE ({equal}) / {SLOTS}D END")
+    h = HEX_PER_SLOT
+    equal = f"size(filter(sequence(0, {SLOTS - 1}), i -> substr({a}, i * {h} + 1, {h}) = substr({b}, i * {h} + 1, {h})))"
+    return F.expr(f"CASE WHEN {a} = {b} THEN 1D WHEN {a} = '' OR {b} = '' THEN 0D ELSE {equal} / {SLOTS}D END")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -89,9 +88,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edited text has its last quarter of code points (rounded down) replaced by as many from
     the start of the next document in id order, or by all of it if it is shorter; the last
     document is followed by the first. Rows that share an id follow each other in an order set by
-    their texts, and rows without an id come last. Words lie between ASCII white space. A null text counts as
-    empty; a text without words has an empty fingerprint, which is like another empty one and like
-    nothing else. Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    their texts, and rows without an id come last. Words lie between ASCII white space. A null text
+    counts as empty; a text without words has an empty fingerprint, which is like another empty one
+    and like nothing else. Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``, the last two being the likeness to the edited text's and to the next
     document's fingerprint. Other columns are ignored.
     """

@@ -118,7 +118,8 @@ def test_fingerprints_follow_the_edit(docs, texts):
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         a, b = Counter(text.split()), Counter(edited.split())
         gaps.append(got[i].near_edited - (sum((a & b).values()) / sum((a | b).values()) if a or b else 1))
-    assert abs(sum(gaps) / len(gaps)) < 0.05 and max(map(abs, gaps)) < 0.4
+    assert abs(sum(gaps) / len(gaps)) < 0.05 and max(map(abs, gaps)) < 0.2
+    assert (sum(g * g for g in gaps) / len(gaps)) ** 0.5 < 0.05
     same = {}
     for i, text in texts.items():
         assert same.setdefault(text or "", got[i].fingerprint) == got[i].fingerprint
