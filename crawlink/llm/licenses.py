@@ -3,13 +3,15 @@
 The automaton accepts every run of words of every template. Reading a text through it gives, at
 each word, the longest run ending there that occurs in some template. Long runs are chained: runs
 that follow each other in the text and in the same template, with small gaps, cover a span of
-that template, so a notice is found even where words were changed. Fixed phrases are templates too;
+that template, so a notice is found even where words were changed. Licences whose notices differ
+in a word or a version are told apart by phrases that must stand unchanged. Fixed phrases are templates too;
 each of their occurrences is reported through the automaton's suffix links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +24,61 @@ ship_by_value(__name__)
 # Phrases that name a licence wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Usual notices, in words as they appear in files and pages.
+# Elements of Creative Commons licences as they are spelled in their names.
+_NC, _SA, _ND = ("NonCommercial", "Non-Commercial"), ("ShareAlike", "Share Alike"), ("NoDerivatives", "NoDerivs", "No Derivative Works")
+_CREATIVE_COMMONS = {"cc-by": (), "cc-by-nc": (_NC,), "cc-by-sa": (_SA,), "cc-by-nd": (_ND,), "cc-by-nc-sa": (_NC, _SA),
+                     "cc-by-nc-nd": (_NC, _ND)}
+_GNU = (("gpl-2", "", "2"), ("gpl-3", "", "3"), ("lgpl-2", "Library ", "2"), ("lgpl-2.1", "Lesser ", "2.1"),
+        ("lgpl-3", "Lesser ", "3"), ("agpl-3", "Affero ", "3"))
+
+
+def _family_notices() -> Iterator[tuple[str, ...]]:
+    """Notices of licences that differ from each other in a word or a version only."""
+    for label, elements in _CREATIVE_COMMONS.items():
+        for spelled in product(*elements):
+            for ending in ("4.0", "3.0", "2.5", "2.0", "1.0", "License"):
+                name = " ".join(["Attribution", *spelled, ending])
+                yield label, f"Creative Commons {name}", name
+    for label, kind, version in _GNU:
+        name = f"GNU {kind}General Public License"
+        yield (label, f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+                      f"Foundation, either version {version} of the License", name, f"version {version}")
+        yield label, f"licensed under the {name}, version {version}", name, f"version {version}"
+        yield label, f"{name} v{version}", f"{name} v{version}"
+
+
+# Usual notices, in words as they appear in files and pages, each followed by the phrases that tell
+# it from notices like it.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction, including without limitation the rights to "
-            "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+            "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software", "deal in the Software"),
+    ("ncsa", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files, to deal with the Software without restriction, including without limitation the rights to "
+             "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software", "deal with the Software"),
     ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the "
-                 "License. You may obtain a copy of the License at"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-              "Public License as published by the Free Software Foundation, either version 3 of the License"),
+                 "License. You may obtain a copy of the License at", "Apache License, Version 2.0"),
+    ("apache-2", "Licensed under the Apache License 2.0", "Apache License 2.0"),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1; you may not use this file "
+                "except in compliance with the License. You may obtain a copy of the License at", "Mozilla Public License Version 1.1"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+              "distributed with this file, You can obtain one at", "Mozilla Public License, v. 2.0"),
+    ("epl-1", "made available under the terms of the Eclipse Public License v1.0", "Eclipse Public License v1.0"),
+    ("epl-2", "made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License 2.0"),
+    ("epl-2", "made available under the terms of the Eclipse Public License v2.0", "Eclipse Public License v2.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies",
+     "with or without fee is hereby granted, provided that"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted. The software is provided as is", "with or without fee is hereby granted. The software"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+     "waived all copyright and related or neighboring rights"),
+    ("cc0", "CC0 1.0 Universal", "CC0 1.0 Universal"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("boost-1", "Distributed under the Boost Software License, Version 1.0", "Boost Software License, Version 1.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
+    *_family_notices(),
 )
 LONG_MATCH = 4
 MAX_GAP = 8
@@ -55,10 +99,11 @@ class NoticeAutomaton:
     built once and sent to every task.
     """
 
-    def __init__(self, phrases: Mapping[str, str], notices: Sequence[tuple[str, str]]):
+    def __init__(self, phrases: Mapping[str, str], notices: Sequence[tuple[str, ...]]):
         self.templates = [(label, text_words(text)) for text, label in phrases.items()]
         self.phrases = len(self.templates)
-        self.templates += [(label, text_words(text)) for label, text in notices]
+        self.templates += [(label, text_words(text)) for label, text, *_ in notices]
+        self.telling = [()] * self.phrases + [tuple(b" %b " % b" ".join(text_words(t)) for t in telling) for _, _, *telling in notices]
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.places: list[set[tuple[int, int]]] = [set()]
@@ -135,8 +180,13 @@ class NoticeAutomaton:
             matches.append((len(words) - 1, length, state))
         return found, matches
 
-    def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chained matches as (label, start, end, share of the template covered)."""
+    def told(self, template: int, words: list[bytes]) -> bool:
+        """Whether ``words`` hold all phrases that tell the template from others like it."""
+        text = b" %b " % b" ".join(words)
+        return all(phrase in text for phrase in self.telling[template])
+
+    def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """Chained matches as (template, start, end, share of the template covered)."""
         chains: dict[int, list[list[int]]] = {}
         for end, length, state in matches:
             nearest: dict[int, int] = {}
@@ -158,7 +208,7 @@ class NoticeAutomaton:
                         chain[-1][2] += fresh
                         continue
                 chain.append([end - length + 1, end, length, at])
-        return [(self.templates[t][0], start, end + 1, covered / len(self.templates[t][1]))
+        return [(t, start, end + 1, covered / len(self.templates[t][1]))
                 for t, chain in chains.items() for start, end, covered, _ in chain]
 
 
@@ -167,14 +217,14 @@ _SCHEMA = """doc_id long, n_words long, n_base long, first_word long, last_word
 
 
 def license_scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
-                 notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+                 notices: Sequence[tuple[str, ...]] = NOTICES) -> DataFrame:
     """Licence phrases and notices in every text of ``docs`` (``doc_id, text``; others are ignored).
 
     One row per input row: ``n_words``; ``n_base``, the number of places where a phrase stands, with
     the smallest and largest start as ``first_word`` and ``last_word`` (null without any);
     ``base_labels`` of the phrases and ``labels`` of phrases and notices, sorted and joined by
     commas; ``score``, the largest share of a template that a span covers; and the ``spans`` that
-    cover enough of a notice to count. A null text is empty and has neither words nor labels.
+    cover enough of a notice to count and hold the phrases that tell it from others. A null text is empty and has neither words nor labels.
     """
     automaton = NoticeAutomaton(phrases, notices)
 
@@ -187,7 +237,9 @@ def license_scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                 found, matches = automaton.scan(words)
                 spans = automaton.spans(matches)
                 base = {automaton.templates[p][0] for _, _, p in found}
-                kept = [s for s in spans if s[3] >= MIN_COVERAGE]
+                # A telling phrase at the end of a notice may follow a changed word.
+                kept = [(automaton.templates[t][0], start, end, share) for t, start, end, share in spans
+                        if share >= MIN_COVERAGE and automaton.told(t, words[start : end + MAX_GAP])]
                 starts = [s for s, _, _ in found]
                 score = 1.0 if found else min(1.0, max((s[3] for s in spans), default=0.0))
                 rows.append((doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None),

@@ -149,6 +149,27 @@ def test_license_phrases_and_changed_notices(spark):
     assert rows[4].base_labels == "" and 0.75 <= rows[4].score < 1
 
 
+def test_licenses_with_like_notices_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    work = "This work is licensed under a Creative Commons {} License."
+    cases = [
+        ("cc-by", work.format("Attribution 4.0 International")), ("cc-by-sa", work.format("Attribution-ShareAlike 4.0 International")),
+        ("cc-by-nc", work.format("Attribution-NonCommercial 4.0 International")),
+        ("cc-by-nc-sa", work.format("Attribution-Noncommercial-Share Alike 3.0 United States")), ("cc-by-nd", work.format("Attribution-NoDerivs")),
+        ("gpl-2", gnu.format("", 2)), ("gpl-3", gnu.format("", 3)), ("lgpl-2.1", gnu.format("Lesser ", 2.1)),
+        ("agpl-3", gnu.format("Affero ", 3)), ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+        ("", gnu.format("", 9)), ("", work.format("Sampling Plus 1.0")),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                  "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies."),
+        ("cc0", "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to this work."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    assert [r.labels for r in license_scan(docs).orderBy("doc_id").collect()] == [label for label, _ in cases]
+
+
 def test_mix_reaches_targets_and_shards_are_disjoint(docs, texts):
     mix = mix_sources(docs, block_words=50, shard_words=500).cache()
     rows = mix.collect()
