@@ -76,9 +76,7 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
 
     ``tokenizer`` is the path of a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file on the
     machine that starts the job; its content goes to the tasks. ``cache`` is a folder on shared
-    storage, made on first use. Null texts count as empty; ids need not be unique; an id may be
-    null only if its text also occurs under another id or is already cached, else its count is
-    null.
+    storage, made on first use. Null texts count as empty; ids need not be unique and may be null.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -103,8 +101,12 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
                                    "digest": batch.column("digest"), "n_tokens": pa.array(numbers, pa.int64())})
 
     # One row per new text; an id shared by several texts is told apart by the digest.
-    new = texts.join(misses, "doc_id").where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
-    new.select("digest", "text").mapInArrow(encode, _CACHE_SCHEMA).write.mode("append").parquet(cache)
+    own = F.unhex(F.sha2("text", 256))
+    new = texts.join(misses, "doc_id").where(own == F.col("digest")).select("digest", "text")
+    # Texts that occur only without an id are found by their content.
+    unnamed = texts.where("doc_id IS NULL").select(own.alias("digest"), "text").join(
+        misses.where("doc_id IS NULL"), "digest", "left_semi").dropDuplicates(["digest"])
+    new.union(unnamed).mapInArrow(encode, _CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     counts = spark.read.schema(_CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))

@@ -216,3 +216,11 @@ def test_token_counts_equal_the_library_and_fill_the_cache(spark, docs, texts, s
     assert stored == len({t or "" for t in texts.values()}) + 1
     assert token_counts(more, path, f"{scratch}/cache").agg(F.sum("n_tokens")).first()[0] == sum(got.values())
     assert spark.read.parquet(f"{scratch}/cache").count() == stored
+
+
+def test_texts_without_an_id_are_counted(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(None, "only here"), (None, "only here"), (1, "also there"), (None, "also there"), (2, "only here too")]
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string"), path, f"{scratch}/cache").collect()
+    assert len(got) == 5 and all(r.n_tokens and r.over_limit is False for r in got)
+    assert spark.read.parquet(f"{scratch}/cache").count() == 3
