@@ -8,14 +8,14 @@ count is appended to the cache for later runs.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlink.llm.encoders import json_encoder, model_encoder
 from crawlink.session import fresh_path, path_exists, shared_dir, ship_by_value
 from crawlink.sources.tables import read_table
 
@@ -25,50 +25,8 @@ TOKEN_LIMIT = 512
 _CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
 
-# How byte-level tokenizers cut a text before merging bytes.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def _byte_level(definition: bytes):
-    """The same tokenizer for the tiktoken library, which encodes about six times as fast, or None
-    if the definition is not plain byte-level BPE."""
-    import tiktoken
-
-    parts = json.loads(definition)
-    model, before = parts["model"], parts["pre_tokenizer"] or {}
-    options = (parts["normalizer"], before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True))
-    plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in parts["added_tokens"])
-    if model.get("type") != "BPE" or model.get("dropout") or options != (None, "ByteLevel", False, True) or not plain:
-        return None
-    # Printable bytes stand for themselves; the others follow from character 256 on.
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in own]
-    byte = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    if merged != sorted(merged):
-        return None
-    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-    return tiktoken.Encoding("counts", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
-
-
-def _encoder(definition: bytes, kind: str):
-    """Function from a text to its number of tokens, without begin, end or other added tokens."""
-    if kind == ".model":
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        return lambda text: len(model.encode(text, num_threads=1))
-    quick = _byte_level(definition)
-    if quick:
-        return lambda text: len(quick.encode(text, allowed_special="all"))
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import tokenizers
-
-    model = tokenizers.Tokenizer.from_str(definition.decode("utf-8"))
-    model.no_truncation()
-    model.no_padding()
-    return lambda text: len(model.encode(text, add_special_tokens=False))
+def _encoder(definition: bytes, kind: str) -> Callable[[str], list[int]]:
+    return model_encoder(definition) if kind == ".model" else json_encoder(definition)
 
 
 def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -94,9 +52,9 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
         misses = misses.join(stored, "digest", "left_anti")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _encoder(definition, kind)
+        encode_text = _encoder(definition, kind)
         for batch in batches:
-            numbers = [count(text.as_py()) for text in batch.column("text")]
+            numbers = [len(encode_text(text.as_py())) for text in batch.column("text")]
             yield pa.record_batch({"tokenizer": pa.array([version] * len(numbers), pa.string()),
                                    "digest": batch.column("digest"), "n_tokens": pa.array(numbers, pa.int64())})
 
