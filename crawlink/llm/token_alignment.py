@@ -34,6 +34,8 @@ ship_by_value(__name__)
 # Vectors added by one task of the tree.
 FAN_IN = 16
 _PAIR_ROWS = 1 << 20
+# Bytes of stored ids aligned at a time.
+_RUN_BYTES = 1 << 20
 
 
 def _json_bytes(definition: bytes) -> list[bytes]:
@@ -87,8 +89,8 @@ class _Aligned:
     """Links of a run of documents, from their ids under both tokenizers."""
 
     def __init__(self, a: pa.Array, b: pa.Array, sizes_a: np.ndarray, sizes_b: np.ndarray):
-        self.a, self.bounds_a = _joined(a)
-        self.b, self.bounds_b = _joined(b)
+        self.a, self.bounds_a = _joined(a, _id_type(len(sizes_a)))
+        self.b, self.bounds_b = _joined(b, _id_type(len(sizes_b)))
         ends_a, ends_b = np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b])
         # A document has the same bytes under both, so ends of all documents can be compared at once.
         at = np.searchsorted(ends_b, ends_a)
@@ -98,9 +100,13 @@ class _Aligned:
         self.bounds = np.searchsorted(self.last_a, self.bounds_a)
 
 
-def _joined(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    bounds = np.append(0, np.cumsum(np.asarray(pc.binary_length(ids)), dtype=np.int64)) // 4
-    return np.frombuffer(b"".join(ids.to_pylist()), "<u4"), bounds
+def _id_type(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 2**16 else "<u4"
+
+
+def _joined(ids: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.append(0, np.cumsum(np.asarray(pc.binary_length(ids)), dtype=np.int64)) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(ids.to_pylist()), kind), bounds
 
 
 def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +162,8 @@ def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
                     if text:
                         ids_a, ids_b, whole = encode_a(" " + text), encode_b(text), b" " + text.encode()
                     alike = whole == b"".join([bytes_a[i] for i in ids_a]) == b"".join([bytes_b[i] for i in ids_b])
-                    a.append(np.array(ids_a if alike else [], "<u4").tobytes())
-                    b.append(np.array(ids_b if alike else [], "<u4").tobytes())
+                    a.append(np.array(ids_a if alike else [], _id_type(len(bytes_a))).tobytes())
+                    b.append(np.array(ids_b if alike else [], _id_type(len(bytes_b))).tobytes())
                 yield pa.record_batch({"doc_id": batch.column("doc_id")[run], "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
     stored = fresh_path(spark, "token-ids")
@@ -166,7 +172,7 @@ def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     encoded = spark.read.parquet(stored)
 
     def aligned_runs(batch: pa.RecordBatch) -> Iterator[tuple[slice, _Aligned]]:
-        for run in text_groups(batch.column("a")):
+        for run in text_groups(batch.column("a"), _RUN_BYTES):
             yield run, _Aligned(batch.column("a")[run], batch.column("b")[run], sizes_a, sizes_b)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

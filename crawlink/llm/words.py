@@ -92,12 +92,12 @@ def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
-def text_groups(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts of about ``GROUP_BYTES`` together (a longer text is its own run)."""
+def text_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[slice]:
+    """Runs of texts of about ``limit`` bytes together (a longer text is its own run)."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     at, total = 0, 0
     for i, n in enumerate(sizes):
-        if i > at and total + n > GROUP_BYTES:
+        if i > at and total + n > limit:
             yield slice(at, i)
             at, total = i, 0
         total += n
