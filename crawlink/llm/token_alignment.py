@@ -106,7 +106,7 @@ def _id_type(vocabulary: int) -> str:
 
 def _joined(ids: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.append(0, np.cumsum(np.asarray(pc.binary_length(ids)), dtype=np.int64)) // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(ids.to_pylist()), kind), bounds
+    return np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int64), bounds
 
 
 def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
