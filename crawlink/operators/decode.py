@@ -39,11 +39,18 @@ def _in_list(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+def _one_value(text: Column) -> Column:
+    """False if the text closes the list it is put in (see :func:`_in_list`) and goes on after it. That
+    takes a bracket after a brace; such a text must also be valid as the value of an object."""
+    closes = text.rlike(r"\}\s*\]")
+    return ~closes | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def _is_json_object(text: Column) -> Column:
     listed = F.try_parse_json(_in_list(text))
     first = F.try_variant_get(listed, "$[0]", "variant")
     return F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)) & F.try_variant_get(
-        listed, "$[1]", "variant").isNull()
+        listed, "$[1]", "variant").isNull() & _one_value(text)
 
 
 def utc_time(text: Column) -> Column:
@@ -63,7 +70,7 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
     The JSON is parsed once into a column, and later steps refer to that column, so the plan
     never repeats the parse."""
     listed = F.from_json(_in_list(body), _DOCUMENT_SCHEMA, _STRICT_JSON)
-    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    parsed = F.when(_one_value(body) & (F.size(listed) == 1), F.get(listed, F.lit(0)))
     doc = F.col("_doc")
     src = doc["_source"]
     # from_json may also fail on a valid object whose _source is not an object; only text that is

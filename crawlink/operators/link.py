@@ -5,167 +5,149 @@ extraction row without a document gives one row with null document columns. A jo
 whose id is null or 0 still counts as joined; :func:`matched_rows` and :func:`unmatched_rows`
 split the result on the id, not on the join.
 
-Skew. A single key can hold a large share of the rows of either side: one listing page repeated
-on many feed lines, or many dump lines on one key. Keys above ``hot_share`` of a side's rows are
-found first with the mergeable sketch in :mod:`crawlink.operators.skew`, and the heavy side of
-each such key is spread over several buckets by a hash of the row's ``(shard, line_no)`` --
-deterministic, so a re-run task rebuilds the same buckets -- while the rows of the other side on
-that key are copied once per bucket. Cold keys keep bucket 0 and are not copied.
-
-When the documents are the heavy side, a copied feed line meets no document in the buckets that
-hold none of the key's documents; those empty matches are dropped, which is exact because the
-key has documents, so every line matches in some bucket. The hot-key list is bounded by
-``2 / hot_share`` entries per side, collected once and embedded in the plan as a literal, so
-both sides of the join always agree on it.
+Skew. A single key can hold a large share of the linked rows: one listing page repeated on many feed
+lines, many dump lines on one key, or both, which multiply. A histogram of both sides gives the linked
+rows of every key. A key above the average load of a join partition is split into as many buckets as
+it holds such loads: its larger side is dealt out by a hash of the row's ``(shard, line_no)`` --
+deterministic, so a re-run task rebuilds the same buckets -- and the other side's rows on that key are
+copied to each bucket, or dealt out too where the larger side has fewer rows than buckets. Other keys
+keep bucket 0 and are not copied.
+
+Where documents are dealt out, a copied feed line meets no document in the buckets that hold none of
+the key's documents; those empty matches are dropped, which is exact because the key has documents, so
+every line matches in some bucket. Fewer keys than partitions can be above the average of either
+side, so the list is bounded; it is collected once and embedded in the plan as a literal, and both
+sides of the join always agree on it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.operators.skew import heavy_keys
+from crawlink.session import shared_dir
 
 KEYS = ["source_key", "crawl_key"]
 DOCUMENT_COLUMNS = ["doc_id", "url"]
 
-# Keys holding at least this share of the extraction rows are salted.
-DEFAULT_HOT_SHARE = 0.002
-
-
 LINES = "lines"
 DOCUMENTS = "documents"
 
 
 @dataclass(frozen=True)
 class HotKey:
-    """A link key whose ``side`` (``lines`` or ``documents``) is spread over ``buckets``."""
+    """A link key split into ``buckets``: its ``side`` (``lines`` or ``documents``) into
+    ``buckets / others`` parts, the other side into ``others``."""
 
     source_key: str
     crawl_key: str
     buckets: int
     side: str = LINES
-
-
-def _heavy(rows: DataFrame, hot_share: float, partitions: int, side: str) -> dict[tuple[str, str], HotKey]:
-    # Estimates never exceed true counts and the sketch's slack is at most half the threshold,
-    # so at most 2 / hot_share keys can be reported: the collected list is bounded.
-    heavy = heavy_keys(rows.select(*KEYS), KEYS, hot_share)
-    found = {}
-    for r in heavy.collect():
-        share = r.approx_rows / max(r.total_rows, 1)
-        buckets = max(1, min(partitions, math.ceil(share * partitions * 4)))
-        if buckets > 1:
-            found[(r.source_key, r.crawl_key)] = HotKey(r.source_key, r.crawl_key, buckets, side)
-    return found
-
-
-def plan_hot_keys(
-    extractions: DataFrame,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    partitions: int | None = None,
-    documents: DataFrame | None = None,
-) -> list[HotKey]:
-    """Hot keys with a bucket count each, sized so that one bucket holds about a quarter of an
-    average shuffle partition. At most ``2 / hot_share`` keys per side can qualify. With
-    ``documents`` given, keys heavy in documents are planned too; a key heavy on both sides
-    spreads the side with more buckets."""
-    spark = extractions.sparkSession
+    others: int = 1
+
+
+def hot_key_loads(extractions: DataFrame, documents: DataFrame, partitions: int) -> DataFrame:
+    """The keys that the link splits when it runs with ``partitions``: ``source_key, crawl_key, lines,
+    documents, linked_rows, above_load, buckets, side, others``.
+
+    ``above_load`` marks keys with more linked rows than the average partition. The others are heavy
+    in documents that no or few lines refer to."""
+    shared_dir(extractions.sparkSession)
+    keyed = F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()
+    lines, docs = (rows.where(keyed).groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
+                   for rows, name in ((extractions, "lines"), (documents, "documents")))
+    loads = lines.join(docs, KEYS, "full").fillna(0, ["lines", "documents"]).withColumn(
+        "linked_rows", F.col("lines") * F.greatest("documents", F.lit(1))).checkpoint()
+    total = loads.agg(F.sum("linked_rows").alias("linked"), F.sum("documents").alias("documents")).first()
+    linked_load, document_load = (max(1.0, (n or 0) / partitions) for n in total)
+    above = F.col("linked_rows") > linked_load
+    shares = F.when(above, F.col("linked_rows") / linked_load).otherwise(F.col("documents") / document_load)
+    larger = F.when(above, F.greatest("lines", "documents")).otherwise(F.col("documents"))
+    parts = F.least(F.ceil("shares"), larger)
+    return (loads.where(above | (F.col("documents") > document_load))
+            .withColumn("above_load", above).withColumn("shares", shares)
+            .withColumn("side", F.when(above & (F.col("lines") >= F.col("documents")), LINES).otherwise(DOCUMENTS))
+            .withColumn("others", F.ceil(F.col("shares") / parts)).withColumn("buckets", parts * F.col("others")).drop("shares"))
+
+
+def plan_hot_keys(extractions: DataFrame, documents: DataFrame, partitions: int | None = None) -> list[HotKey]:
+    """The split of every key that :func:`hot_key_loads` finds, for as many partitions as the session
+    shuffles to unless given."""
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plan = _heavy(extractions, hot_share, partitions, LINES)
-    if documents is not None:
-        keyed = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull())
-        for key, hot in _heavy(keyed, hot_share, partitions, DOCUMENTS).items():
-            if key not in plan or hot.buckets > plan[key].buckets:
-                plan[key] = hot
-    return sorted(plan.values(), key=lambda h: (h.source_key, h.crawl_key))
+        partitions = int(extractions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = hot_key_loads(extractions, documents, partitions).where("buckets > 1").collect()
+    return sorted((HotKey(r.source_key, r.crawl_key, r.buckets, r.side, r.others) for r in rows),
+                  key=lambda h: (h.source_key, h.crawl_key))
 
 
 def _hot_table(spark: SparkSession, hot: Sequence[HotKey]) -> DataFrame:
-    return spark.createDataFrame(
-        [(h.source_key, h.crawl_key, h.buckets, h.side == DOCUMENTS) for h in hot],
-        "source_key string, crawl_key string, buckets int, documents_heavy boolean",
-    )
-
-
-def _spread_or_copy(df: DataFrame, spread: F.Column) -> DataFrame:
-    """``_bucket``: a hash bucket where ``spread`` holds, every bucket (one copy each) where the
-    row's key is hot on the other side, bucket 0 for cold keys."""
-    hashed = F.pmod(F.xxhash64("shard", "line_no"), F.col("buckets").cast("bigint"))
-    every = F.sequence(F.lit(0).cast("bigint"), (F.col("buckets") - 1).cast("bigint"))
-    buckets = (F.when(F.col("buckets").isNull(), F.array(F.lit(0).cast("bigint")))
-               .when(spread, F.array(hashed))
-               .otherwise(every))
-    return df.withColumn("_bucket", F.explode(buckets))
+    """Per hot key: parts that lines and documents are dealt to."""
+    parts = [(h.buckets // h.others, h.others) if h.side == LINES else (h.others, h.buckets // h.others) for h in hot]
+    return spark.createDataFrame([(h.source_key, h.crawl_key, *p) for h, p in zip(hot, parts)],
+                                 "source_key string, crawl_key string, line_parts long, document_parts long")
 
 
 def _keep_keys_with_documents(documents: DataFrame, hot: Sequence[HotKey]) -> list[HotKey]:
-    """Drop documents-side entries whose key holds no document, so that copying its lines could
+    """Drop entries that deal out documents of a key that has none, so that copying its lines could
     never lose their unmatched row. One small job over at most ``len(hot)`` keys."""
-    heavy_docs = [h for h in hot if h.side == DOCUMENTS]
-    if not heavy_docs:
+    dealt = [h for h in hot if h.side == DOCUMENTS or h.others > 1]
+    if not dealt:
         return list(hot)
-    wanted = F.broadcast(_hot_table(documents.sparkSession, heavy_docs).select(*KEYS))
+    wanted = F.broadcast(_hot_table(documents.sparkSession, dealt).select(*KEYS))
     present = {(r.source_key, r.crawl_key) for r in documents.join(wanted, KEYS, "left_semi")
                .select(*KEYS).distinct().collect()}
-    return [h for h in hot if h.side != DOCUMENTS or (h.source_key, h.crawl_key) in present]
+    return [h for h in hot if h not in dealt or (h.source_key, h.crawl_key) in present]
 
 
-def _bucketed(extractions: DataFrame, documents: DataFrame, hot: Sequence[HotKey]):
-    """Add ``_bucket`` to both sides and ``_documents_heavy`` to the extraction side."""
+def bucketed(extractions: DataFrame, documents: DataFrame, hot: Sequence[HotKey]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_bucket`` to both sides and ``_documents_dealt`` to the extraction side."""
     if not hot:
-        zero = F.lit(0).cast("bigint")
-        return (extractions.withColumn("_bucket", zero).withColumn("_documents_heavy", F.lit(False)),
+        zero = F.lit(0).cast("long")
+        return (extractions.withColumn("_bucket", zero).withColumn("_documents_dealt", F.lit(False)),
                 documents.withColumn("_bucket", zero))
     table = F.broadcast(_hot_table(extractions.sparkSession, hot))
-    heavy_docs = F.coalesce(F.col("documents_heavy"), F.lit(False))
-    ext = _spread_or_copy(extractions.join(table, KEYS, "left"), ~heavy_docs)
-    ext = ext.withColumn("_documents_heavy", heavy_docs).drop("buckets", "documents_heavy")
-    docs = _spread_or_copy(documents.join(table, KEYS, "left"), heavy_docs).drop("buckets", "documents_heavy")
-    return ext, docs
+    cold = F.array(F.lit(0).cast("long"))
+
+    def part(parts: str) -> F.Column:
+        return F.pmod(F.xxhash64("shard", "line_no"), F.col(parts))
+
+    # Bucket = part of the lines x number of document parts + part of the documents.
+    of_line = F.transform(F.expr("sequence(0L, document_parts - 1)"), lambda d: part("line_parts") * F.col("document_parts") + d)
+    of_document = F.transform(F.expr("sequence(0L, line_parts - 1)"), lambda i: i * F.col("document_parts") + part("document_parts"))
+    ext = extractions.join(table, KEYS, "left").withColumn("_bucket", F.explode(F.coalesce(of_line, cold)))
+    ext = ext.withColumn("_documents_dealt", F.coalesce(F.col("document_parts") > 1, F.lit(False)))
+    docs = documents.join(table, KEYS, "left").withColumn("_bucket", F.explode(F.coalesce(of_document, cold)))
+    return ext.drop("line_parts", "document_parts"), docs.drop("line_parts", "document_parts")
 
 
 def link_extractions(
     extractions: DataFrame,
     documents: DataFrame,
     hot: Sequence[HotKey] | None = None,
-    repeated_listings: bool = False,
     partitions: int | None = None,
+    document_columns: Sequence[str] = DOCUMENT_COLUMNS,
 ) -> DataFrame:
     """Left outer join on ``(source_key, crawl_key)``, compared as text.
 
     ``extractions`` are decoded extraction rows without error; ``documents`` are decoded
     document rows without error (``shard, line_no, source_key, crawl_key, doc_id, url``). Adds
-    ``doc_id, url, joined`` to every extraction column; a null key half matches nothing. ``hot``
-    is the salting plan of :func:`plan_hot_keys`; with none the join is a plain shuffle join.
+    ``document_columns`` and ``joined`` to every extraction column; a null key half matches nothing. ``hot``
+    is the split of :func:`plan_hot_keys`; with none the join is a plain shuffle join.
     ``partitions`` fixes the number of join partitions; by default adaptive execution sizes them.
-
-    With ``repeated_listings`` the inputs may still hold repeated listings of a line (rows equal
-    on ``shard, line_no``, and then equal in every column). Both sides are then hash-partitioned
-    once on the join key and bucket, and the repeats are dropped inside those partitions by a
-    ``distinct``: copies of a line share their key and bucket, so the join reuses the same
-    shuffle and the table is not shuffled twice.
     """
     docs = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
-        "shard", "line_no", *KEYS, *DOCUMENT_COLUMNS)
-    ext, docs = _bucketed(extractions, docs, _keep_keys_with_documents(docs, hot or []))
+        "shard", "line_no", *KEYS, *document_columns)
+    ext, docs = bucketed(extractions, docs, _keep_keys_with_documents(docs, hot or []))
     by = [*KEYS, "_bucket"]
-    if repeated_listings or partitions:
-        ext = ext.repartition(partitions, *by) if partitions else ext.repartition(*by)
-        docs = docs.repartition(partitions, *by) if partitions else docs.repartition(*by)
-    if repeated_listings:
-        ext, docs = ext.distinct(), docs.distinct()
-    docs = docs.select(*KEYS, "_bucket", *DOCUMENT_COLUMNS, F.lit(True).alias("joined"))
-    linked = ext.join(docs, [*KEYS, "_bucket"], "left")
-    # A line copied to every bucket of a document-heavy key matches in some bucket; its empty
+    if partitions:
+        ext, docs = ext.repartition(partitions, *by), docs.repartition(partitions, *by)
+    linked = ext.join(docs.select(*by, *document_columns, F.lit(True).alias("joined")), by, "left")
+    # A line copied to every bucket with documents of its key matches in some bucket; its empty
     # matches in the other buckets are not rows of the result.
-    linked = linked.where(~(F.col("_documents_heavy") & F.col("joined").isNull()))
-    linked = linked.drop("_bucket", "_documents_heavy")
+    linked = linked.where(~(F.col("_documents_dealt") & F.col("joined").isNull())).drop("_bucket", "_documents_dealt")
     return linked.withColumn("joined", F.coalesce(F.col("joined"), F.lit(False)))
 
 

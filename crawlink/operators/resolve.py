@@ -29,6 +29,18 @@ def source_id_text(df: DataFrame, catalog: DataFrame, name: str = "source_name")
     )
 
 
+def folded_name(name: Column) -> Column:
+    """A source name without the white space around it and in lower case."""
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
+def name_suggestions(catalog: DataFrame) -> DataFrame:
+    """``folded, suggestion, suggested_id`` for each folded name that just one catalog name has."""
+    return catalog.groupBy(folded_name(F.col("source_name")).alias("folded")).agg(
+        F.count(F.lit(1)).alias("names"), F.min("source_name").alias("suggestion"),
+        F.min(F.col("source_id").cast("string")).alias("suggested_id")).where("names = 1").drop("names")
+
+
 def name_lookup(catalog: DataFrame) -> DataFrame:
     """Broadcast ``_id_text, _catalog_name`` for resolving keys back to names."""
     return (

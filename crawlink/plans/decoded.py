@@ -1,8 +1,7 @@
 """Decoded current rows of both inputs, shared by the link job and its reports.
 
-Both decoders work on each file's latest copy and drop repeated listings after decoding, so the
-deduplication shuffle moves narrow decoded rows rather than raw lines (dump lines carry whole
-page texts). Error rows keep their raw line for the quarantine; other rows drop it.
+Both decoders work on each file's current content. Error rows keep their raw line for the
+quarantine; other rows drop it.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from crawlink.operators.decode import (
     decode_key_only_rows,
 )
 from crawlink.sources.catalog import catalog_lookup, feed_shifts, validate_catalog
-from crawlink.sources.lines import drop_repeated_listings, latest_copy_rows, select_feeds
+from crawlink.sources.lines import current_lines, select_feeds
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENT_COLUMNS = ["shard", "line_no", "landed_at", "lead_url", "source_key", "crawl_key",
@@ -27,14 +26,13 @@ EXTRACTION_COLUMNS = ["feed", "shard", "line_no", "landed_at", "source_name", "c
                       "source_key", "crawl_key", "payload", "error", "line"]
 
 
-def document_rows(document_lines: DataFrame, dedupe: bool = True, current: bool = False) -> DataFrame:
-    """Decoded latest-copy dump lines (all of them, errors included). With ``current`` the lines
+def document_rows(document_lines: DataFrame, current: bool = False) -> DataFrame:
+    """Decoded current dump lines (all of them, errors included). With ``current`` the lines
     are already each file's current content and are decoded as they are."""
-    rows = document_lines if current else latest_copy_rows(document_lines)
+    rows = document_lines if current else current_lines(document_lines)
     decoded = decode_document_columns(rows)
     decoded = decoded.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
-    decoded = decoded.select(*DOCUMENT_COLUMNS)
-    return drop_repeated_listings(decoded) if dedupe and not current else decoded
+    return decoded.select(*DOCUMENT_COLUMNS)
 
 
 def extraction_rows(
@@ -42,15 +40,14 @@ def extraction_rows(
     feed_specs: DataFrame,
     catalog: DataFrame,
     feeds: Sequence[str] | None = None,
-    dedupe: bool = True,
     key_only: bool = False,
     keep_line: bool = False,
     current: bool = False,
 ) -> DataFrame:
-    """Decoded latest-copy lines of payload feeds (or of key-only feeds with ``key_only``). With
+    """Decoded current lines of payload feeds (or of key-only feeds with ``key_only``). With
     ``current`` the lines are already each file's current content."""
     chosen = select_feeds(extraction_lines, feeds)
-    rows = chosen if current else latest_copy_rows(chosen)
+    rows = chosen if current else current_lines(chosen)
     lookup = catalog_lookup(catalog)
     if key_only:
         specs = feed_shifts(feed_specs).where(F.col("layout") == "key_only").select("feed")
@@ -59,8 +56,7 @@ def extraction_rows(
         decoded = decode_extraction_rows(rows, feed_shifts(feed_specs), lookup)
     if not keep_line:
         decoded = decoded.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
-    decoded = decoded.select(*EXTRACTION_COLUMNS)
-    return drop_repeated_listings(decoded) if dedupe and not current else decoded
+    return decoded.select(*EXTRACTION_COLUMNS)
 
 
 def valid(rows: DataFrame) -> DataFrame:

@@ -6,14 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.operators.link import KEYS, matched_rows
-from crawlink.operators.ordering import sort_by_key
+from crawlink.operators.link import KEYS
 from crawlink.plans import decoded
-from crawlink.plans.link_job import linked_rows
+from crawlink.plans.link_job import LinkOptions, run_link_job
 from crawlink.plans.linking import document_key_counts
 from crawlink.plans.reference_sql import with_base
-from crawlink.session import shared_dir
-from crawlink.sources.lines import current_lines, select_feeds
+from crawlink.session import fresh_path, shared_dir
 
 
 def stage_counts(spark: SparkSession, folder: str, feed: str = "phone") -> DataFrame:
@@ -54,36 +52,13 @@ def stage_counts(spark: SparkSession, folder: str, feed: str = "phone") -> DataF
     return out.select("stage", *[F.col(c).cast("bigint").alias(c) for c in ("rows", "keyed_rows", "payload_values")])
 
 
-def _spread(df: DataFrame, stage: str) -> DataFrame:
-    partitions = df.rdd.getNumPartitions()
-    per = df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
-    return per.agg(
-        F.lit(stage).alias("stage"), F.lit(partitions).cast("int").alias("partitions"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("max_rows"),
-    ).select("stage", "partitions", "rows",
-             F.floor(F.col("rows") / F.greatest(F.col("partitions"), F.lit(1))).cast("bigint").alias("mean_rows"),
-             "max_rows")
-
-
 def partition_profile(spark: SparkSession, folder: str, feed: str = "phone") -> DataFrame:
-    """Per stage of the link job for one feed: partitions, rows, mean and largest rows per
-    partition. Empty partitions count in the mean, since the divisor is the partition count."""
-    inputs = decoded.inputs(spark, folder)
-    docs_raw = current_lines(inputs.document_lines)
-    ext_raw = current_lines(select_feeds(inputs.extraction_lines, [feed]))
-    docs = decoded.valid(decoded.document_rows(inputs.document_lines))
-    ext = decoded.valid(decoded.extraction_rows(inputs.extraction_lines, inputs.feed_specs,
-                                                inputs.source_catalog, [feed]))
-    linked, _, _ = linked_rows(inputs, [feed])
-    stages = [("document_raw", docs_raw), ("document_decoded", docs), ("document_sorted", sort_by_key(docs)),
-              ("extraction_raw", ext_raw), ("extraction_decoded", ext), ("extraction_sorted", sort_by_key(ext)),
-              ("linked", linked), ("matched", matched_rows(linked))]
-    out = None
-    for name, df in stages:
-        part = _spread(df, name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """How the link job of one feed spread its rows: per stored stage the partitions with rows, all rows,
+    and the mean and largest number of rows in a partition. The figures are those of the run itself,
+    read from the files that its partitions wrote."""
+    run = run_link_job(spark, decoded.inputs(spark, folder), fresh_path(spark, "profiled"), [feed], LinkOptions(debug=1))
+    rows = [(stage, parts, rows, rows // max(parts, 1), largest) for stage, parts, rows, largest in run.partitions]
+    return spark.createDataFrame(rows, "stage string, partitions int, rows long, mean_rows long, max_rows long")
 
 
 STAGE_COUNTS_SQL = with_base("""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlink.functions.keys import INTEGER_TEXT
 from crawlink.operators.link import KEYS
 from crawlink.operators.ordering import key_positions
+from crawlink.operators.resolve import folded_name, name_suggestions
 from crawlink.operators.sampling import DEFAULT_SEED, filter_contains as keep_containing, sample_to_limit as hash_sample
 from crawlink.operators.shape import widen_payload as long_payload
 from crawlink.operators.skew import heavy_keys
@@ -46,11 +47,9 @@ def unknown_source_names(spark: SparkSession, folder: str) -> DataFrame:
     ext = _valid_extractions(spark, folder, inputs)
     unknown = ext.where(F.col("source_key").startswith('"')).groupBy("source_name").agg(
         F.count(F.lit(1)).alias("lines"))
-    folded = inputs.source_catalog.groupBy(F.lower(F.trim("source_name")).alias("_folded")).agg(
-        F.count(F.lit(1)).alias("_n"), F.first("source_name").alias("_candidate"))
-    joined = unknown.join(F.broadcast(folded), F.lower(F.trim("source_name")) == F.col("_folded"), "left")
-    return joined.select("source_name", "lines",
-                         F.when(F.col("_n") == 1, F.col("_candidate")).alias("suggestion"))
+    suggested = name_suggestions(inputs.source_catalog)
+    return unknown.join(suggested, folded_name(F.col("source_name")) == F.col("folded"), "left").select(
+        "source_name", "lines", "suggestion")
 
 
 def duplicate_extraction_lines(spark: SparkSession, folder: str) -> DataFrame:

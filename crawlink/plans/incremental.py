@@ -300,7 +300,7 @@ def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batc
             chosen = lines.join(shards, "shard", "left_semi")
             ext = decoded.valid(decoded.extraction_rows(chosen, inputs.feed_specs, inputs.source_catalog, [feed]))
             ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
-            linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))
+            linked = link_extractions(ext, docs, plan_hot_keys(ext, docs))
             records = keyed_records(linked, inputs.source_catalog)
             _overwrite_shards(records.select("line_no", "matched", "key", "value", "feed", "shard"),
                               f"{out}/records", ("feed", "shard"))
@@ -345,7 +345,7 @@ def records_with_documents_by(inputs: LinkInputs, feed: str, cutoff: str | None)
                                                 inputs.source_catalog, [feed]))
     ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     docs = docs.select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
-    linked = link_extractions(ext, docs, plan_hot_keys(ext, documents=docs))
+    linked = link_extractions(ext, docs, plan_hot_keys(ext, docs))
     return keyed_records(linked, inputs.source_catalog)
 
 
@@ -357,10 +357,15 @@ def link_changes_between_cutoffs(spark: SparkSession, folder: str, feed: str = "
     inputs = decoded.inputs(spark, folder)
     if t1 is None:
         t1 = landing_cutoffs(inputs.document_lines, 2)[0]
-    before = records_with_documents_by(inputs, feed, t1).select(*RECORD_COLUMNS, F.lit(-1).alias("_n"))
-    after = records_with_documents_by(inputs, feed, t2).select(*RECORD_COLUMNS, F.lit(1).alias("_n"))
+    return record_changes(records_with_documents_by(inputs, feed, t1), records_with_documents_by(inputs, feed, t2))
+
+
+def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The multiset difference of two sets of records: ``change`` (``added`` or ``removed``) and the
+    record's columns, one row per copy."""
+    signed = before.select(*RECORD_COLUMNS, F.lit(-1).alias("_n")).unionByName(after.select(*RECORD_COLUMNS, F.lit(1).alias("_n")))
     # One signed count per distinct record: copies in the later result minus those in the earlier.
-    delta = before.unionByName(after).groupBy(*RECORD_COLUMNS).agg(F.sum("_n").alias("_delta"))
+    delta = signed.groupBy(*RECORD_COLUMNS).agg(F.sum("_n").alias("_delta"))
     changed = delta.where(F.col("_delta") != 0).select(
         F.when(F.col("_delta") > 0, "added").otherwise("removed").alias("change"), *RECORD_COLUMNS,
         F.explode(F.array_repeat(F.lit(1), F.abs("_delta").cast("int"))).alias("_copy"))

@@ -8,14 +8,15 @@ Plan, per run:
 3. Decode both sides once and write the decoded rows into the run folder; every later step
    reads them. Malformed lines go to a quarantine with their reason (dump lines apart, feed
    lines per feed).
-4. Find heavy link keys of either side with the bounded-memory sketch and spread them over
-   buckets (see ``operators.link``).
+4. Count the linked rows of every key and split the keys that would overload a join partition
+   (see ``operators.link``).
 5. Left outer join, then shape each row into ``(key, value)`` with its ``matched`` flag.
 6. Write all records once, as a Parquet table partitioned by feed and match, into the run
    folder. The table cuts the lineage: counting and the two routed writes read it back by
    partition instead of recomputing the join, and a lost executor costs no recomputation.
 7. Count records per feed and branch from the table, then write each non-empty branch in the
-   chosen format: matched first, then unmatched. An empty branch gets no folder.
+   chosen format. Both are written under names of their own and moved into place when both are
+   complete, so a stopped run leaves nothing that looks finished. An empty branch gets no folder.
 """
 
 from __future__ import annotations
@@ -30,16 +31,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlink.functions.records import PAYLOAD_FIELD_PREFIX
-from crawlink.operators.link import DEFAULT_HOT_SHARE, HotKey, link_extractions, matched_rows, plan_hot_keys
+from crawlink.operators.link import HotKey, link_extractions, matched_rows, plan_hot_keys
 from crawlink.operators.ordering import sort_by_key
 from crawlink.operators.sampling import DEFAULT_SEED, filter_contains, sample_to_limit
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import hash_sample_filter, with_base
-from crawlink.session import fresh_path, shared_dir
-from crawlink.sinks.records import SEQUENCE, check_format, write_records
+from crawlink.session import fresh_path, path_exists, shared_dir
+from crawlink.sinks.records import SEQUENCE, check_format, write_branches
 from crawlink.sources.catalog import key_only_feed_names, payload_feed_names
-from crawlink.sources.lines import current_lines, drop_repeated_listings, select_feeds
+from crawlink.sources.lines import current_lines, select_feeds
 from crawlink.sources.tables import LinkInputs
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,7 @@ class LinkRun:
     outputs: dict[str, dict[str, str]] = field(default_factory=dict)
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     stages: list[tuple[str, int, int]] = field(default_factory=list)
+    partitions: list[tuple[str, int, int, int]] = field(default_factory=list)
 
     def records(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(RECORD_SCHEMA).parquet(self.records_table).select(*RECORD_COLUMNS)
@@ -76,7 +78,6 @@ class LinkOptions:
     limit: int | None = None
     seed: int = DEFAULT_SEED
     contains: str | None = None
-    hot_share: float = DEFAULT_HOT_SHARE
     hot: Sequence[HotKey] | None = None
     prefix: str = PAYLOAD_FIELD_PREFIX
     debug: int = 0
@@ -88,9 +89,9 @@ def _chosen_lines(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions
     """Document and extraction lines for the run, and whether they are already current."""
     docs, ext = inputs.document_lines, select_feeds(inputs.extraction_lines, feeds)
     if not options.limit and options.contains is None:
-        return docs, ext, False
-    docs = current_lines(docs)
-    ext = current_lines(ext)
+        return docs, ext, inputs.current
+    if not inputs.current:
+        docs, ext = current_lines(docs), current_lines(ext)
     if options.limit:
         docs = sample_to_limit(docs, options.limit, options.seed, options.sample_method)
         ext = sample_to_limit(ext, options.limit, options.seed, options.sample_method)
@@ -103,20 +104,20 @@ def linked_rows(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions =
     """``(linked, document_rows, extraction_rows)`` for the chosen feeds. ``linked`` has the
     extraction columns plus ``doc_id, url, joined``; the row tables include error rows."""
     docs_lines, ext_lines, current = _chosen_lines(inputs, feeds, options)
-    doc_rows = decoded.document_rows(docs_lines, dedupe=False, current=current)
+    doc_rows = decoded.document_rows(docs_lines, current=current)
     ext_rows = decoded.extraction_rows(ext_lines, inputs.feed_specs, inputs.source_catalog, feeds,
-                                       dedupe=False, key_only=key_only, current=current)
+                                       key_only=key_only, current=current)
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
     hot = options.hot
     if hot is None:
-        # The heavy-key sketches and the join both read the decoded rows; checkpointing the
+        # The histogram of keys and the join both read the decoded rows; checkpointing the
         # narrow decoded rows to the shared folder spares a second read and decode of the raw
         # lines (dump lines carry whole page texts).
         shared_dir(good_ext.sparkSession)
         good_ext, good_docs = good_ext.checkpoint(), good_docs.checkpoint()
-        hot = plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
-    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
+        hot = plan_hot_keys(good_ext, good_docs, options.partitions)
+    linked = link_extractions(good_ext, good_docs, hot, partitions=options.partitions)
     return linked, doc_rows, ext_rows
 
 
@@ -125,7 +126,7 @@ def quarantine(doc_rows: DataFrame, ext_rows: DataFrame) -> DataFrame:
     docs = doc_rows.where(F.col("error").isNotNull()).select(F.lit(None).cast("string").alias("feed"),
                                                               "shard", "line_no", "line", "error")
     ext = ext_rows.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return docs.unionByName(ext).distinct()
+    return docs.unionByName(ext)
 
 
 def write_quarantine(doc_rows: DataFrame, ext_rows: DataFrame, path: str) -> None:
@@ -133,8 +134,8 @@ def write_quarantine(doc_rows: DataFrame, ext_rows: DataFrame, path: str) -> Non
     ``path/extractions``, partitioned by feed, each current line once with its reason."""
     bad_docs = doc_rows.where(F.col("error").isNotNull()).select("shard", "line_no", "line", "error")
     bad_ext = ext_rows.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
-    bad_docs.distinct().write.mode("errorifexists").parquet(f"{path}/documents")
-    bad_ext.distinct().write.mode("errorifexists").partitionBy("feed").parquet(f"{path}/extractions")
+    bad_docs.write.mode("errorifexists").parquet(f"{path}/documents")
+    bad_ext.write.mode("errorifexists").partitionBy("feed").parquet(f"{path}/extractions")
 
 
 def _snapshot(df: DataFrame, path: str) -> tuple[int, int]:
@@ -149,7 +150,6 @@ def _debug_stages(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions
     docs_lines, ext_lines, current = _chosen_lines(inputs, feeds, options)
     if not current:
         docs_lines, ext_lines = current_lines(docs_lines), current_lines(ext_lines)
-        doc_rows, ext_rows = drop_repeated_listings(doc_rows), drop_repeated_listings(ext_rows)
     doc_ok = decoded.valid(doc_rows)
     ext_ok = decoded.valid(ext_rows)
     doc_ok = doc_ok.select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
@@ -171,6 +171,14 @@ def _debug_stages(inputs: LinkInputs, feeds: Sequence[str], options: LinkOptions
     return out
 
 
+def written_partitions(table: DataFrame) -> tuple[int, int, int]:
+    """Partitions that a stored stage was written from, its rows, and the rows of the largest one. The
+    files are numbered by the partition that wrote them; one without rows leaves no file."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    per = table.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    return tuple(int(n or 0) for n in per.agg(F.count(F.lit(1)), F.sum("n"), F.max("n")).first())
+
+
 def run_link_job(
     spark: SparkSession,
     inputs: LinkInputs,
@@ -179,23 +187,32 @@ def run_link_job(
     options: LinkOptions = LinkOptions(),
     key_only: bool = False,
     per_feed_outputs: bool = False,
+    documents: DataFrame | None = None,
+    branch_paths: dict[str, str] | None = None,
 ) -> LinkRun:
     """Link ``feeds`` to the dumps and write everything under ``folder`` (which must not exist):
     ``decoded`` (both inputs decoded once), ``quarantine`` (dump lines, and feed lines per
     feed), ``records`` (all rows), and
     ``matched`` / ``unmatched`` in the chosen format (under ``<feed>/`` with
-    ``per_feed_outputs``).
+    ``per_feed_outputs``, or at the paths that ``branch_paths`` names for them). ``documents`` are
+    decoded rows (see :func:`crawlink.plans.decoded.document_rows`) to use in place of dump lines.
+
+    With ``debug`` 1 or more the run reports the partitions of each stage that it stores; with 2 it
+    also saves a snapshot of every stage.
 
     The decoded tables are written first and read by every later step -- the quarantine, the
-    heavy-key sketch and the join -- so the raw lines are read and decoded once, and a lost
+    histogram of keys and the join -- so the raw lines are read and decoded once, and a lost
     executor costs no re-decode."""
     check_format(options.output_format)
+    for path in (branch_paths or {}).values():
+        if path_exists(spark, path):
+            raise FileExistsError(path)
     feeds = list(feeds)
     run = LinkRun(folder=folder, records_table=f"{folder}/records")
     docs_lines, ext_lines, current = _chosen_lines(inputs, feeds, options)
-    doc_rows = decoded.document_rows(docs_lines, dedupe=False, current=current)
+    doc_rows = decoded.document_rows(docs_lines, current=current) if documents is None else documents
     ext_rows = decoded.extraction_rows(ext_lines, inputs.feed_specs, inputs.source_catalog, feeds,
-                                       dedupe=False, key_only=key_only, current=current)
+                                       key_only=key_only, current=current)
     doc_rows.write.mode("errorifexists").parquet(f"{folder}/decoded/documents")
     ext_rows.write.mode("errorifexists").parquet(f"{folder}/decoded/extractions")
     doc_rows = spark.read.parquet(f"{folder}/decoded/documents")
@@ -203,8 +220,8 @@ def run_link_job(
     write_quarantine(doc_rows, ext_rows, f"{folder}/quarantine")
     good_ext = decoded.valid(ext_rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
     good_docs = decoded.valid(doc_rows).select("shard", "line_no", "source_key", "crawl_key", "doc_id", "url")
-    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, options.hot_share, documents=good_docs)
-    linked = link_extractions(good_ext, good_docs, hot, repeated_listings=not current, partitions=options.partitions)
+    hot = options.hot if options.hot is not None else plan_hot_keys(good_ext, good_docs, options.partitions)
+    linked = link_extractions(good_ext, good_docs, hot, partitions=options.partitions)
     records = keyed_records(linked, inputs.source_catalog, options.prefix)
     (records.select("shard", "line_no", "key", "value", "feed", "matched")
      .write.mode("errorifexists").partitionBy("feed", "matched").parquet(run.records_table))
@@ -214,8 +231,8 @@ def run_link_job(
         run.counts[feed] = {name: int(counted.get((feed, flag), 0)) for name, flag in BRANCHES}
         log.info("feed %s: %d matched, %d unmatched records", feed,
                  run.counts[feed]["matched"], run.counts[feed]["unmatched"])
-    targets = feeds if per_feed_outputs else [None]
-    for feed in targets:
+    branches = {}
+    for feed in feeds if per_feed_outputs else [None]:
         base = f"{folder}/{feed}" if feed else folder
         run.outputs[feed or "*"] = {}
         for name, flag in BRANCHES:
@@ -226,9 +243,15 @@ def run_link_job(
             if n == 0:
                 log.info("%s: no %s records, no folder written", feed or "all feeds", name)
                 continue
-            path = f"{base}/{name}"
-            write_records(branch, path, options.output_format)
+            path = (branch_paths or {}).get(name, f"{base}/{name}")
+            branches[path] = branch
             run.outputs[feed or "*"][name] = path
+    write_branches(spark, branches, options.output_format)
+    if options.debug >= 1:
+        stored = spark.read.schema(RECORD_SCHEMA).parquet(run.records_table)
+        run.partitions = [(name, *written_partitions(rows)) for name, rows in (
+            ("document_decoded", decoded.valid(doc_rows)), ("extraction_decoded", decoded.valid(ext_rows)),
+            ("linked", stored), ("matched", stored.where("matched")))]
     if options.debug >= 2:
         debug_folder = f"{run.outputs.get('*', {}).get('matched', folder + '/matched')}_debug"
         run.stages = _debug_stages(inputs, feeds, options, debug_folder, linked, doc_rows, ext_rows)

@@ -184,7 +184,7 @@ class LinkedRecordStore:
             docs = self.spark.createDataFrame([], DOCUMENTS_SCHEMA)
         docs = docs.where(F.col("error").isNull()).join(good.select(*KEYS).distinct(), KEYS, "left_semi")
         docs = docs.select("shard", "line_no", *KEYS, "doc_id", "url")
-        linked = link_extractions(good, docs, plan_hot_keys(good, documents=docs))
+        linked = link_extractions(good, docs, plan_hot_keys(good, docs))
         records = keyed_records(linked, self.inputs.source_catalog)
         # Markers for both branches of every relinked shard, so a branch whose records vanish
         # is emptied too.

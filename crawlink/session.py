@@ -58,6 +58,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that this run wrote. ``target`` must not exist."""
+    fs, written = _hadoop_path(spark, source)
+    if not fs.rename(written, _hadoop_path(spark, target)[1]):
+        raise FileExistsError(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder on the job's file system (empty when it is missing)."""
     fs, hpath = _hadoop_path(spark, folder)

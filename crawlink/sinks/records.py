@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.functions.records import NO_URL_KEY
+from crawlink.session import fresh_child, move_folder
 
 SEQUENCE = "sequence"
 TEXT = "text"
@@ -67,8 +68,11 @@ def write_text(records: DataFrame, path: str) -> None:
 
 
 def write_tsv(records: DataFrame, path: str) -> None:
-    """``key TAB json`` per line, nothing quoted or escaped."""
-    records.select(F.concat_ws("\t", "key", "value").alias("value")).write.mode("errorifexists").text(path)
+    """``key TAB json`` per line, nothing quoted or escaped. A key that holds a tab or a line end would
+    break its line, so it stops the job."""
+    broken = F.raise_error(F.concat(F.lit("a key with a tab or line end cannot be written as a line: "), F.to_json(F.struct("key"))))
+    line = F.when(F.col("key").rlike(r"[\t\r\n]"), broken.cast("string")).otherwise(F.concat_ws("\t", "key", "value"))
+    records.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_records(records: DataFrame, path: str, output_format: str) -> None:
@@ -77,6 +81,21 @@ def write_records(records: DataFrame, path: str, output_format: str) -> None:
     writer(records, path)
 
 
+def write_branches(spark: SparkSession, branches: dict[str, DataFrame], output_format: str) -> None:
+    """Write several sets of records, given by their folders. Each is written beside its folder under a
+    name that readers skip, all are moved into place once all are complete."""
+    staged = {}
+    for path, records in branches.items():
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        staged[path] = fresh_child(folder, f"_{name}")
+        write_records(records, staged[path], output_format)
+    for path in branches:
+        if _exists(spark, path):
+            raise FileExistsError(path)
+    for path, written in staged.items():
+        move_folder(spark, written, path)
+
+
 def read_sequence(spark: SparkSession, path: str) -> DataFrame:
     """``key, value`` pairs of a Text/Text SequenceFile folder (compressed or not)."""
     rdd = spark.sparkContext.sequenceFile(path, TEXT_CLASS, TEXT_CLASS)

@@ -3,10 +3,9 @@
 Files can be delivered again (a later ``landed_at``) and a listing can repeat (identical rows).
 The current content of a file is the rows of its latest copy, each ``(shard, line_no)`` once.
 
-The latest copy per shard comes from a narrow aggregate (one row per shard) that is broadcast
-after a size check, so selecting the current copy costs no shuffle of the line text. Removing
-repeated listings needs one shuffle on ``(shard, line_no)``; callers that decode first can run
-:func:`drop_repeated_listings` on the narrow decoded rows instead of the raw lines.
+Which copy is the latest, and whether it is listed more than once, comes from the narrow columns alone:
+a small table with one row per file. Lines of files listed once are then picked without a shuffle;
+only those of files listed more than once are compared with each other.
 """
 
 from __future__ import annotations
@@ -18,42 +17,37 @@ from pyspark.sql import functions as F
 
 from crawlink.sources.tables import read_table
 
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a line table that arrives in fewer splits than the session has cores (a few large
-    row groups) by hashing ``(shard, line_no)``. Removing repeated listings later reuses that
-    partitioning. A large table read in many splits is returned as it is: no shuffle."""
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target, "shard", "line_no")
+# Files whose latest copies every task may hold in memory, at some 200 bytes each.
+BROADCAST_FILES = 200_000
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
-    """One row per shard with the ``landed_at`` of its latest copy."""
-    return lines.groupBy("shard").agg(F.max("landed_at").alias("landed_at"))
-
-
-def latest_copy_rows(lines: DataFrame) -> DataFrame:
-    """Rows of each shard's latest copy; repeated listings of that copy are still present."""
-    latest = latest_copies(lines)
-    return spread(lines).join(latest, ["shard", "landed_at"], "left_semi")
-
-
-def drop_repeated_listings(rows: DataFrame) -> DataFrame:
-    """Keep each ``(shard, line_no)`` of a copy once.
-
-    Rows of one copy that agree on ``(shard, line_no)`` are identical, and so is everything
-    decoded from them, so a plain ``distinct`` removes exactly the repeats. It runs as a hash
-    aggregate with map-side combining and no sort, and it reuses any partitioning on a subset of
-    the columns (such as the one :func:`spread` or the link's shuffle sets up)."""
-    return rows.distinct()
+    """One row per file: ``shard``, the ``landed_at`` of its latest copy, and whether that copy is
+    ``repeated``, so some line number occurs twice. Line numbers are compared as bitmaps."""
+    seen = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    blocks = lines.groupBy("shard", "landed_at", F.bitmap_bucket_number("line_no").alias("block")).agg(
+        (F.count(F.lit(1)) > seen).alias("repeated"))
+    copies = blocks.groupBy("shard", "landed_at").agg(F.max("repeated").alias("repeated"))
+    return copies.groupBy("shard").agg(F.max(F.struct("landed_at", "repeated")).alias("last")).select("shard", "last.*")
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """Current content of every file: its latest copy, each line once, columns unchanged."""
-    return drop_repeated_listings(latest_copy_rows(lines))
+    """Current content of every file: its latest copy, each line once, columns unchanged.
+
+    Runs one small job over the narrow columns. Lines are shuffled only for files listed more than
+    once, or if there are too many files for every task to know their latest copies."""
+    copies = latest_copies(lines)
+    found = copies.agg(F.count(F.lit(1)).alias("files"), F.min(F.when(F.col("repeated"), F.col("shard"))).alias("first"),
+                       F.max(F.when(F.col("repeated"), F.col("shard"))).alias("last")).first()
+    if found.files <= BROADCAST_FILES:
+        copies = F.broadcast(copies)
+    by = ["shard", "landed_at"]
+    if found.first is None:
+        return lines.join(copies, by, "left_semi").select(lines.columns)
+    once = lines.join(copies.where(~F.col("repeated")), by, "left_semi")
+    # The range lets the reader skip most other files.
+    again = lines.where(F.col("shard").between(found.first, found.last)).join(copies.where("repeated"), by, "left_semi").distinct()
+    return once.select(lines.columns).union(again.select(lines.columns))
 
 
 def scan_document_lines(spark: SparkSession, folder: str) -> DataFrame:

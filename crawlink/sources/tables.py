@@ -13,12 +13,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LinkInputs:
-    """Raw inputs: crawl dump lines, extraction feed lines, the source catalog and feed layouts."""
+    """Raw inputs: crawl dump lines, extraction feed lines, the source catalog and feed layouts.
+    ``current`` lines are taken as they are; others may hold several copies of a file."""
 
     document_lines: DataFrame
     extraction_lines: DataFrame
     source_catalog: DataFrame
     feed_specs: DataFrame
+    current: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "LinkInputs":

@@ -20,6 +20,13 @@ def test_only_one_strict_json_object_is_accepted(spark):
     assert errors == [None, *["bad_json"] * 6, "missing_field", "bad_json", "bad_json"]
 
 
+def test_text_after_the_object_is_never_accepted(spark):
+    # Lines deliberately broken for this test; the last two are fine.
+    bodies = [GOOD + "]", GOOD + "] junk", GOOD + "} junk", GOOD + "] " + GOOD, '{"a": 1}] x', GOOD + " ", GOOD[:-1] + ',"list":[{"a":1} ]}']
+    lines = spark.createDataFrame([(i, "u\t" + b) for i, b in enumerate(bodies)], "i int, line string")
+    assert [r.error for r in decode_document_columns(lines).orderBy("i").collect()] == ["bad_json"] * 5 + [None, None]
+
+
 def test_times_are_utc_in_any_session(spark):
     texts = ["2025-01-01T10:00:00", "2025-01-01T10:00:00Z", "2025-01-01T12:00:00+02:00", "2025-01-01", "10:00:00", "soon", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")

@@ -66,7 +66,7 @@ def test_plan_finds_heavy_keys_on_both_sides(spark):
     docs = [("dumps/d", i, "2", "7") for i in range(120)] + [("dumps/d", 1000 + i, "3", str(i)) for i in range(100)]
     ext = spark.createDataFrame(lines, "shard string, line_no bigint, source_key string, crawl_key string")
     doc = spark.createDataFrame(docs, "shard string, line_no bigint, source_key string, crawl_key string")
-    plan = {(h.source_key, h.crawl_key): h for h in plan_hot_keys(ext, 0.05, partitions=8, documents=doc)}
+    plan = {(h.source_key, h.crawl_key): h for h in plan_hot_keys(ext, doc, partitions=8)}
     assert plan[("1", "5")].side == LINES and plan[("1", "5")].buckets > 1
     assert plan[("2", "7")].side == DOCUMENTS and plan[("2", "7")].buckets > 1
     assert len(plan) == 2
