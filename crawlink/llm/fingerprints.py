@@ -17,8 +17,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from crawlink.operators.ordering import with_position, with_row_key
+from crawlink.operators.ordering import with_position
 from crawlink.sources.tables import read_table
 
 SLOTS = 128
@@ -41,36 +42,36 @@ def _gamma_quantiles(n: int) -> list[float]:
     return out
 
 
-def fingerprints(words: DataFrame, key: str, bags: dict[str, str]) -> DataFrame:
-    """``key`` and one fingerprint column per bag of words, one row per key.
+def fingerprints(words: DataFrame, key: list[str], bags: dict[str, str]) -> DataFrame:
+    """The ``key`` columns and one fingerprint column per bag of words, one row per key.
 
     ``words`` holds words as ``word`` and, for each bag, a 0/1 column saying whether the row counts
     in it; ``bags`` maps those columns to the names of the fingerprints. A bag without words gives
-    null. Rows already partitioned by ``key`` are not shuffled again.
+    null. Rows already partitioned by some of ``key`` are not shuffled again.
     """
     gamma = _gamma_quantiles(QUANTILES)
     rates, logs = F.lit(gamma), F.lit([math.log(g) for g in gamma])
     lanes = range(SLOTS_PER_ROW)
     weights = [F.expr(f"ln(nullif(sum({b}), 0))").alias(f"lw_{b}") for b in bags]
-    counted = words.groupBy(key, F.xxhash64("word").alias("h")).agg(*weights)
+    counted = words.groupBy(*key, F.xxhash64("word").alias("h")).agg(*weights)
     parts = F.explode(F.array(*map(F.lit, range(SLOTS // SLOTS_PER_ROW)))).alias("part")
-    rows = counted.select(key, "h", *(f"lw_{b}" for b in bags), parts)
+    rows = counted.select(*key, "h", *(f"lw_{b}" for b in bags), parts)
     logweights = [f"lw_{b}" for b in bags]
-    hashed = rows.select(key, "part", *logweights, *(F.expr(f"xxhash64(h, part, {i})").alias(f"x{i}") for i in lanes))
-    drawn = hashed.select(key, "part", *logweights, *(c for i in lanes for c in (
+    hashed = rows.select(*key, "part", *logweights, *(F.expr(f"xxhash64(h, part, {i})").alias(f"x{i}") for i in lanes))
+    drawn = hashed.select(*key, "part", *logweights, *(c for i in lanes for c in (
         F.col(f"x{i}"), rates[F.expr(f"x{i} & {QUANTILES - 1}")].alias(f"r{i}"),
         logs[F.expr(f"shiftright(x{i}, 10) & {QUANTILES - 1}")].alias(f"c{i}"),
         F.expr(f"(shiftright(x{i}, 20) & 65535) / 65536D").alias(f"u{i}"))))
-    stepped = drawn.select(key, "part", *(f"{v}{i}" for i in lanes for v in "xrcu"), *(
+    stepped = drawn.select(*key, "part", *(f"{v}{i}" for i in lanes for v in "xrcu"), *(
         F.expr(f"floor(lw_{b} / r{i} + u{i})").alias(f"t{i}_{b}") for i in lanes for b in bags))
     # Log race times lie well within -64 to 64; 38 bits of them order the slot, 24 name the sample.
-    best = stepped.groupBy(key, "part").agg(*(F.min(F.expr(
+    best = stepped.groupBy(*key, "part").agg(*(F.min(F.expr(
         f"shiftleft(floor((c{i} - r{i} * (t{i}_{b} - u{i} + 1) + 64) * 2147483648D), 24)"
         f" | ((shiftright(x{i}, 36) ^ t{i}_{b}) & 16777215)")).alias(f"s{i}_{b}") for i in lanes for b in bags))
     hexed = [F.concat(*(F.expr(f"lpad(hex(s{i}_{b} & 65535), {HEX_PER_SLOT}, '0')") for i in lanes)).alias(b) for b in bags]
     in_order = F.array_sort(F.collect_list(F.struct("part", *hexed)))
-    return best.groupBy(key).agg(in_order.alias("parts")).select(
-        key, *(F.when(F.col("parts")[0][b].isNotNull(), F.array_join(F.col("parts")[b], "")).alias(name)
+    return best.groupBy(*key).agg(in_order.alias("parts")).select(
+        *key, *(F.when(F.col("parts")[0][b].isNotNull(), F.array_join(F.col("parts")[b], "")).alias(name)
                for b, name in bags.items()))
 
 
@@ -94,34 +95,44 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     near_edited, near_next``, the last two being the likeness to the edited text's and to the next
     document's fingerprint. Other columns are ignored.
     """
-    docs = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "row")
-    order = with_position(docs.select("row", "doc_id", F.length("text").alias("n_chars"), F.xxhash64("text").alias("digest")),
-                          [F.col("doc_id").asc_nulls_last(), F.col("digest")])
+    text = F.coalesce("text", F.lit(""))
+    # Rows are known by their content. Those that agree in id and text are one row with several copies,
+    # of which each but the last is followed by its like.
+    content = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), text)
+    docs = docs.select(F.unhex(F.md5(content)).alias("row"), "doc_id", text.alias("text"))
+    known = docs.groupBy("row", "doc_id", F.length("text").alias("n_chars")).agg(F.count(F.lit(1)).alias("copies"))
+    order = with_position(known, [F.col("doc_id").asc_nulls_last(), F.col("row")])
     following = F.expr(f"position % {max(1, order.count())} + 1")
     after = order.select(F.col("position").alias("at"), F.col("row").alias("next_row"))
-    steps = order.select("row", "doc_id", "n_chars", following.alias("at")).join(after, "at").drop("at").checkpoint()
-
-    wanted = steps.select(F.col("next_row").alias("row"), F.col("row").alias("owner"), F.expr("n_chars div 4").alias("k"))
-    heads = docs.join(wanted, "row").select(F.col("owner").alias("row"), F.expr("substring(text, 1, int(k))").alias("head"))
-    pieces = docs.join(heads, "row").select(
-        "row", "text", "head", F.expr("length(text) - length(text) div 4").alias("cut")).select(
-        "row", "head", F.expr("substring(text, 1, int(cut))").alias("body"), F.expr("substring(text, int(cut) + 1)").alias("tail"))
+    last = order.withColumn("at", following).join(after, "at").select("row", "doc_id", "n_chars", "copies", "next_row")
+    others = last.where("copies > 1").withColumn("next_row", F.col("row")).withColumn("copies", F.col("copies") - 1)
+    steps = last.withColumn("copies", F.lit(1).cast("long")).withColumn("again", F.lit(False)).union(
+        others.withColumn("again", F.lit(True))).checkpoint()
+
+    first = Window.partitionBy("row").orderBy("row")
+    texts = docs.select("row", "text").withColumn("n", F.row_number().over(first)).where("n = 1").drop("n")
+    wanted = steps.select(F.col("next_row").alias("row"), F.col("row").alias("owner"), "again", F.expr("n_chars div 4").alias("k"))
+    heads = texts.join(wanted, "row").select(F.col("owner").alias("row"), "again", F.expr("substring(text, 1, int(k))").alias("head"))
+    key = ["row", "again"]
+    pieces = texts.join(heads, "row").select(
+        *key, "text", "head", F.expr("length(text) - length(text) div 4").alias("cut")).select(
+        *key, "head", F.expr("substring(text, 1, int(cut))").alias("body"), F.expr("substring(text, int(cut) + 1)").alias("tail"))
     # The word at the cut belongs to what follows it; all before it is common to both texts.
     split = pieces.withColumn("rest", F.substring_index("body", " ", -1)).select(
-        "row", F.expr("""inline(array(
+        *key, F.expr("""inline(array(
             named_struct('part', left(body, length(body) - length(rest)), 'own', 1, 'edited', 1),
             named_struct('part', concat(rest, tail), 'own', 1, 'edited', 0),
             named_struct('part', concat(rest, head), 'own', 0, 'edited', 1)))"""))
-    words = split.select("row", "own", "edited", F.explode(F.split("part", r"[\x20\x09-\x0D]+")).alias("word"))
-    prints = fingerprints(words.where("word <> ''"), "row", {"own": "fingerprint", "edited": "edited_fingerprint"})
-    digests = pieces.select("row", F.sha2(F.concat("body", "head"), 256).alias("edited_sha256"))
+    words = split.select(*key, "own", "edited", F.explode(F.split("part", r"[\x20\x09-\x0D]+")).alias("word"))
+    prints = fingerprints(words.where("word <> ''"), key, {"own": "fingerprint", "edited": "edited_fingerprint"})
+    digests = pieces.select(*key, F.sha2(F.concat("body", "head"), 256).alias("edited_sha256"))
     mine = (
-        steps.join(digests, "row").join(prints, "row", "left")
+        steps.join(digests, key).join(prints, key, "left")
         .withColumn("fingerprint", F.coalesce("fingerprint", F.lit("")))
         .withColumn("edited_fingerprint", F.coalesce("edited_fingerprint", F.lit(""))).checkpoint()
     )
-    others = mine.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
-    return mine.join(others, "next_row").select(
+    theirs = mine.where("NOT again").select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    return mine.join(theirs, "next_row").withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))).select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"))
