@@ -43,7 +43,7 @@ def _gamma_quantiles(n: int) -> list[float]:
 
 
 def fingerprints(words: DataFrame, key: list[str], bags: dict[str, str]) -> DataFrame:
-    """The ``key`` columns and one fingerprint column per bag of words, one row per key.
+    """The ``key`` columns and one binary fingerprint per bag of words, one row per key.
 
     ``words`` holds words as ``word`` and, for each bag, a 0/1 column saying whether the row counts
     in it; ``bags`` maps those columns to the names of the fingerprints. A bag without words gives
@@ -71,7 +71,7 @@ def fingerprints(words: DataFrame, key: list[str], bags: dict[str, str]) -> Data
     hexed = [F.concat(*(F.expr(f"lpad(hex(s{i}_{b} & 65535), {HEX_PER_SLOT}, '0')") for i in lanes)).alias(b) for b in bags]
     in_order = F.array_sort(F.collect_list(F.struct("part", *hexed)))
     return best.groupBy(*key).agg(in_order.alias("parts")).select(
-        *key, *(F.when(F.col("parts")[0][b].isNotNull(), F.array_join(F.col("parts")[b], "")).alias(name)
+        *key, *(F.when(F.col("parts")[0][b].isNotNull(), F.unhex(F.array_join(F.col("parts")[b], ""))).alias(name)
                for b, name in bags.items()))
 
 
@@ -128,11 +128,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     digests = pieces.select(*key, F.sha2(F.concat("body", "head"), 256).alias("edited_sha256"))
     mine = (
         steps.join(digests, key).join(prints, key, "left")
-        .withColumn("fingerprint", F.coalesce("fingerprint", F.lit("")))
-        .withColumn("edited_fingerprint", F.coalesce("edited_fingerprint", F.lit(""))).checkpoint()
+        .checkpoint()
     )
     theirs = mine.where("NOT again").select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
-    return mine.join(theirs, "next_row").withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))).select(
+    both = mine.join(theirs, "next_row").withColumn("copy", F.explode(F.expr("sequence(1L, copies)")))
+    return both.withColumns({name: F.coalesce(F.hex(name), F.lit("")) for name in (
+        "fingerprint", "edited_fingerprint", "next_fingerprint")}).select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"))
