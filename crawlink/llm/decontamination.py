@@ -109,8 +109,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window), ``items_sha256`` (of their ids sorted as text and joined by commas) and
     ``contaminated``. An item of fewer than ten words is one window. Null texts and items have no
     words; an item without an id counts for hits but not among the items. Rows sharing a
-    ``doc_id`` are reported together.
+    ``doc_id`` are reported together; one without it is known by its text.
     """
+    content = F.concat(F.lit("text "), F.md5(F.coalesce("text", F.lit(""))))
+    named = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("string"), content).alias("key"))
+    docs = named.select(F.col("key").alias("doc_id"), "text")
     hits = benchmark_hits(docs, benchmark)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -121,10 +124,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.sum("new").alias("n_hit"),
                                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))).cast("array<string>")).alias("items"))
     )
-    sized = _with_words(docs, "doc_id").select("doc_id", F.size("words").cast("long").alias("n_words"))
+    found = found.withColumnRenamed("doc_id", "key")
+    sized = _with_words(named.withColumn("both", F.struct("doc_id", "key")), "both").select(
+        "both.*", F.size("words").cast("long").alias("n_words"))
     none = F.expr("CAST(array() AS array<string>)")
     return (
-        sized.join(found, "doc_id", "left")
+        sized.join(found, "key", "left")
         .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"))
         .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                 F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

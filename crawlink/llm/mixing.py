@@ -97,14 +97,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     line, which tells repeated rows apart; ``shard`` and ``place`` say where the copy goes and are
     null if none is taken. A document is taken at most twice. A document without words is not taken. The same
     rows and seed give the same mix on any cluster. One number per source is sent to every task.
-    ``row_key`` names a column, unique per row, that is returned too.
+    ``row_key`` names a column, unique per row, that is returned too; it is made if ``docs`` has none.
     """
     keys = [row_key] if row_key else []
     spark = docs.sparkSession
     shared_dir(spark)
     text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     size = F.when(text == "", 0).otherwise(F.size(F.split(text, r"[\x20\x09-\x0D]+"))).cast("long")
-    sized = docs.select(*keys, "doc_id", "source", size.alias("size"),
+    numbers = [F.monotonically_increasing_id().alias(k) if k not in docs.columns else F.col(k) for k in keys]
+    sized = docs.select(*numbers, "doc_id", "source", size.alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("draw")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources.select("source", "source_size"), weights, total_share).join(
@@ -147,7 +148,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document of ``documents`` a mix to the default weights takes."""
-    mix = mix_sources(read_table(spark, folder, "documents"))
-    return mix.groupBy("doc_id", "size", "source_size", "target", "start").agg(
-        (F.count("shard") * F.col("size")).alias("taken")).drop("start")
+    """How many words of every document of ``documents`` a mix to the default weights takes, and where its
+    copies go: ``places`` lists them as ``shard:place``."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    place = F.when(F.col("shard").isNotNull(), F.concat_ws(":", "shard", "place"))
+    return mix_sources(docs, row_key="row").groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        (F.count("shard") * F.col("size")).alias("taken"),
+        F.array_join(F.sort_array(F.collect_list(place)), ",").alias("places")).drop("row")
