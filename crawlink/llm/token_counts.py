@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.llm.encoders import json_encoder, model_encoder
-from crawlink.session import fresh_path, path_exists, shared_dir, ship_by_value
+from crawlink.session import path_exists, shared_dir, ship_by_value
 from crawlink.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -73,6 +73,8 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Byte-level BPE token counts of every document of ``documents``, with a cache of its own."""
+    """Byte-level BPE token counts of every document of ``documents``. Counts are kept in ``token-counts``
+    under ``spark.checkpoint.dir``, so texts counted by an earlier run are not encoded again."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts(read_table(spark, folder, "documents"), tokenizer, fresh_path(spark, "token-counts"))
+    kept = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return token_counts(read_table(spark, folder, "documents"), tokenizer, f"{kept.rstrip('/')}/token-counts")
