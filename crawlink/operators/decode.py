@@ -62,6 +62,11 @@ def utc_time(text: Column) -> Column:
         .when(text.rlike(date + "$"), F.concat(text, F.lit("T00:00:00Z"))))
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Column) -> DataFrame:
     """Add ``lead_url, source_key, crawl_key, doc_id, url, crawled_at, error`` from a leading URL
     column and a JSON text column; ``split_ok`` says whether the line had exactly two fields.

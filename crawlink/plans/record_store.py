@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from crawlink.operators.link import KEYS, link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
-from crawlink.session import fresh_path, path_exists
+from crawlink.session import fresh_path, is_written, path_exists
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENTS_SCHEMA = T.StructType([
@@ -146,7 +146,7 @@ class LinkedRecordStore:
         if document_lines is not None:
             batch = self._newer(document_lines, "documents", DOCUMENTS_SCHEMA)
             new_docs = decoded.document_rows(batch).select(*[c for c in DOCUMENTS_SCHEMA.names if c != "marker"])
-            if not path_exists(self.spark, changed_path):
+            if not is_written(self.spark, changed_path):
                 keys = new_docs.where(F.col("error").isNull()).select(*KEYS)
                 stored = self.documents()
                 if stored is not None:

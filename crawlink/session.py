@@ -58,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True if a write to the folder ``path`` has ended; one that was stopped leaves no success mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder that this run wrote. ``target`` must not exist."""
     fs, written = _hadoop_path(spark, source)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlink.operators.decode import utc_date
 from crawlink.plans import decoded
 from crawlink.plans.record_store import DOCUMENTS_SCHEMA, _overwrite, _with_markers, restrict_partitions
-from crawlink.session import path_exists
+from crawlink.session import is_written, path_exists
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
@@ -88,17 +89,17 @@ class CrawlDayCounts:
                 F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored"))).drop("_stored")
         rows = decoded.document_rows(batch).select(*[c for c in DOCUMENTS_SCHEMA.names if c != "marker"])
         pairs_path = f"{self.root}/pairs/batch={batch_id}"
-        if not path_exists(self.spark, pairs_path):
-            pairs = rows.select("shard", F.to_date("crawled_at").alias("day"))
+        if not is_written(self.spark, pairs_path):
+            pairs = rows.select("shard", utc_date(F.col("crawled_at")).alias("day"))
             if stored is not None:
                 old = stored.where(~F.col("marker")).join(rows.select("shard").distinct(), "shard", "left_semi")
-                pairs = pairs.unionByName(old.select("shard", F.to_date("crawled_at").alias("day")))
+                pairs = pairs.unionByName(old.select("shard", utc_date(F.col("crawled_at")).alias("day")))
             pairs.where(F.col("day").isNotNull()).distinct().write.mode("overwrite").parquet(pairs_path)
         pairs = self.spark.read.schema(SHARD_DAYS_SCHEMA).parquet(pairs_path)
         _overwrite(_with_markers(rows, DOCUMENTS_SCHEMA, ["shard"]), f"{self.root}/documents", ["shard"])
         dated = rows.where(F.col("error").isNull() & F.col("crawled_at").isNotNull())
         data = dated.select("source_key", "doc_id", F.lit(False).alias("marker"),
-                            F.to_date("crawled_at").alias("day"), "shard")
+                            utc_date(F.col("crawled_at")).alias("day"), "shard")
         markers = pairs.select(F.lit(None).cast("string").alias("source_key"), F.lit(None).cast("bigint").alias("doc_id"),
                                F.lit(True).alias("marker"), "day", "shard")
         _overwrite(data.unionByName(markers), f"{self.root}/by_day", ["day", "shard"])
