@@ -16,13 +16,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_k_per_group(df: DataFrame, group: str, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """:func:`top_k` within each of a small, known set of groups (one bounded selection per
-    group), unioned. Used for per-feed rankings, where the feeds are a fixed dimension."""
-    parts = [top_k(df.where(F.col(group) == F.lit(g)), order, k) for g in groups]
-    if not parts:
-        return top_k(df.limit(0), order, k)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (a total order) with ``rank`` from 1. Spark applies
+    the limit in every task before the rows of a group meet."""
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))

@@ -79,11 +79,8 @@ def _value_lines(ext: DataFrame) -> DataFrame:
 
 def top_payload_values(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` values held by most lines in each payload feed, ties by value."""
-    inputs = decoded.inputs(spark, folder)
-    counts = _value_lines(_valid_extractions(spark, folder, inputs)).groupBy("feed", "value").agg(
-        F.count(F.lit(1)).alias("lines"))
-    ranked = top_k_per_group(counts, "feed", payload_feed_names(inputs.feed_specs),
-                             [F.desc("lines"), F.col("value")], k)
+    counts = _value_lines(_valid_extractions(spark, folder)).groupBy("feed", "value").agg(F.count(F.lit(1)).alias("lines"))
+    ranked = top_k_per_group(counts, "feed", [F.desc("lines"), F.col("value")], k)
     return ranked.select("feed", "rank", "value", "lines")
 
 
