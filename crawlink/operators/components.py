@@ -1,13 +1,4 @@
-"""Connected components of a bipartite graph of documents and the values they hold.
-
-Labels start as each document's own id. One round sends every document's label to the values it
-holds (minimum per value) and back to the documents (minimum per document), then jumps each label
-to its label's label, which halves the remaining distances. A round is a few aggregations with
-map-side combining, so a value shared by many documents is one partial minimum per task, never a
-gathered group. Labels are checkpointed to the shared folder every round to keep the plan short;
-the loop stops when no label changes, at which point every label is the smallest document id of
-its component.
-"""
+"""Connected components of links between nodes."""
 
 from __future__ import annotations
 
@@ -17,29 +8,6 @@ from pyspark.sql import functions as F
 from crawlink.session import shared_dir
 
 
-def min_label_components(holds: DataFrame, node: str, value_cols: list[str]) -> DataFrame:
-    """``node, label`` for every node of ``holds`` (rows of a node and the value columns it holds);
-    ``label`` is the smallest node id connected to it through shared values."""
-    spark = holds.sparkSession
-    shared_dir(spark)
-    edges = holds.select(node, *value_cols).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        per_value = edges.join(labels, node).groupBy(*value_cols).agg(F.min("label").alias("vlabel"))
-        spread = (edges.join(per_value, value_cols).groupBy(node).agg(F.min("vlabel").alias("spread")))
-        step = labels.join(spread, node, "left").select(
-            node, F.least("label", F.coalesce("spread", "label")).alias("label"))
-        jumped = step.alias("s").join(
-            step.select(F.col(node).alias("_target"), F.col("label").alias("_hop")).alias("t"),
-            F.col("s.label") == F.col("t._target"), "left",
-        ).select(node, F.least("label", F.coalesce("_hop", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), node).where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-
-
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node has one smaller neighbour or only larger ones."""
     ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.functions.records import NO_URL_KEY
-from crawlink.operators.components import min_label_components
+from crawlink.operators.components import link_components
 from crawlink.operators.link import KEYS
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
+from crawlink.session import shared_dir
 from crawlink.sources.catalog import payload_feed_names
 
 
@@ -94,11 +95,22 @@ def shared_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Matched documents grouped into components connected by a shared phone number or e-mail
     address: ``doc_id, cluster_id`` (smallest id in the component), ``size``."""
     _, ext, good = _sides(spark, folder, CLUSTER_FEEDS)
-    holds = good.select(*KEYS, "doc_id").join(_key_values(ext), KEYS).select("doc_id", "feed", "value")
-    labels = min_label_components(holds, "doc_id", ["feed", "value"])
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("doc_id", F.col("label").alias("cluster_id"),
-                                             F.col("size").cast("bigint"))
+    shared_dir(spark)
+    held = _key_values(ext).join(good.select(*KEYS).distinct(), KEYS, "left_semi").checkpoint()
+
+    def node(kind: int, doc_id: Column | None, *text: str) -> Column:
+        number = F.lit(0).cast("long") if doc_id is None else doc_id
+        return F.struct(F.lit(kind).alias("kind"), number.alias("doc_id"), F.concat_ws("\x01", *text).alias("text"))
+
+    # Documents and values both hang on their link key, so no document is paired with every value. The
+    # nodes of documents come first, and the smallest node of a component is its smallest document.
+    key = node(1, None, *KEYS)
+    documents = good.join(held.select(*KEYS).distinct(), KEYS, "left_semi").select(node(0, F.col("doc_id")).alias("a"), key.alias("b"))
+    values = held.select(key.alias("a"), node(2, None, "feed", "value").alias("b"))
+    labels = link_components(documents.union(values)).where("node.kind = 0").select(
+        "node.doc_id", F.col("component.doc_id").alias("cluster_id")).checkpoint()
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("doc_id", "cluster_id", "size")
 
 
 DOCUMENT_FEED_PROFILE_SQL = with_base("""

@@ -2,7 +2,9 @@
 
 import os
 
-from crawlink.operators.components import min_label_components
+from pyspark.sql import functions as F
+
+from crawlink.operators.components import link_components
 from crawlink.plans import value_reports as vr
 from crawlink.plans.reference_sql import with_base
 from tests.oracle import duck
@@ -37,12 +39,15 @@ def _union_find(pairs):
     return out
 
 
-def test_label_propagation_on_a_chain(spark):
+def test_components_on_a_chain(spark):
     # A path 1-2-3-4-5 through values a..d, plus an isolated pair: made up for the test.
     holds = spark.createDataFrame(
         [(5, "d"), (4, "d"), (4, "c"), (3, "c"), (3, "b"), (2, "b"), (2, "a"), (1, "a"), (9, "z"), (7, "z")],
         "doc_id bigint, value string")
-    got = {r.doc_id: r.label for r in min_label_components(holds, "doc_id", ["value"]).collect()}
+    document = F.struct("doc_id", F.lit("").alias("value"))
+    value = F.struct(F.lit(100).cast("long").alias("doc_id"), "value")
+    parts = link_components(holds.select(document.alias("a"), value.alias("b"))).collect()
+    got = {r.node.doc_id: r.component.doc_id for r in parts if not r.node.value}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 9: 7}
 
 
