@@ -243,8 +243,6 @@ def upsert_documents(spark: SparkSession, folder: str, batches: int = 3) -> Data
 
 
 SHARD_SCHEMA = T.StructType([T.StructField("shard", T.StringType())])
-# Shards per broadcast of one batch's shard list; beyond it the filter is a shuffle join.
-MAX_BATCH_SHARDS = 1_000_000
 
 
 class ShardLedger:
