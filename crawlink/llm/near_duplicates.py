@@ -8,11 +8,18 @@ confirmed on their full shingle sets.
 
 Equal shingle sets are collapsed first. Every text is compared with one leader, the smallest text of
 all its buckets, then in each bucket that still holds several classes with one text drawn at random.
-Texts that are in one class by then need no further comparison; all pairs across classes are
-compared after that. So a group of thousands of near copies costs some comparisons per copy, and no
-link between different classes is skipped. Two texts exactly at the threshold share no bucket with a
-chance of about 2 in 100,000, and are ruled out by the estimate with one of about 1 in 80 million;
-both fall quickly above it.
+Texts that are in one class by then need no further comparison.
+
+What is left are mostly texts that resemble a large class without belonging to it. Comparing all of
+them with all its members would grow with the square of the class. Each is described instead by its
+changes: the shingles that it has and a common centre has not, or the other way round. Two texts
+differ in as many shingles as their changes differ in, so linked texts share a known number of
+changes, at least one unless both are linked to the centre. Texts therefore meet by their rarest
+changes only, as many as a link cannot do without, and where these stand bounds what a pair can share.
+This step is exact: it loses no link between texts of one bucket.
+
+Two texts exactly at the threshold share no bucket with a chance of about 2 in 100,000, and are ruled
+out by the estimate with one of about 1 in 80 million; both fall quickly above it.
 """
 
 from __future__ import annotations
@@ -41,6 +48,13 @@ ESTIMATE_SLACK = 0.19
 # Turns in which the open texts of a bucket are compared with one drawn text before all pairs are.
 CENTRE_TURNS = 1
 
+# Counters for how common changes are. Changes that share one only look more common than they are.
+CHANGE_COUNTERS = 1 << 17
+
+# Linked sets differ in at most _APART / _WHOLE of the sum of their sizes.
+_APART, _WHOLE = 100 - SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
+_CHANGES_AT_ONCE = 1 << 19
+
 _KEPT_BITS = 4
 _PER_LONG = 64 // _KEPT_BITS
 _LONGS = -(-MINIMA // _PER_LONG)
@@ -113,6 +127,62 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's changes against its centre, and whether the two are linked."""
+    centres: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ids = batch.column("centre").to_pylist()
+        new = {k: i for i, k in enumerate(ids) if k not in centres}
+        texts = batch.column("centre_text").take(pa.array(list(new.values()), pa.int64()))
+        found = dict(zip(new, shingle_sets(*word_hashes(texts, BETWEEN_SPACES), SHINGLE_WORDS)))
+        centres = {k: found[k] if k in found else centres[k] for k in set(ids)}
+        start, held, sizes, linked = 0, [], [], []
+        for i, shingles in enumerate(shingle_sets(*word_hashes(batch.column("text"), BETWEEN_SPACES), SHINGLE_WORDS)):
+            centre = centres[ids[i]]
+            held.append(np.setxor1d(shingles, centre, assume_unique=True))
+            sizes.append((len(shingles), len(centre)))
+            linked.append(_WHOLE * len(held[-1]) <= _APART * (len(shingles) + len(centre)))
+            if i + 1 == len(ids) or sum(map(len, held)) > _CHANGES_AT_ONCE:
+                offsets = np.concatenate(([0], np.cumsum([len(h) for h in held]))).astype(np.int32)
+                n, n_centre = np.array(sizes, np.int64).T
+                yield pa.record_batch({
+                    **{k: batch.column(k)[start : i + 1] for k in ("doc_id", "component", "centre")},
+                    "n": pa.array(n), "n_centre": pa.array(n_centre), "linked": pa.array(linked, pa.bool_()),
+                    "changes": pa.ListArray.from_arrays(offsets, np.concatenate(held).view(np.int64)),
+                })
+                start, held, sizes, linked = i + 1, [], [], []
+
+
+def _rare_changes(counts: np.ndarray):
+    """A function that gives the rarest changes of each text, one row each with its place ``at`` in the
+    order of rarity. Those with ``first`` suffice to meet every linked text with no fewer changes, all
+    of them to meet those with no more."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, changes, at, first = [], [], [], []
+            columns = (batch.column(k).to_pylist() for k in ("n", "n_centre", "linked"))
+            for i, (n, n_centre, linked) in enumerate(zip(*columns)):
+                own = batch.column("changes")[i].values.to_numpy()
+                apart = _APART * (n + n * 100 // SIMILARITY_PERCENT)  # times _WHOLE, from any linked text
+                # Twice the shared changes, times _WHOLE: the partner of a text linked to the centre is not.
+                shared = _WHOLE * len(own) - _APART * (n - n_centre if linked else n + n_centre)
+                spare = len(own) - max(1, -(-shared // (2 * _WHOLE)))
+                few, many = (min(spare, apart // (parts * _WHOLE)) + 1 for parts in (2, 1))
+                if many < 1:
+                    continue
+                order = np.lexsort((own, counts[own % CHANGE_COUNTERS]))[:many]
+                rows.append(np.full(len(order), i))
+                changes.append(own[order])
+                at.append(np.arange(1, len(order) + 1))
+                first.append(at[-1] <= few)
+            if rows:
+                kept = batch.select(["doc_id", "component", "centre", "n", "linked"]).take(pa.array(np.concatenate(rows)))
+                lengths = pa.array(np.diff(batch.column("changes").offsets.to_numpy())[np.concatenate(rows)].astype(np.int64))
+                yield pa.record_batch([*kept.columns, lengths, *(pa.array(np.concatenate(x)) for x in (changes, at, first))],
+                                      names=[*kept.schema.names, "n_changes", "change", "at", "first"])
+    return rarest
+
+
 def _estimate(bits_a: str, bits_b: str) -> Column:
     """Similarity from packed low bits, of which unlike minima still share one in 16."""
     unlike = [f"bit_count(({x} | shiftrightunsigned({x}, 1) | shiftrightunsigned({x}, 2) | shiftrightunsigned({x}, 3))"
@@ -152,6 +222,42 @@ def _open_rows(crowded: DataFrame, joined: DataFrame, turn: int = 0) -> DataFram
     return labelled.join(split.where("low < high").drop("low", "high"), ["band", "key"])
 
 
+def _with_centres(rows: DataFrame) -> DataFrame:
+    """``doc_id, component, centre``: for every bucket the first text of the largest class that its
+    texts meet in any of their buckets, so that a text has few centres."""
+    bucket = ["band", "key"]
+    sizes = rows.select("doc_id", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    largest = F.max("pick").alias("pick")
+    met = rows.join(sizes, "component").withColumn("pick", F.struct("size", "component"))
+    for group in (bucket, ["doc_id"], bucket):
+        met = rows.join(met.groupBy(*group).agg(largest), group)
+    return met.select("doc_id", "component", F.col("pick.component").alias("centre")).distinct()
+
+
+def _links_by_changes(rows: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of texts to their centres, and the pairs ``a, b`` of different classes that share as many
+    changes as a link needs."""
+    centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
+    changed = _with_centres(rows).join(texts.select("doc_id", "text"), "doc_id").join(centres, "centre").select(
+        "doc_id", "component", "centre", "text", "centre_text").mapInArrow(
+        _changes, "doc_id long, component long, centre long, n long, n_centre long, linked boolean, changes array<long>").checkpoint()
+    slot = F.pmod("change", F.lit(CHANGE_COUNTERS)).alias("slot")
+    tally = changed.select(F.explode("changes").alias("change")).groupBy(slot).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(CHANGE_COUNTERS, np.int64)
+    counts[tally["slot"].to_numpy()] = tally["n"].to_numpy()
+    rare = changed.mapInArrow(_rare_changes(counts), "doc_id long, component long, centre long, n long, linked boolean,"
+                              " n_changes long, change long, at long, first boolean").checkpoint()
+    a, b = (rare.select("centre", "change", *(F.col(c).alias(f"{c}_{s}") for c in rare.columns if c not in ("centre", "change")))
+            for s in ("a", "b"))
+    could_link = F.expr(f"""component_a <> component_b AND NOT (linked_a AND linked_b)
+        AND (n_changes_b, doc_id_b) < (n_changes_a, doc_id_a)
+        AND 100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)
+        AND {_WHOLE} * (n_changes_a + n_changes_b - 2 * (1 + least(n_changes_a - at_a, n_changes_b - at_b))) <= {_APART} * (n_a + n_b)""")
+    pairs = a.join(b.where("first_b"), ["centre", "change"]).where(could_link).select(
+        F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+    return changed.where("linked AND doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), pairs
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of every row of ``docs`` (integer ``doc_id`` and ``text``; other columns are ignored).
 
@@ -178,7 +284,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowded = members.join(buckets.where("first < last"), ["band", "key"]).drop("last").checkpoint()
     involved = crowded.select("doc_id").distinct()
     stored = fresh_path(spark, "texts")
-    signed.select("doc_id", "n_shingles", "bands", "bits").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(
+    signed.select("doc_id", "n_shingles", "bits").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id",
     ).dropDuplicates(["doc_id"]).write.parquet(stored)
     texts = spark.read.parquet(stored)
@@ -201,14 +307,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
             confirmed(tried.distinct()))).checkpoint()
 
-    rows = _open_rows(crowded, joined).drop("centre").join(bits, "doc_id").checkpoint()
-    a, b = (rows.select("band", "key", F.col("doc_id").alias(s), F.col("component").alias(f"component_{s}"),
-                        F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"),
-                        F.slice("bands", 1, F.col("band")).alias(f"earlier_{s}")) for s in ("a", "b"))
-    # A pair counts in the first bucket that it shares.
-    first_met = F.expr("NOT exists(zip_with(earlier_a, earlier_b, (x, y) -> x = y), same -> same)")
-    across = a.join(b, ["band", "key"]).where(F.col("component_a") < F.col("component_b")).where(could_link).where(first_met)
-    links = _links(across.select("a", "b"), texts)
+    to_centres, pairs = _links_by_changes(_open_rows(crowded, joined).drop("centre").checkpoint(), texts)
+    links = to_centres.union(confirmed(pairs))
     if not links.isEmpty():
         joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)).checkpoint()
 

@@ -49,7 +49,8 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, shard string, size int").repartition(3)
 
 
-def test_near_duplicate_classes(docs, texts):
+def _shingles_and_classes(texts):
+    """Shingle set and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = (text or "").encode().lower().split()
@@ -66,8 +67,13 @@ def test_near_duplicate_classes(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 parent[y] = x
+    return sets, {i: find(i) for i in sets}
+
+
+def test_near_duplicate_classes(docs, texts):
+    sets, classes = _shingles_and_classes(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
+    assert got == {i: (len(s), classes[i], classes[i] == i) for i, s in sets.items()}
 
 
 def test_links_at_the_threshold_survive_a_low_estimate(spark):
@@ -80,6 +86,24 @@ def test_links_at_the_threshold_survive_a_low_estimate(spark):
     assert got == {i: i % 10_000 for i, _ in rows}
 
 
+def test_texts_around_a_class_join_it_only_by_true_links(spark):
+    # Made-up words. Copies of one text with one to 14 words changed or left out, many of them just short of
+    # the threshold to most others; some belong to the class only through another copy.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for doc_id in range(160):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 4, 5, 6, 8, 14])):
+            at = rng.randrange(0, len(words), 3)
+            words[at : at + 1] = rng.choice([[], ["and"], [f"n{rng.randrange(400)}"]])
+        rows.append((doc_id, " ".join(words)))
+    _, classes = _shingles_and_classes(dict(rows))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == classes
+    assert 10 < len(set(classes.values())) < 150
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
