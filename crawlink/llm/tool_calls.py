@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlink.operators.ordering import with_position
@@ -21,7 +21,39 @@ from crawlink.session import shared_dir
 #: An argument of the form {"$result": "<call id>"} stands for the result of that call.
 REFERENCE = "$result"
 _KINDS = {"string": "^STRING$", "integer": "^BIGINT$", "number": "^(BIGINT|DOUBLE|DECIMAL.*)$", "boolean": "^BOOLEAN$",
-          "object": "^OBJECT.*$", "array": "^ARRAY.*$"}
+          "object": "^OBJECT.*$", "array": "^ARRAY.*$", "null": "^VOID$"}
+# The id in JSON text without spare white space: up to the first quote that is not escaped.
+_REFERRED = r"""(?s)[{,]"\$result":"(.*?(?<!\\)(?:\\\\)*)\""""
+
+
+def _schema_problems(value: Column, schema: Mapping, path: str = "") -> Column:
+    """What a JSON value and all that is nested in it have against a schema, as an array of texts. A
+    reference stands for a value that is not known yet, so it has nothing against any schema."""
+    none = F.array().cast("array<string>")
+    text, kind = F.to_json(value), F.schema_of_variant(value)
+    inner = f"{path}." if path else ""
+    found = []
+    kinds = schema.get("type", [])
+    if kinds:
+        patterns = [_KINDS.get(k, ".*") for k in ([kinds] if isinstance(kinds, str) else kinds)]
+        found.append(F.when(~kind.rlike("|".join(patterns)), F.array(F.lit(f"wrong type {path}"))))
+    if "enum" in schema:
+        allowed = F.array(*(F.to_json(F.parse_json(F.lit(json.dumps(v)))) for v in schema["enum"])).cast("array<string>")
+        found.append(F.when(~F.array_contains(allowed, text), F.array(F.lit(f"not allowed {path}"))))
+    if "properties" in schema or "required" in schema:
+        fields = F.from_json(text, "map<string, variant>")
+        wanted, known = (F.array(*map(F.lit, schema.get(k, []))).cast("array<string>") for k in ("required", "properties"))
+        inside = [F.transform(F.array_except(wanted, F.map_keys(fields)), lambda k: F.concat(F.lit(f"missing {inner}"), k))]
+        if "properties" in schema:
+            inside.append(F.transform(F.array_except(F.map_keys(fields), known), lambda k: F.concat(F.lit(f"unexpected {inner}"), k)))
+        inside += [F.when(F.map_contains_key(fields, name), _schema_problems(fields[name], part, inner + name))
+                   for name, part in schema.get("properties", {}).items()]
+        found += [F.when(kind.startswith("OBJECT"), part) for part in inside]
+    if "items" in schema:
+        found.append(F.when(kind.startswith("ARRAY"), F.array_distinct(F.flatten(F.transform(
+            F.from_json(text, "array<variant>"), lambda v: _schema_problems(v, schema["items"], f"{path}[]"))))))
+    every = F.concat(none, *(F.coalesce(part, none) for part in found))
+    return F.when(text.startswith(f'{{"{REFERENCE}":"'), none).otherwise(every)
 
 
 def _waves(needs: DataFrame) -> DataFrame:
@@ -46,41 +78,33 @@ def link_tool_calls(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     """One row per tool call of ``events`` (``conv_id, turn, kind, call_id, name, content``).
 
     ``kind`` is ``call`` (``content``: JSON arguments) or ``result`` (``content``: its text); other
-    rows and columns are ignored. ``tools`` maps a tool's name to a schema with ``properties`` (name
-    to ``{"type": ...}``) and ``required`` names.
+    rows and columns are ignored. ``tools`` maps a tool's name to the JSON schema of its arguments, of
+    which ``type`` (one or a list), ``enum``, ``properties``, ``required`` and ``items`` are checked at
+    any depth. The schemas become part of the query plan.
 
     Returns ``conv_id, turn, call_id, name, wave, position, problems, answered, canonical``.
     ``position`` orders the calls of a conversation by wave, turn and id, calls without a wave last.
     ``problems`` lists, sorted: ``arguments are not an object``, ``cycle``, ``unknown tool``, and
-    ``missing``, ``unexpected`` or ``wrong type`` with the argument's name. ``canonical`` is JSON of
+    ``missing``, ``unexpected``, ``wrong type`` or ``not allowed`` with the argument's path, such as
+    ``filter.tags[]``. References count wherever they stand in the arguments. ``canonical`` is JSON of
     id, name, arguments (null if unreadable) and result. Of several results for an id the earliest
     counts. Repeated calls are kept apart and share a result. Calls without an id get no result.
     """
     spark = events.sparkSession
     shared_dir(spark)
-    schemas = {name: {"types": {k: _KINDS.get(v.get("type"), ".*") for k, v in tool.get("properties", {}).items()},
-                      "required": list(tool.get("required", []))} for name, tool in tools.items()}
-    known = F.from_json(F.lit(json.dumps(schemas)), "map<string, struct<types: map<string, string>, required: array<string>>>")
     calls = events.where("kind = 'call'").select(
         "conv_id", "turn", "call_id", "name", F.expr("try_parse_json(content)").alias("parsed")).select(
         "conv_id", "turn", "call_id", "name",
         F.expr("CASE WHEN schema_of_variant(parsed) LIKE 'OBJECT%' THEN to_json(parsed) END").alias("arguments"),
-    ).withColumn("fields", F.from_json("arguments", "map<string, variant>")).withColumn(
-        "tool", F.try_element_at(known, F.col("name")))
-    refers = F.expr(f"""filter(transform(map_values(fields),
-        v -> CASE WHEN schema_of_variant(v) LIKE 'OBJECT%' THEN try_variant_get(v, '$["{REFERENCE}"]', 'string') END),
-        r -> r IS NOT NULL)""")
-    problems = F.expr("""array_sort(concat(
-        CASE WHEN fields IS NULL THEN array('arguments are not an object') ELSE CAST(array() AS array<string>) END,
-        CASE WHEN tool IS NULL THEN array('unknown tool') ELSE CAST(array() AS array<string>) END,
-        CASE WHEN fields IS NULL OR tool IS NULL THEN CAST(array() AS array<string>) ELSE concat(
-            transform(array_except(tool.required, map_keys(fields)), k -> concat('missing ', k)),
-            transform(array_except(map_keys(fields), map_keys(tool.types)), k -> concat('unexpected ', k)),
-            transform(filter(array_intersect(map_keys(fields), map_keys(tool.types)),
-                             k -> NOT schema_of_variant(fields[k]) RLIKE tool.types[k]
-                                  AND schema_of_variant(fields[k]) NOT LIKE 'OBJECT<`$result`%'
-                                  AND schema_of_variant(fields[k]) NOT LIKE 'OBJECT<$result%'),
-                      k -> concat('wrong type ', k))) END))""")
+    )
+    refers = F.transform(F.regexp_extract_all("arguments", F.lit(_REFERRED)),
+                         lambda r: F.from_json(F.concat(F.lit('["'), r, F.lit('"]')), "array<string>")[0])
+    against = F.when(~F.coalesce(F.col("name").isin(list(tools)), F.lit(False)), F.array(F.lit("unknown tool")))
+    for name, schema in tools.items():
+        against = against.when(F.col("name") == name, _schema_problems(F.parse_json("arguments"), {"properties": {}, **schema}))
+    none = F.array().cast("array<string>")
+    problems = F.array_sort(F.concat(
+        F.when(F.col("arguments").isNull(), F.array(F.lit("arguments are not an object"))).otherwise(none), F.coalesce(against, none)))
     checked = calls.select("conv_id", "turn", "call_id", "name", "arguments", refers.alias("refers"),
                            problems.alias("problems")).checkpoint()
 

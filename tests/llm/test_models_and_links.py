@@ -62,6 +62,26 @@ def test_tool_calls_are_ordered_checked_and_answered(spark):
     assert link_tool_calls(events.limit(0), tools).count() == 0
 
 
+def test_nested_arguments_are_checked_and_searched_for_references(spark):
+    # The tool and its calls are made up for this test.
+    tools = {"find": {"type": "object", "properties": {
+        "q": {"type": ["string", "null"]}, "order": {"enum": ["up", "down", 1]},
+        "filter": {"type": "object", "required": ["by"], "properties": {
+            "by": {"type": "string"}, "tags": {"type": "array", "items": {"type": "integer"}}}}}}}
+    contents = {
+        "a": '{"q": null, "order": "up", "filter": {"by": "x", "tags": [1, 2]}}',
+        "b\\": '{"q": 1, "order": "left", "filter": {"tags": [1, "2", "3"], "z": 0}}',
+        'c"d': '{"filter": {"by": "x", "tags": [3, {"$result": "b\\\\"}]}, "order": 1}',
+        "e": '{"q": "{\\"$result\\":\\"a\\"}", "filter": {"by": {"$result": "c\\"d"}}}',
+    }
+    events = spark.createDataFrame([(1, i, "call", k, "find", v) for i, (k, v) in enumerate(contents.items())],
+                                   "conv_id long, turn long, kind string, call_id string, name string, content string")
+    rows = {r.call_id: r for r in link_tool_calls(events, tools).collect()}
+    assert {k: r.wave for k, r in rows.items()} == {"a": 0, "b\\": 0, 'c"d': 1, "e": 2}
+    assert rows["b\\"].problems == ["missing filter.by", "not allowed order", "unexpected filter.z", "wrong type filter.tags[]", "wrong type q"]
+    assert [rows[k].problems for k in ("a", 'c"d', "e")] == [[], [], []]
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     def day(n):
         return datetime.datetime(2024, 1, 1) + datetime.timedelta(days=n)
