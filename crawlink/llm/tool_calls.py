@@ -10,7 +10,7 @@ is DataFrame expressions; no conversation is ever gathered into one row or task.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,34 +26,45 @@ _KINDS = {"string": "^STRING$", "integer": "^BIGINT$", "number": "^(BIGINT|DOUBL
 _REFERRED = r"""(?s)[{,]"\$result":"(.*?(?<!\\)(?:\\\\)*)\""""
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _schema_problems(value: Column, schema: Mapping, path: str = "") -> Column:
     """What a JSON value and all that is nested in it have against a schema, as an array of texts. A
     reference stands for a value that is not known yet, so it has nothing against any schema."""
     none = F.array().cast("array<string>")
-    text, kind = F.to_json(value), F.schema_of_variant(value)
     inner = f"{path}." if path else ""
-    found = []
-    kinds = schema.get("type", [])
-    if kinds:
-        patterns = [_KINDS.get(k, ".*") for k in ([kinds] if isinstance(kinds, str) else kinds)]
-        found.append(F.when(~kind.rlike("|".join(patterns)), F.array(F.lit(f"wrong type {path}"))))
-    if "enum" in schema:
-        allowed = F.array(*(F.to_json(F.parse_json(F.lit(json.dumps(v)))) for v in schema["enum"])).cast("array<string>")
-        found.append(F.when(~F.array_contains(allowed, text), F.array(F.lit(f"not allowed {path}"))))
-    if "properties" in schema or "required" in schema:
-        fields = F.from_json(text, "map<string, variant>")
+
+    def joined(parts: list[Column]) -> Column:
+        return F.concat(none, *(F.coalesce(part, none) for part in parts))
+
+    def of_fields(fields: Column) -> Column:
         wanted, known = (F.array(*map(F.lit, schema.get(k, []))).cast("array<string>") for k in ("required", "properties"))
-        inside = [F.transform(F.array_except(wanted, F.map_keys(fields)), lambda k: F.concat(F.lit(f"missing {inner}"), k))]
+        parts = [F.transform(F.array_except(wanted, F.map_keys(fields)), lambda k: F.concat(F.lit(f"missing {inner}"), k))]
         if "properties" in schema:
-            inside.append(F.transform(F.array_except(F.map_keys(fields), known), lambda k: F.concat(F.lit(f"unexpected {inner}"), k)))
-        inside += [F.when(F.map_contains_key(fields, name), _schema_problems(fields[name], part, inner + name))
-                   for name, part in schema.get("properties", {}).items()]
-        found += [F.when(kind.startswith("OBJECT"), part) for part in inside]
-    if "items" in schema:
-        found.append(F.when(kind.startswith("ARRAY"), F.array_distinct(F.flatten(F.transform(
-            F.from_json(text, "array<variant>"), lambda v: _schema_problems(v, schema["items"], f"{path}[]"))))))
-    every = F.concat(none, *(F.coalesce(part, none) for part in found))
-    return F.when(text.startswith(f'{{"{REFERENCE}":"'), none).otherwise(every)
+            parts.append(F.transform(F.array_except(F.map_keys(fields), known), lambda k: F.concat(F.lit(f"unexpected {inner}"), k)))
+        return joined(parts + [F.when(F.map_contains_key(fields, name), _schema_problems(fields[name], part, inner + name))
+                               for name, part in schema.get("properties", {}).items()])
+
+    def of_kind(kind: Column) -> Column:
+        parts = []
+        kinds = schema.get("type", [])
+        if kinds:
+            patterns = [_KINDS.get(k, ".*") for k in ([kinds] if isinstance(kinds, str) else kinds)]
+            parts.append(F.when(~kind.rlike("|".join(patterns)), F.array(F.lit(f"wrong type {path}"))))
+        if "enum" in schema:
+            allowed = F.array(*(F.to_json(F.parse_json(F.lit(json.dumps(v)))) for v in schema["enum"])).cast("array<string>")
+            parts.append(F.when(~F.array_contains(allowed, F.to_json(value)), F.array(F.lit(f"not allowed {path}"))))
+        if "properties" in schema or "required" in schema:
+            parts.append(F.when(kind.startswith("OBJECT"), _once(F.from_json(F.to_json(value), "map<string, variant>"), of_fields)))
+        if "items" in schema:
+            parts.append(F.when(kind.startswith("ARRAY"), F.array_distinct(F.flatten(F.transform(
+                F.from_json(F.to_json(value), "array<variant>"), lambda v: _schema_problems(v, schema["items"], f"{path}[]"))))))
+        return F.when(kind.rlike(r"^OBJECT<`?\$result`?: STRING"), none).otherwise(joined(parts))
+
+    return _once(F.schema_of_variant(value), of_kind)
 
 
 def _waves(needs: DataFrame) -> DataFrame:
@@ -94,14 +105,14 @@ def link_tool_calls(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     shared_dir(spark)
     calls = events.where("kind = 'call'").select(
         "conv_id", "turn", "call_id", "name", F.expr("try_parse_json(content)").alias("parsed")).select(
-        "conv_id", "turn", "call_id", "name",
+        "conv_id", "turn", "call_id", "name", "parsed",
         F.expr("CASE WHEN schema_of_variant(parsed) LIKE 'OBJECT%' THEN to_json(parsed) END").alias("arguments"),
     )
     refers = F.transform(F.regexp_extract_all("arguments", F.lit(_REFERRED)),
                          lambda r: F.from_json(F.concat(F.lit('["'), r, F.lit('"]')), "array<string>")[0])
     against = F.when(~F.coalesce(F.col("name").isin(list(tools)), F.lit(False)), F.array(F.lit("unknown tool")))
     for name, schema in tools.items():
-        against = against.when(F.col("name") == name, _schema_problems(F.parse_json("arguments"), {"properties": {}, **schema}))
+        against = against.when(F.col("name") == name, _schema_problems(F.col("parsed"), {"properties": {}, **schema}))
     none = F.array().cast("array<string>")
     problems = F.array_sort(F.concat(
         F.when(F.col("arguments").isNull(), F.array(F.lit("arguments are not an object"))).otherwise(none), F.coalesce(against, none)))
