@@ -97,7 +97,9 @@ class CrawlDayCounts:
             pairs.where(F.col("day").isNotNull()).distinct().write.mode("overwrite").parquet(pairs_path)
         pairs = self.spark.read.schema(SHARD_DAYS_SCHEMA).parquet(pairs_path)
         _overwrite(_with_markers(rows, DOCUMENTS_SCHEMA, ["shard"]), f"{self.root}/documents", ["shard"])
-        dated = rows.where(F.col("error").isNull() & F.col("crawled_at").isNotNull())
+        # Read back from the store: the batch was compared with files that the write has just replaced.
+        written = restrict_partitions(self._read("documents", DOCUMENTS_SCHEMA), "shard", pairs).where(~F.col("marker"))
+        dated = written.where(F.col("error").isNull() & F.col("crawled_at").isNotNull())
         data = dated.select("source_key", "doc_id", F.lit(False).alias("marker"),
                             utc_date(F.col("crawled_at")).alias("day"), "shard")
         markers = pairs.select(F.lit(None).cast("string").alias("source_key"), F.lit(None).cast("bigint").alias("doc_id"),

@@ -4,6 +4,8 @@ import datetime
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from crawlink.plans.record_store import LinkedRecordStore
 from crawlink.streaming.counts import CrawlDayCounts
 from tests.golden import golden_inputs
@@ -42,3 +44,11 @@ def test_a_batch_is_redone_after_a_half_written_list_of_keys(spark, scratch):
         store.apply(1, inputs.document_lines, None)
         results.append(sorted(map(tuple, store.records().collect())))
     assert results[0] == results[1] and any(row[3] for row in results[0])
+
+
+def test_a_file_delivered_again_in_a_later_batch_replaces_its_documents(spark, scratch):
+    counter = CrawlDayCounts(spark, scratch)
+    counter.apply(0, _dump(spark, ["2025-01-01", "2025-01-01", "2025-01-02"]))
+    again = _dump(spark, ["2025-01-01", "2025-01-03"]).withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+    counter.apply(1, again)
+    assert {(str(r.day), r.documents) for r in counter.counts().collect()} == {("2025-01-01", 1), ("2025-01-03", 1)}
