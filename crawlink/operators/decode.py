@@ -30,6 +30,15 @@ _DOCUMENT_SCHEMA = (
 )
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column whose value is computed once per row.
+
+    Spark copies the expression of a plain column into every filter and join condition on it or on
+    columns made from it, which would split or parse each line many times. It refers to the output of
+    a generator instead."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -72,10 +81,9 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
     column and a JSON text column; ``split_ok`` says whether the line had exactly two fields.
     Error rows have null derived columns.
 
-    The JSON is parsed once into a column, and later steps refer to that column, so the plan
-    never repeats the parse."""
-    listed = F.from_json(_in_list(body), _DOCUMENT_SCHEMA, _STRICT_JSON)
-    parsed = F.when(_one_value(body) & (F.size(listed) == 1), F.get(listed, F.lit(0)))
+    The JSON is parsed once into a computed column, so that filters on the results never repeat the parse."""
+    listed = F.from_json(_in_list(F.col("_body")), _DOCUMENT_SCHEMA, _STRICT_JSON)
+    parsed = F.when(_one_value(F.col("_body")) & (F.size(listed) == 1), F.get(listed, F.lit(0)))
     doc = F.col("_doc")
     src = doc["_source"]
     # from_json may also fail on a valid object whose _source is not an object; only text that is
@@ -91,8 +99,7 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
     )
     ok = F.col("error").isNull()
     staged = (df.withColumn("_lead", lead).withColumn("_body", body).withColumn("_split_ok", split_ok)
-              .withColumn("_doc", F.when(F.col("_split_ok"), parsed))
-              .withColumn("error", error))
+              .transform(with_computed, "_doc", F.when(F.col("_split_ok"), parsed)).withColumn("error", error))
     return staged.select(
         *df.columns,
         "error",
@@ -138,7 +145,8 @@ def kept_fields(line: Column, shift: Column | int) -> Column:
 def split_extraction_columns(df: DataFrame, shift: Column | int, line: str = "line") -> DataFrame:
     """Add ``source_name, crawl_text, payload_text, error`` from a line after dropping ``shift``
     leading tab fields (a negative shift counts from the end)."""
-    staged = df.withColumn("_kept", kept_fields(F.col(line), shift)).withColumn("_key", F.split(F.get(F.col("_kept"), 0), ":", -1))
+    staged = with_computed(df, "_kept", kept_fields(F.col(line), shift))
+    staged = with_computed(staged, "_key", F.split(F.get(F.col("_kept"), 0), ":", -1))
     error = (F.when(F.size("_kept") != 2, F.lit(BAD_SPLIT))
              .when(F.size("_key") != 2, F.lit(BAD_KEY)))
     ok = F.col("error").isNull()
@@ -154,7 +162,7 @@ def split_extraction_columns(df: DataFrame, shift: Column | int, line: str = "li
 def split_key_only_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``source_name, crawl_text, payload_text, error`` for a key-only line: one field (no tab)
     holding exactly one colon. The payload is empty."""
-    staged = df.withColumn("_key", F.split(F.col(line), ":", -1))
+    staged = with_computed(df, "_key", F.split(F.col(line), ":", -1))
     error = (F.when(F.col(line).contains("\t"), F.lit(BAD_SPLIT))
              .when(F.size("_key") != 2, F.lit(BAD_KEY)))
     ok = F.col("error").isNull()
@@ -175,12 +183,12 @@ def resolve_extraction_keys(split: DataFrame, catalog_lookup: DataFrame) -> Data
     ``payload`` splits on every comma and keeps empty values. ``catalog_lookup`` must be the
     broadcast ``source_name, source_id_text`` table of :func:`crawlink.sources.catalog.catalog_lookup`.
     """
-    joined = split.join(catalog_lookup, "source_name", "left")
     ok = F.col("error").isNull()
+    keyed = with_computed(split, "crawl_key", F.when(ok, integer_or_text_key(F.col("crawl_text"))))
+    joined = keyed.join(catalog_lookup, "source_name", "left")
     unknown = json_string(F.concat(F.lit("unknownsourcename_"), F.col("source_name")))
     return (
         joined.withColumn("source_key", F.when(ok, F.coalesce(F.col("source_id_text"), unknown)))
-        .withColumn("crawl_key", F.when(ok, integer_or_text_key(F.col("crawl_text"))))
         .withColumn("payload", F.when(ok, F.split(F.col("payload_text"), ",", -1)))
         .drop("source_id_text")
     )

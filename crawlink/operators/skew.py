@@ -1,7 +1,7 @@
 """Heavy link keys, found in one pass with bounded memory per task.
 
 Each task keeps a Misra-Gries summary of at most ``capacity`` counters. A batch of rows is first
-counted exactly (one vectorised ``value_counts``), merged into the summary, and the merged
+counted exactly (one vectorised grouping), merged into the summary, and the merged
 summary is cut back to ``capacity`` counters by subtracting the ``capacity + 1``-th largest count
 from all of them. Every count then underestimates the true count by at most ``rows / (capacity +
 1)`` of that task, and the per-task summaries add up: summing them over tasks (a tiny
@@ -16,11 +16,13 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from crawlink.session import shared_dir
 
@@ -31,28 +33,32 @@ DEFAULT_CAPACITY = 2000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+def _counted(counts: pa.Table, keys: list[str]) -> pa.Table:
+    """Counts of equal keys added up."""
+    return counts.group_by(keys).aggregate([("count", "sum")]).rename_columns([*keys, "count"])
+
+
+def _reduce(counts: pa.Table, capacity: int) -> pa.Table:
     if len(counts) <= capacity:
         return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+    largest = pc.take(counts["count"], pc.select_k_unstable(counts["count"], capacity + 1, [("count", "descending")]))
+    reduced = pc.subtract(counts["count"], largest[-1])
+    return counts.set_column(counts.num_columns - 1, "count", reduced).filter(pc.greater(reduced, 0))
 
 
-def _summaries(batches: Iterator[pd.DataFrame], keys: list[str], capacity: int) -> Iterator[pd.DataFrame]:
-    summary: pd.Series | None = None
+def _summaries(batches: Iterator[pa.RecordBatch], keys: list[str], capacity: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    summary: pa.Table | None = None
     rows = 0
     for batch in batches:
-        if batch.empty:
-            continue
-        rows += len(batch)
-        counts = batch.groupby(keys, dropna=False, sort=False).size()
-        summary = counts if summary is None else summary.add(counts, fill_value=0)
-        summary = _reduce(summary, capacity)
-    if summary is not None and len(summary):
-        yield summary.rename("count").astype("int64").reset_index().assign(rows=0)
+        rows += batch.num_rows
+        ones = pa.table([*batch.columns, pa.repeat(pa.scalar(1, pa.int64()), batch.num_rows)], [*keys, "count"])
+        counts = _counted(ones, keys)
+        summary = _reduce(counts if summary is None else _counted(pa.concat_tables([summary, counts]), keys), capacity)
+    if summary is not None:
+        zeros = pa.repeat(pa.scalar(0, pa.int64()), len(summary))
+        yield from summary.append_column("rows", zeros).cast(schema).combine_chunks().to_batches()
     # The row total travels in a row of its own, so cutting the summary cannot lose it.
-    yield pd.DataFrame({**{k: [None] for k in keys}, "count": [0], "rows": [rows]})
+    yield pa.RecordBatch.from_pylist([{"count": 0, "rows": rows}], schema)
 
 
 def heavy_key_summary(df: DataFrame, keys: Sequence[str], capacity: int = DEFAULT_CAPACITY) -> DataFrame:
@@ -65,7 +71,8 @@ def heavy_key_summary(df: DataFrame, keys: Sequence[str], capacity: int = DEFAUL
     )
     # Rows with a missing key part are counted in N but never reported as a key.
     shared_dir(df.sparkSession)
-    per_task = df.select(*keys).mapInPandas(lambda it: _summaries(it, keys, capacity), schema).checkpoint()
+    arrow = to_arrow_schema(schema)
+    per_task = df.select(*keys).mapInArrow(lambda it: _summaries(it, keys, capacity, arrow), schema).checkpoint()
     total = per_task.agg(F.sum("rows")).first()[0] or 0
     merged = per_task.where("count > 0").groupBy(*keys).agg(F.sum("count").alias("approx_rows"))
     return merged.withColumn("total_rows", F.lit(total).cast("long"))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlink.session import shared_dir
 from crawlink.sources.tables import read_table
 
 # Files whose latest copies every task may hold in memory, at some 200 bytes each.
@@ -34,9 +35,11 @@ def latest_copies(lines: DataFrame) -> DataFrame:
 def current_lines(lines: DataFrame) -> DataFrame:
     """Current content of every file: its latest copy, each line once, columns unchanged.
 
-    Runs one small job over the narrow columns. Lines are shuffled only for files listed more than
+    Runs one small job over the narrow columns and keeps its table of copies in the shared folder, so
+    that later reads of the lines don't repeat it. Lines are shuffled only for files listed more than
     once, or if there are too many files for every task to know their latest copies."""
-    copies = latest_copies(lines)
+    shared_dir(lines.sparkSession)
+    copies = latest_copies(lines).checkpoint()
     found = copies.agg(F.count(F.lit(1)).alias("files"), F.min(F.when(F.col("repeated"), F.col("shard"))).alias("first"),
                        F.max(F.when(F.col("repeated"), F.col("shard"))).alias("last")).first()
     if found.files <= BROADCAST_FILES:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from crawlink.operators.decode import decode_document_columns, kept_fields, utc_time
 from crawlink.operators.skew import heavy_keys
+from crawlink.plans import decoded
 from crawlink.plans.incremental import _window, landing_cutoffs
+from tests.golden import golden_inputs
 
 GOOD = '{"_source":{"sources_id":1,"incoming_id":2,"id":3,"url":"u","crawled_at":"2025-01-01T10:00:00"}}'
 
@@ -50,3 +52,12 @@ def test_equally_rare_keys_are_not_reported_as_heavy(spark):
     rows = spark.range(100_000).select(F.when(F.col("id") < 2000, "hot").otherwise(F.concat(F.lit("k"), "id")).alias("k"))
     found = heavy_keys(rows.repartition(4), ["k"], 0.01).collect()
     assert [(r.k, r.total_rows) for r in found] == [("hot", 100_000)]
+
+
+def test_filters_on_decoded_columns_do_not_repeat_the_parsing(spark):
+    inputs = golden_inputs(spark)
+    docs = decoded.valid(decoded.document_rows(inputs.document_lines, current=True))
+    lines = decoded.valid(decoded.extraction_rows(inputs.extraction_lines, inputs.feed_specs, inputs.source_catalog, current=True))
+    for rows, parse in ((docs, "from_json("), (lines, "slice(")):
+        plan = rows.where("source_key IS NOT NULL AND crawl_key IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(parse) == 1
