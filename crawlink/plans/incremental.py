@@ -23,7 +23,7 @@ from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
 from crawlink.session import fresh_child, fresh_path, list_names, path_exists, read_small_file, write_small_file
-from crawlink.sources.lines import select_feeds
+from crawlink.sources.lines import current_lines, select_feeds
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENT_TABLE_COLUMNS = ["shard", "line_no", "landed_at", "source_key", "crawl_key", "doc_id", "url", "crawled_at"]
@@ -37,7 +37,8 @@ DOCUMENT_VERSION_SCHEMA = T.StructType([
 
 
 def _overwrite_shards(df: DataFrame, path: str, partitions: Sequence[str] = ("shard",)) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions that ``df`` has rows of, each written by one task or a few."""
+    (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
@@ -265,9 +266,15 @@ class Stopped(RuntimeError):
     """The run was stopped on request after a number of batches."""
 
 
+# Batches of one run at most. Each reads all documents, so with a fixed number of files per batch the
+# work would grow with the square of the input.
+MAX_BATCHES = 8
+
+
 def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batch: int = 8,
                         stop_after: int | None = None) -> None:
-    """Link one feed batch by batch of whole shards into ``out/records`` (partitioned by feed and
+    """Link one feed batch by batch of whole shards (about ``shards_per_batch``, more if that took over
+    :data:`MAX_BATCHES` batches) into ``out/records`` (partitioned by feed and
     shard), recording each finished batch's shards in ``out/finished``. A restart skips finished
     shards; a batch that ran without being recorded is redone and replaces its own rows.
 
@@ -284,21 +291,27 @@ def run_link_in_batches(inputs: LinkInputs, feed: str, out: str, shards_per_batc
     count = remaining.count()
     if count == 0:
         return
-    batches = max(1, math.ceil(count / shards_per_batch))
+    batches = min(math.ceil(count / shards_per_batch), MAX_BATCHES)
     plan_path = fresh_child(f"{out}/plans", "run")
     remaining.withColumn("batch", F.pmod(F.xxhash64("shard"), F.lit(batches))).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     docs = decoded.valid(decoded.document_rows(inputs.document_lines)).select(
         "shard", "line_no", "source_key", "crawl_key", "doc_id", "url").persist()
+    lines = current_lines(lines)
+
+    def decoded_lines(shards: DataFrame) -> DataFrame:
+        chosen = lines.join(shards, "shard", "left_semi")
+        rows = decoded.extraction_rows(chosen, inputs.feed_specs, inputs.source_catalog, [feed], current=True)
+        return decoded.valid(rows).select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
+
     try:
+        # One split of heavy keys serves all batches: it decides how rows are dealt out, not what they are.
+        hot = plan_hot_keys(decoded_lines(plan.select("shard")), docs)
         for number in range(batches):
             if stop_after is not None and number >= stop_after:
                 raise Stopped(f"stopped after {stop_after} batches")
             shards = plan.where(F.col("batch") == number).select("shard")
-            chosen = lines.join(shards, "shard", "left_semi")
-            ext = decoded.valid(decoded.extraction_rows(chosen, inputs.feed_specs, inputs.source_catalog, [feed]))
-            ext = ext.select("feed", "shard", "line_no", "source_key", "crawl_key", "payload")
-            linked = link_extractions(ext, docs, plan_hot_keys(ext, docs))
+            linked = link_extractions(decoded_lines(shards), docs, hot)
             records = keyed_records(linked, inputs.source_catalog)
             _overwrite_shards(records.select("line_no", "matched", "key", "value", "feed", "shard"),
                               f"{out}/records", ("feed", "shard"))

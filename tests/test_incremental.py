@@ -1,11 +1,15 @@
 """Laws of the incremental jobs."""
 
 import collections
+import dataclasses
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from crawlink.plans import decoded, incremental
 from crawlink.session import fresh_path
+from tests.golden import golden_inputs
 
 
 def _multiset(df):
@@ -80,3 +84,15 @@ def test_redelivered_shards_flag_changed_copies(spark):
         .selectExpr("shard", "line_no", "cast(landed_at as timestamp) as landed_at", "line")
     got = {r.shard: (r.copies, r.changed) for r in _redelivered(lines, "extraction_lines").collect()}
     assert got == {"a.tsv": (2, False), "b.tsv": (2, True)}
+
+
+def test_many_feed_files_make_a_bounded_number_of_batches(spark, scratch):
+    inputs = golden_inputs(spark)
+    # Made-up feed: every line of the golden case in twelve files.
+    names = F.explode(F.sequence(F.lit(1), F.lit(12)))
+    lines = inputs.extraction_lines.withColumn("n", names).withColumn("shard", F.format_string("%s-%d", "shard", "n")).drop("n")
+    feed = lines.first().feed
+    incremental.run_link_in_batches(dataclasses.replace(inputs, extraction_lines=lines), feed, scratch, shards_per_batch=1)
+    plan = spark.read.parquet(f"{scratch}/plans/*")
+    assert plan.count() == 12 and plan.agg(F.max("batch")).first()[0] < incremental.MAX_BATCHES
+    assert spark.read.parquet(f"{scratch}/records").groupBy("shard").count().select("count").distinct().count() == 1
