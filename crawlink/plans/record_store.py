@@ -90,7 +90,9 @@ def _with_markers(rows: DataFrame, schema: T.StructType, partition: list[str]) -
 
 
 def _overwrite(df: DataFrame, path: str, partition: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions that ``df`` has rows of. Rows of a partition meet in one task first (in a few
+    where they are many), or every task would write a file into every partition."""
+    (df.hint("rebalance", *partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition).parquet(path))
 
 

@@ -3,10 +3,11 @@
 import datetime
 import json
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
-from crawlink.plans.record_store import LinkedRecordStore
+from crawlink.plans.record_store import LinkedRecordStore, _overwrite
 from crawlink.streaming.counts import CrawlDayCounts
 from tests.golden import golden_inputs
 
@@ -52,3 +53,9 @@ def test_a_file_delivered_again_in_a_later_batch_replaces_its_documents(spark, s
     again = _dump(spark, ["2025-01-01", "2025-01-03"]).withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
     counter.apply(1, again)
     assert {(str(r.day), r.documents) for r in counter.counts().collect()} == {("2025-01-01", 1), ("2025-01-03", 1)}
+
+
+def test_a_store_keeps_one_file_per_delivered_file(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id % 4 AS shard", "id")
+    _overwrite(rows, f"{scratch}/store", ["shard"])
+    assert sorted(len(list(pathlib.Path(scratch, "store", f"shard={i}").glob("*.parquet"))) for i in range(4)) == [1] * 4
