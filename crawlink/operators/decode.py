@@ -83,7 +83,7 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
 
     The JSON is parsed once into a computed column, so that filters on the results never repeat the parse."""
     listed = F.from_json(_in_list(F.col("_body")), _DOCUMENT_SCHEMA, _STRICT_JSON)
-    parsed = F.when(_one_value(F.col("_body")) & (F.size(listed) == 1), F.get(listed, F.lit(0)))
+    parsed = F.when(_one_value(F.col("_body")) & (F.size("_listed") == 1), F.get(F.col("_listed"), F.lit(0)))
     doc = F.col("_doc")
     src = doc["_source"]
     # from_json may also fail on a valid object whose _source is not an object; only text that is
@@ -99,7 +99,8 @@ def decode_document_json(df: DataFrame, lead: Column, body: Column, split_ok: Co
     )
     ok = F.col("error").isNull()
     staged = (df.withColumn("_lead", lead).withColumn("_body", body).withColumn("_split_ok", split_ok)
-              .transform(with_computed, "_doc", F.when(F.col("_split_ok"), parsed)).withColumn("error", error))
+              .transform(with_computed, "_listed", F.when(F.col("_split_ok"), listed))
+              .transform(with_computed, "_doc", parsed).withColumn("error", error))
     return staged.select(
         *df.columns,
         "error",
