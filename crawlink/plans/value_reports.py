@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.functions.records import NO_URL_KEY
@@ -93,22 +93,22 @@ CLUSTER_FEEDS = ("phone", "email")
 
 def shared_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Matched documents grouped into components connected by a shared phone number or e-mail
-    address: ``doc_id, cluster_id`` (smallest id in the component), ``size``."""
+    address: ``doc_id, cluster_id`` (smallest id in the component), ``size``.
+
+    The documents of a link key hold the same values, so each is tied to the first document of its key, and
+    that one to the first document of each value. No document is paired with every value or every other
+    document, and all links are between plain ids."""
     _, ext, good = _sides(spark, folder, CLUSTER_FEEDS)
     shared_dir(spark)
-    held = _key_values(ext).join(good.select(*KEYS).distinct(), KEYS, "left_semi").checkpoint()
-
-    def node(kind: int, doc_id: Column | None, *text: str) -> Column:
-        number = F.lit(0).cast("long") if doc_id is None else doc_id
-        return F.struct(F.lit(kind).alias("kind"), number.alias("doc_id"), F.concat_ws("\x01", *text).alias("text"))
-
-    # Documents and values both hang on their link key, so no document is paired with every value. The
-    # nodes of documents come first, and the smallest node of a component is its smallest document.
-    key = node(1, None, *KEYS)
-    documents = good.join(held.select(*KEYS).distinct(), KEYS, "left_semi").select(node(0, F.col("doc_id")).alias("a"), key.alias("b"))
-    values = held.select(key.alias("a"), node(2, None, "feed", "value").alias("b"))
-    labels = link_components(documents.union(values)).where("node.kind = 0").select(
-        "node.doc_id", F.col("component.doc_id").alias("cluster_id")).checkpoint()
+    documents = good.select(*KEYS, "doc_id").distinct().checkpoint()
+    firsts = documents.groupBy(*KEYS).agg(F.min("doc_id").alias("first"))
+    held = _key_values(ext).join(firsts, KEYS).checkpoint()
+    of_keys = documents.join(held.select(*KEYS, "first").distinct(), KEYS).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    value = ["feed", "value"]
+    holders = held.select(*value, "first").distinct()
+    of_values = holders.join(holders.groupBy(*value).agg(F.min("first").alias("b")), value).select(F.col("first").alias("a"), "b")
+    labels = link_components(of_keys.union(of_values).distinct().checkpoint()).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster_id")).checkpoint()
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster_id").select("doc_id", "cluster_id", "size")
 

@@ -60,3 +60,10 @@ def test_shared_value_clusters_match_union_find(spark, data_root):
     want = _union_find(pairs)
     got = {r.doc_id: (r.cluster_id, r.size) for r in vr.shared_value_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_clusters_are_built_from_links_between_documents(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(vr, "link_components", lambda links: seen.append(links.dtypes) or link_components(links))
+    vr.shared_value_clusters(spark, os.path.join(data_root, "sf0.001"))
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]
