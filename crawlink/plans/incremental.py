@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlink.operators.link import link_extractions, plan_hot_keys
+from crawlink.operators.link import KEYS, link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
 from crawlink.plans.reference_sql import with_base
-from crawlink.session import fresh_child, fresh_path, list_names, path_exists, read_small_file, write_small_file
+from crawlink.session import fresh_child, fresh_path, list_names, path_exists, read_small_file, shared_dir, write_small_file
 from crawlink.sources.lines import current_lines, select_feeds
 from crawlink.sources.tables import LinkInputs
 
@@ -360,15 +360,38 @@ def records_with_documents_by(inputs: LinkInputs, feed: str, cutoff: str | None)
     return keyed_records(linked, inputs.source_catalog)
 
 
+def keys_with_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The link keys whose documents (id and URL, with repeats) are not the same in both sets."""
+    columns = [*KEYS, "doc_id", "url"]
+    signed = before.select(*columns, F.lit(-1).alias("n")).unionByName(after.select(*columns, F.lit(1).alias("n")))
+    keyed = signed.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull())
+    return keyed.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0").select(*KEYS).distinct()
+
+
 def link_changes_between_cutoffs(spark: SparkSession, folder: str, feed: str = "phone",
                                  t1: str | None = None, t2: str | None = None) -> DataFrame:
     """Linked records that appear (``added``) or disappear (``removed``) when the dumps landed
     by ``t2`` replace those landed by ``t1``, as a multiset difference. ``t1`` defaults to the
-    median dump landing time, ``t2`` to no cutoff."""
+    median dump landing time, ``t2`` to no cutoff.
+
+    The records of a line depend on the documents on its key alone, so lines are linked, to the documents of
+    either time, on the keys whose documents changed. Both sides are decoded once."""
     inputs = decoded.inputs(spark, folder)
+    shared_dir(spark)
     if t1 is None:
         t1 = landing_cutoffs(inputs.document_lines, 2)[0]
-    return record_changes(records_with_documents_by(inputs, feed, t1), records_with_documents_by(inputs, feed, t2))
+    before, after = (
+        decoded.valid(decoded.document_rows(documents_landed_by(inputs.document_lines, cutoff)))
+        .select("shard", "line_no", *KEYS, "doc_id", "url").checkpoint() for cutoff in (t1, t2))
+    keys = keys_with_changes(before, after).checkpoint()
+    ext = decoded.valid(decoded.extraction_rows(inputs.extraction_lines, inputs.feed_specs, inputs.source_catalog, [feed]))
+    lines = ext.select("feed", "shard", "line_no", *KEYS, "payload").join(keys, KEYS, "left_semi").checkpoint()
+
+    def records(documents: DataFrame) -> DataFrame:
+        changed = documents.join(keys, KEYS, "left_semi")
+        return keyed_records(link_extractions(lines, changed, plan_hot_keys(lines, changed)), inputs.source_catalog)
+
+    return record_changes(records(before), records(after))
 
 
 def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -96,3 +96,12 @@ def test_many_feed_files_make_a_bounded_number_of_batches(spark, scratch):
     plan = spark.read.parquet(f"{scratch}/plans/*")
     assert plan.count() == 12 and plan.agg(F.max("batch")).first()[0] < incremental.MAX_BATCHES
     assert spark.read.parquet(f"{scratch}/records").groupBy("shard").count().select("count").distinct().count() == 1
+
+
+def test_only_keys_whose_documents_changed_are_linked_again(spark):
+    # Made-up documents: one stays, one comes twice, one changes its URL, one goes, one has no whole key.
+    columns = "source_key string, crawl_key string, doc_id bigint, url string"
+    before = [("1", "1", 1, "a"), ("1", "2", 2, None), ("1", "3", 3, "c"), ("1", "4", 4, "d"), ("1", None, 5, "e")]
+    after = [("1", "1", 1, "a"), ("1", "2", 2, None), ("1", "2", 2, None), ("1", "3", 3, "x")]
+    keys = incremental.keys_with_changes(spark.createDataFrame(before, columns), spark.createDataFrame(after, columns))
+    assert sorted(r.crawl_key for r in keys.collect()) == ["2", "3", "4"]
