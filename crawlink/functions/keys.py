@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 # An integer as the line format writes it: ASCII digits, an optional sign, surrounding spaces.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
+# Text that stands in JSON as it is: printable ASCII without quotes and backslashes.
+PLAIN_TEXT = r"^[ !#-\[\]-~]*\z"
+
 
 def json_string(text: Column) -> Column:
-    """The JSON string literal of a text column, quotes and escapes included."""
-    return F.to_json(text.cast("variant"))
+    """The JSON string literal of a text column, quotes and escapes included. Text without anything to
+    escape, the bulk of it, is only put in quotes."""
+    quoted = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(text.rlike(PLAIN_TEXT), quoted).otherwise(F.to_json(text.cast("variant")))
 
 
 def integer_or_text_key(text: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.functions.records import record_fields
+from crawlink.functions.records import json_object, record_members
 from crawlink.operators.decode import kept_fields, split_extraction_columns
 from crawlink.operators.resolve import with_source_name
 from crawlink.operators.shape import keyed_records
@@ -60,7 +60,7 @@ def sparse_record(spark: SparkSession, folder: str) -> DataFrame:
     inputs = decoded.inputs(spark, folder)
     linked, _, _ = linked_rows(inputs, payload_feed_names(inputs.feed_specs))
     named = with_source_name(linked, inputs.source_catalog)
-    return named.select("feed", "shard", "line_no", F.to_json(record_fields(
+    return named.select("feed", "shard", "line_no", json_object(*record_members(
         F.col("source_key"), F.col("source_name_out"), F.col("crawl_key"), F.col("doc_id"), F.col("url"))).alias("value"))
 
 
