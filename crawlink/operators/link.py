@@ -18,6 +18,10 @@ the key's documents; those empty matches are dropped, which is exact because the
 every line matches in some bucket. Fewer keys than partitions can be above the average of either
 side, so the list is bounded; it is collected once and embedded in the plan as a literal, and both
 sides of the join always agree on it.
+
+Size. The histogram also gives the number of linked rows. Where the session's shuffle partitions would get
+more than :data:`PARTITION_ROWS` of them each, the join runs in more partitions, so that the memory of a
+task does not grow with the input.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ from crawlink.session import shared_dir
 KEYS = ["source_key", "crawl_key"]
 DOCUMENT_COLUMNS = ["doc_id", "url"]
 
+# Linked rows per join partition at most; sorting them with their records takes some hundred megabytes.
+PARTITION_ROWS = 500_000
+
 LINES = "lines"
 DOCUMENTS = "documents"
 
@@ -49,18 +56,33 @@ class HotKey:
     others: int = 1
 
 
-def hot_key_loads(extractions: DataFrame, documents: DataFrame, partitions: int) -> DataFrame:
-    """The keys that the link splits when it runs with ``partitions``: ``source_key, crawl_key, lines,
-    documents, linked_rows, above_load, buckets, side, others``.
+class HotKeys(list):
+    """The :class:`HotKey` entries of a link, and the ``partitions`` it needs if those that the session
+    shuffles to are too few."""
 
-    ``above_load`` marks keys with more linked rows than the average partition. The others are heavy
-    in documents that no or few lines refer to."""
+    partitions: int | None = None
+
+
+def key_loads(extractions: DataFrame, documents: DataFrame) -> DataFrame:
+    """The histogram of both sides: ``source_key, crawl_key, lines, documents, linked_rows``, stored."""
     shared_dir(extractions.sparkSession)
     keyed = F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()
     lines, docs = (rows.where(keyed).groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
                    for rows, name in ((extractions, "lines"), (documents, "documents")))
-    loads = lines.join(docs, KEYS, "full").fillna(0, ["lines", "documents"]).withColumn(
+    return lines.join(docs, KEYS, "full").fillna(0, ["lines", "documents"]).withColumn(
         "linked_rows", F.col("lines") * F.greatest("documents", F.lit(1))).checkpoint()
+
+
+def hot_key_loads(extractions: DataFrame, documents: DataFrame, partitions: int) -> DataFrame:
+    """The keys that the link splits when it runs with ``partitions``: ``source_key, crawl_key, lines,
+    documents, linked_rows, above_load, buckets, side, others``.
+
+    ``above_load`` marks keys with more linked rows than the average partition. The others are heavy
+    in documents that no or few lines refer to."""
+    return _hot(key_loads(extractions, documents), partitions)
+
+
+def _hot(loads: DataFrame, partitions: int) -> DataFrame:
     total = loads.agg(F.sum("linked_rows").alias("linked"), F.sum("documents").alias("documents")).first()
     linked_load, document_load = (max(1.0, (n or 0) / partitions) for n in total)
     above = F.col("linked_rows") > linked_load
@@ -74,13 +96,19 @@ def hot_key_loads(extractions: DataFrame, documents: DataFrame, partitions: int)
 
 
 def plan_hot_keys(extractions: DataFrame, documents: DataFrame, partitions: int | None = None) -> list[HotKey]:
-    """The split of every key that :func:`hot_key_loads` finds, for as many partitions as the session
-    shuffles to unless given."""
+    """The split of every key that :func:`hot_key_loads` finds, for ``partitions``. By default these are as
+    many as the session shuffles to, or more if each would get over :data:`PARTITION_ROWS` linked rows."""
+    loads, needed = key_loads(extractions, documents), None
     if partitions is None:
         partitions = int(extractions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = hot_key_loads(extractions, documents, partitions).where("buckets > 1").collect()
-    return sorted((HotKey(r.source_key, r.crawl_key, r.buckets, r.side, r.others) for r in rows),
-                  key=lambda h: (h.source_key, h.crawl_key))
+        linked = loads.agg(F.sum("linked_rows")).first()[0] or 0
+        if linked > partitions * PARTITION_ROWS:
+            partitions = needed = -(-linked // PARTITION_ROWS)
+    rows = _hot(loads, partitions).where("buckets > 1").collect()
+    hot = HotKeys(sorted((HotKey(r.source_key, r.crawl_key, r.buckets, r.side, r.others) for r in rows),
+                         key=lambda h: (h.source_key, h.crawl_key)))
+    hot.partitions = needed
+    return hot
 
 
 def _hot_table(spark: SparkSession, hot: Sequence[HotKey]) -> DataFrame:
@@ -136,8 +164,10 @@ def link_extractions(
     document rows without error (``shard, line_no, source_key, crawl_key, doc_id, url``). Adds
     ``document_columns`` and ``joined`` to every extraction column; a null key half matches nothing. ``hot``
     is the split of :func:`plan_hot_keys`; with none the join is a plain shuffle join.
-    ``partitions`` fixes the number of join partitions; by default adaptive execution sizes them.
+    ``partitions`` fixes the number of join partitions; by default adaptive execution sizes them, unless the
+    plan found that it takes more.
     """
+    partitions = partitions or getattr(hot, "partitions", None)
     docs = documents.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).select(
         "shard", "line_no", *KEYS, *document_columns)
     ext, docs = bucketed(extractions, docs, _keep_keys_with_documents(docs, hot or []))
