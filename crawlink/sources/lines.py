@@ -24,10 +24,11 @@ BROADCAST_FILES = 200_000
 
 def latest_copies(lines: DataFrame) -> DataFrame:
     """One row per file: ``shard``, the ``landed_at`` of its latest copy, and whether that copy is
-    ``repeated``, so some line number occurs twice. Line numbers are compared as bitmaps."""
-    seen = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
-    blocks = lines.groupBy("shard", "landed_at", F.bitmap_bucket_number("line_no").alias("block")).agg(
-        (F.count(F.lit(1)) > seen).alias("repeated"))
+    ``repeated``, so some line number occurs twice. Each block of 64 line numbers is compared as the bits
+    of one integer, which Spark aggregates by hash, without sorting the lines."""
+    seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(line_no & 63 AS int))")))
+    blocks = lines.groupBy("shard", "landed_at", F.shiftright("line_no", 6).alias("block")).agg(
+        (F.count(F.lit(1)) > F.coalesce(seen, F.lit(0))).alias("repeated"))
     copies = blocks.groupBy("shard", "landed_at").agg(F.max("repeated").alias("repeated"))
     return copies.groupBy("shard").agg(F.max(F.struct("landed_at", "repeated")).alias("last")).select("shard", "last.*")
 
