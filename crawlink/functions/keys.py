@@ -28,10 +28,12 @@ def json_string(text: Column) -> Column:
 def integer_or_text_key(text: Column) -> Column:
     """Key literal of a key half written as text: ASCII digits with an optional sign and
     surrounding spaces, within 64 bits, become the plain integer (``007`` and ``+7`` give ``7``);
-    anything else, the empty text included, stays a quoted JSON string of the text unchanged."""
+    anything else, the empty text included, stays a quoted JSON string of the text unchanged. An
+    integer in its plain form, the bulk of them, is taken as it is."""
+    plain = F.when(text.try_cast("bigint").cast("string") == text, text)
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     parsed = F.when(text.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
-    return F.coalesce(parsed.cast("string"), json_string(text))
+    return F.coalesce(plain, parsed.cast("string"), json_string(text))
 
 
 def variant_key(value: Column) -> Column:

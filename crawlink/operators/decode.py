@@ -35,8 +35,9 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
     Spark copies the expression of a plain column into every filter and join condition on it or on
     columns made from it, which would split or parse each line many times. It refers to the output of
-    a generator instead."""
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    a generator instead. The generator only passes on a value computed before it, since Spark interprets
+    the expressions inside generators where it compiles those of plain columns."""
+    return df.withColumn("_value", value).select(*df.columns, F.explode(F.array("_value")).alias(name))
 
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from crawlink.operators.decode import with_computed
 from crawlink.sources.lines import current_lines, latest_copies
 
 
@@ -18,3 +19,10 @@ def test_copies_are_compared_without_sorting_lines(spark):
     assert sorted((r.shard, r.line_no) for r in current_lines(lines).collect()) == [("a", 1), ("a", 70), ("b", 1), ("b", 65), ("b", 129), ("c", 1)]
     by_line = plan_of(copies).splitlines()
     assert not [row for row in by_line if "SortAggregate" in row and "line_no" in row]
+
+
+def test_computed_columns_are_compiled(spark):
+    computed = with_computed(spark.range(3).select(F.col("id").cast("string").alias("text")), "parts", F.split("text", ","))
+    generate = next(row for row in plan_of(computed).splitlines() if "Generate" in row)
+    assert "split" not in generate
+    assert [r.parts for r in computed.collect()] == [["0"], ["1"], ["2"]]
