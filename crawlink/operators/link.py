@@ -29,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,8 +115,9 @@ def plan_hot_keys(extractions: DataFrame, documents: DataFrame, partitions: int
 def _hot_table(spark: SparkSession, hot: Sequence[HotKey]) -> DataFrame:
     """Per hot key: parts that lines and documents are dealt to."""
     parts = [(h.buckets // h.others, h.others) if h.side == LINES else (h.others, h.buckets // h.others) for h in hot]
-    return spark.createDataFrame([(h.source_key, h.crawl_key, *p) for h, p in zip(hot, parts)],
-                                 "source_key string, crawl_key string, line_parts long, document_parts long")
+    rows = [{"source_key": h.source_key, "crawl_key": h.crawl_key, "line_parts": p[0], "document_parts": p[1]} for h, p in zip(hot, parts)]
+    # An Arrow table needs no Python workers to be read.
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _keep_keys_with_documents(documents: DataFrame, hot: Sequence[HotKey]) -> list[HotKey]:

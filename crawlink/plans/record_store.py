@@ -16,7 +16,7 @@ shard's partition even when the copy yields no rows of some kind; markers carry
 Applying a batch of landed lines:
 
 1. Keep, per shard, only copies at least as new as the stored one.
-2. Find the link keys whose documents change: keys of the replaced and of the new dump rows.
+2. If feed files are stored, find the link keys whose documents change: keys of the replaced and of the new dump rows.
    They are saved under the batch id before anything is written, so a retried batch relinks
    the same keys even if its first attempt already replaced the documents.
 3. Replace the dump shards and the feed shards of the batch.
@@ -37,7 +37,8 @@ from pyspark.sql import types as T
 from crawlink.operators.link import KEYS, link_extractions, plan_hot_keys
 from crawlink.operators.shape import RECORD_COLUMNS, keyed_records
 from crawlink.plans import decoded
-from crawlink.session import fresh_path, is_written, path_exists
+from crawlink.session import fresh_path, is_written, path_exists, shared_dir
+from crawlink.sources.lines import current_lines
 from crawlink.sources.tables import LinkInputs
 
 DOCUMENTS_SCHEMA = T.StructType([
@@ -80,10 +81,11 @@ def restrict_partitions(table: DataFrame, column: str, values: DataFrame) -> Dat
     return table.join(values.select(column).distinct(), column, "left_semi")
 
 
-def _with_markers(rows: DataFrame, schema: T.StructType, partition: list[str]) -> DataFrame:
-    """Data rows plus one marker row per shard carrying the copy's landing time."""
+def _with_markers(rows: DataFrame, schema: T.StructType, partition: list[str], lines: DataFrame | None = None) -> DataFrame:
+    """Data rows plus one marker row per shard carrying the copy's landing time. ``lines`` are those that the
+    rows were decoded from; with them, the markers don't take decoding them again."""
     data = rows.withColumn("marker", F.lit(False))
-    markers = rows.groupBy(*partition).agg(F.max("landed_at").alias("landed_at")).withColumn("marker", F.lit(True))
+    markers = (rows if lines is None else lines).groupBy(*partition).agg(F.max("landed_at").alias("landed_at")).withColumn("marker", F.lit(True))
     cols = [F.col(f.name) if f.name in markers.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema.fields]
     return data.select(*schema.names).unionByName(markers.select(*cols))
@@ -147,23 +149,27 @@ class LinkedRecordStore:
         new_docs = None
         if document_lines is not None:
             batch = self._newer(document_lines, "documents", DOCUMENTS_SCHEMA)
-            new_docs = decoded.document_rows(batch).select(*[c for c in DOCUMENTS_SCHEMA.names if c != "marker"])
-            if not is_written(self.spark, changed_path):
+            current = current_lines(batch)
+            new_docs = decoded.document_rows(current, current=True).select(*[c for c in DOCUMENTS_SCHEMA.names if c != "marker"])
+            # Before any feed file is stored, no record can change with its document.
+            if path_exists(self.spark, f"{self.root}/lines") and not is_written(self.spark, changed_path):
                 keys = new_docs.where(F.col("error").isNull()).select(*KEYS)
                 stored = self.documents()
                 if stored is not None:
                     replaced = restrict_partitions(stored, "shard", document_lines)
-                    replaced = replaced.join(new_docs.select("shard").distinct(), "shard", "left_semi")
+                    replaced = replaced.join(current.select("shard").distinct(), "shard", "left_semi")
                     keys = keys.unionByName(replaced.where(F.col("error").isNull()).select(*KEYS))
                 keys.where(F.col("source_key").isNotNull() & F.col("crawl_key").isNotNull()).distinct() \
                     .write.mode("overwrite").parquet(changed_path)
-            _overwrite(_with_markers(new_docs, DOCUMENTS_SCHEMA, ["shard"]), f"{self.root}/documents", ["shard"])
+            _overwrite(_with_markers(new_docs, DOCUMENTS_SCHEMA, ["shard"], current), f"{self.root}/documents", ["shard"])
         landed_shards = None
         if extraction_lines is not None:
             batch = self._newer(extraction_lines, "lines", LINES_SCHEMA)
-            rows = decoded.extraction_rows(batch, inputs.feed_specs, inputs.source_catalog)
+            payload_feeds = inputs.feed_specs.where(F.col("shift").isNotNull()).select("feed")
+            current = current_lines(batch).join(payload_feeds, "feed", "left_semi")
+            rows = decoded.extraction_rows(current, inputs.feed_specs, inputs.source_catalog, current=True)
             rows = rows.select(*[c for c in LINES_SCHEMA.names if c != "marker"])
-            _overwrite(_with_markers(rows, LINES_SCHEMA, ["feed", "shard"]), f"{self.root}/lines", ["feed", "shard"])
+            _overwrite(_with_markers(rows, LINES_SCHEMA, ["feed", "shard"], current), f"{self.root}/lines", ["feed", "shard"])
             # Taken from the input batch: the filtered batch lists store files the write replaced.
             landed_shards = extraction_lines.select("shard").distinct()
         self._relink(landed_shards, changed_path if document_lines is not None else None)
@@ -179,13 +185,15 @@ class LinkedRecordStore:
             targets = touched if targets is None else targets.unionByName(touched).distinct()
         if targets is None:
             return
-        chosen = lines.join(targets, "shard", "left_semi")
+        chosen = restrict_partitions(lines, "shard", targets)
         good = chosen.where(F.col("error").isNull()).select("feed", "shard", "line_no", *KEYS, "payload")
         docs = self.documents()
         if docs is None:
             docs = self.spark.createDataFrame([], DOCUMENTS_SCHEMA)
         docs = docs.where(F.col("error").isNull()).join(good.select(*KEYS).distinct(), KEYS, "left_semi")
-        docs = docs.select("shard", "line_no", *KEYS, "doc_id", "url")
+        # Stored, since the plan of heavy keys and the join both read them.
+        shared_dir(self.spark)
+        docs = docs.select("shard", "line_no", *KEYS, "doc_id", "url").checkpoint()
         linked = link_extractions(good, docs, plan_hot_keys(good, docs))
         records = keyed_records(linked, self.inputs.source_catalog)
         # Markers for both branches of every relinked shard, so a branch whose records vanish

@@ -21,9 +21,11 @@ def start_link_feed(spark: SparkSession, inputs: LinkInputs, feed_stream: DataFr
     store.apply(0, inputs.document_lines, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch_id + 1, None, batch.where(F.col("feed") == F.lit(feed)))
+        store.apply(batch_id + 1, None, batch)
 
-    writer = feed_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    # Chosen in the stream itself, where the reader can skip the files of other feeds.
+    chosen = feed_stream.where(F.col("feed") == F.lit(feed))
+    writer = chosen.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

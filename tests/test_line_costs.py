@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from crawlink.operators.decode import with_computed
+from crawlink.plans import record_store
+from crawlink.session import path_exists
 from crawlink.sources.lines import current_lines, latest_copies
+from crawlink.sources.tables import LinkInputs
 
 
 def plan_of(df) -> str:
@@ -26,3 +29,20 @@ def test_computed_columns_are_compiled(spark):
     generate = next(row for row in plan_of(computed).splitlines() if "Generate" in row)
     assert "split" not in generate
     assert [r.parts for r in computed.collect()] == [["0"], ["1"], ["2"]]
+
+
+def test_first_dumps_are_stored_without_looking_for_changed_records(spark, scratch):
+    # Made-up dump line.
+    dumps = spark.sql("""SELECT 'd' AS shard, 1L AS line_no, timestamp_seconds(1) AS landed_at,
+        'u\\t{"_source":{"sources_id":1,"incoming_id":2,"id":3,"url":"u"}}' AS line""")
+    catalog = spark.sql("SELECT 1L AS source_id, 'site' AS source_name")
+    specs = spark.sql("SELECT 'phone' AS feed, 'plain' AS layout, 0 AS shift")
+    feed = spark.sql("SELECT 'f' AS shard, 1L AS line_no, 'phone' AS feed, timestamp_seconds(2) AS landed_at, 'site:2\\t555' AS line")
+    store = record_store.LinkedRecordStore(spark, f"{scratch}/store", LinkInputs(dumps, feed, catalog, specs))
+    store.apply(0, dumps, None)
+    assert not path_exists(spark, f"{scratch}/store/changed-keys")
+    store.apply(1, None, feed)
+    assert [(r.shard, r.matched, r.key) for r in store.records().collect()] == [("f", True, "u")]
+    # A dump that lands again without its document takes the match away.
+    store.apply(2, dumps.withColumn("landed_at", F.timestamp_seconds(F.lit(3))).withColumn("line", F.lit("broken")), None)
+    assert [(r.shard, r.matched, r.key) for r in store.records().collect()] == [("f", False, "noUrlAvailable")]
