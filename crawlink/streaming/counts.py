@@ -12,6 +12,10 @@ from crawlink.plans import decoded
 from crawlink.plans.record_store import DOCUMENTS_SCHEMA, _overwrite, _with_markers, restrict_partitions
 from crawlink.session import is_written, path_exists
 
+# Partitions of the arrival counts' state, a few thousand small entries. Every task reports on the state
+# of all partitions, so what reaches the driver grows with their square in each micro-batch.
+STATE_PARTITIONS = 8
+
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("lines", T.LongType()), T.StructField("shards", T.LongType()),
@@ -31,7 +35,10 @@ def feed_arrival_counts(feed_stream: DataFrame) -> DataFrame:
 
 def start_feed_arrival_counts(feed_stream: DataFrame, result: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Keep the full count table at ``result``, rewritten after every micro-batch."""
+    """Keep the full count table at ``result``, rewritten after every micro-batch.
+
+    A new stream keeps its state in at most :data:`STATE_PARTITIONS` partitions, whatever the session
+    shuffles to; a restarted one keeps those of its checkpoint."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
@@ -39,7 +46,14 @@ def start_feed_arrival_counts(feed_stream: DataFrame, result: str, checkpoint: s
     writer = (feed_arrival_counts(feed_stream).writeStream.outputMode("complete")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A stream copies the session's settings when it starts.
+    settings, name = feed_stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = settings.get(name)
+    settings.set(name, str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        settings.set(name, partitions)
 
 
 DAY_COUNT_SCHEMA = T.StructType([

@@ -8,7 +8,8 @@ import pathlib
 from pyspark.sql import functions as F
 
 from crawlink.plans.record_store import LinkedRecordStore, _overwrite
-from crawlink.streaming.counts import CrawlDayCounts
+from crawlink.streaming.counts import STATE_PARTITIONS, CrawlDayCounts, start_feed_arrival_counts
+from crawlink.streaming.landing import EXTRACTION_LINE_SCHEMA, landing_stream
 from tests.golden import golden_inputs
 
 
@@ -59,3 +60,19 @@ def test_a_store_keeps_one_file_per_delivered_file(spark, scratch):
     rows = spark.range(0, 400, 1, 8).selectExpr("id % 4 AS shard", "id")
     _overwrite(rows, f"{scratch}/store", ["shard"])
     assert sorted(len(list(pathlib.Path(scratch, "store", f"shard={i}").glob("*.parquet"))) for i in range(4)) == [1] * 4
+
+
+def test_arrival_counts_keep_their_state_in_few_partitions(spark, scratch):
+    # Made-up feed line.
+    line = "SELECT 'f' AS shard, 1L AS line_no, 'phone' AS feed, timestamp_seconds(7200) AS landed_at, 'site:2\\t555' AS line"
+    spark.sql(line).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        stream = landing_stream(spark, f"{scratch}/landing", EXTRACTION_LINE_SCHEMA)
+        start_feed_arrival_counts(stream, f"{scratch}/result", f"{scratch}/checkpoint").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in pathlib.Path(scratch, "checkpoint", "state", "0").iterdir() if p.name.isdigit()]) == STATE_PARTITIONS
+    assert [(r.feed, r.lines, r.shards) for r in spark.read.parquet(f"{scratch}/result").collect()] == [("phone", 1, 1)]
