@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlink.functions.records import NO_URL_KEY
+from crawlink.functions.records import record_key
 from crawlink.operators.components import link_components
 from crawlink.operators.link import KEYS
 from crawlink.plans import decoded
@@ -51,26 +51,27 @@ def document_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 def merged_document_record(spark: SparkSession, folder: str) -> DataFrame:
     """One URL-keyed record per matched (document id, URL) with its distinct values per feed.
 
-    Each (key, feed) first collapses to its set of distinct non-empty values (map-side combined,
-    so a hot key is one partial set per task); a line with only empty values still leaves an
-    empty set, which keeps its documents in the output. Grouping by ``(doc_id, url)`` treats a
-    null URL as a value of its own."""
-    _, ext, good = _sides(spark, folder)
-    values = ext.select("feed", *KEYS, F.explode(F.array_distinct("payload")).alias("value"))
-    per_key = values.groupBy(*KEYS, "feed").agg(
-        F.collect_set(F.when(F.col("value") != "", F.col("value"))).alias("values"))
-    joined = good.select(*KEYS, "doc_id", "url").join(per_key, KEYS)
-    per_feed = joined.groupBy("doc_id", "url", "feed").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("values")))).alias("values"))
-    entry = F.when(F.size("values") > 0, F.struct("feed", F.col("values").cast("variant")))
-    fields = per_feed.groupBy("doc_id", "url").agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
-    head = F.map_filter(F.create_map(F.lit("adId"), F.col("doc_id").cast("variant"),
-                                     F.lit("url"), F.when(F.col("url") != "", F.col("url").cast("variant"))),
-                        lambda k, v: v.isNotNull())
-    return fields.select(
-        "doc_id",
-        F.coalesce(F.nullif("url", F.lit("")), F.lit(NO_URL_KEY)).alias("key"),
-        F.to_json(F.map_concat(head, F.col("fields"))).alias("value"))
+    Lines first collapse to distinct values of a key, so a hot key meets its documents with each value
+    once. Values carry their feed in front, before a tab, which no value holds: all those of a record then
+    make one set. A line with only empty values leaves a null, which keeps its documents in the output.
+    Grouping by ``(doc_id, url)`` treats a null URL as a value of its own."""
+    inputs, ext, good = _sides(spark, folder)
+    value = F.when(F.col("value") != "", F.concat("feed", F.lit("\t"), "value"))
+    values = ext.select("feed", *KEYS, F.explode("payload").alias("value")).select(*KEYS, value.alias("value")).distinct()
+    found = good.select(*KEYS, "doc_id", "url").distinct().join(values, KEYS)
+    sets = found.groupBy("doc_id", "url").agg(F.sort_array(F.collect_set("value")).alias("values"))
+
+    def values_of(feed: str) -> Column:
+        """Null if the record has none, which leaves the field out of the JSON."""
+        def held(v: Column) -> Column:
+            return v.startswith(f"{feed}\t")
+
+        texts = F.transform(F.filter("values", held), lambda v: F.substring(v, len(feed) + 2, 2**31 - 1))
+        return F.when(F.exists("values", held), texts).alias(feed)
+
+    record = F.struct(F.col("doc_id").alias("adId"), F.nullif("url", F.lit("")).alias("url"),
+                      *[values_of(feed) for feed in sorted(payload_feed_names(inputs.feed_specs))])
+    return sets.select("doc_id", record_key(F.col("url")).alias("key"), F.to_json(record, {"ignoreNullFields": "true"}).alias("value"))
 
 
 INDEXED_FEEDS = ("phone", "email", "rate")

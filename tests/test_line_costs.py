@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from crawlink.operators.decode import with_computed
-from crawlink.plans import record_store
+from crawlink.plans import record_store, value_reports
 from crawlink.session import path_exists
 from crawlink.sources.lines import current_lines, latest_copies
 from crawlink.sources.tables import LinkInputs
@@ -46,3 +46,22 @@ def test_first_dumps_are_stored_without_looking_for_changed_records(spark, scrat
     # A dump that lands again without its document takes the match away.
     store.apply(2, dumps.withColumn("landed_at", F.timestamp_seconds(F.lit(3))).withColumn("line", F.lit("broken")), None)
     assert [(r.shard, r.matched, r.key) for r in store.records().collect()] == [("f", False, "noUrlAvailable")]
+
+
+def write_tables(spark, folder, feed_lines):
+    """Made-up inputs: two dump lines of one document under two keys, and the given feed lines."""
+    dumps = spark.sql("""SELECT 'd' AS shard, id + 1 AS line_no, timestamp_seconds(1) AS landed_at, concat(
+        'u\\t{"_source":{"sources_id":1,"incoming_id":', id + 2, ',"id":3,"url":"u"}}') AS line FROM range(2)""")
+    tables = {"document_lines": dumps, "extraction_lines": spark.sql(feed_lines), "source_catalog": spark.sql("SELECT 1L AS source_id, 'site' AS source_name"),
+              "feed_specs": spark.sql("SELECT * FROM VALUES ('phone', 'plain', 0), ('email', 'plain', 0) AS t(feed, layout, shift)")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_values_of_a_record_are_gathered_once(spark, scratch):
+    write_tables(spark, scratch, """SELECT concat('f', line_no) AS shard, line_no, feed, timestamp_seconds(2) AS landed_at, line FROM VALUES
+        (1L, 'phone', 'site:2\\t555,444'), (2L, 'phone', 'site:3\\t555,é'), (3L, 'email', 'site:3\\t'), (4L, 'phone', 'site:9\\t1') AS t(line_no, feed, line)""")
+    records = value_reports.merged_document_record(spark, scratch)
+    # The two steps of one grouping.
+    assert sum("ObjectHashAggregate" in row for row in plan_of(records).splitlines()) == 2
+    assert [tuple(r) for r in records.collect()] == [(3, "u", '{"adId":3,"url":"u","phone":["444","555","é"]}')]
