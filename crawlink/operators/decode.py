@@ -196,14 +196,18 @@ def resolve_extraction_keys(split: DataFrame, catalog_lookup: DataFrame) -> Data
     )
 
 
+def split_extraction_rows(lines: DataFrame, feed_shifts: DataFrame) -> DataFrame:
+    """Split current lines of payload feeds (feeds whose shift is set), each with its own shift. Keeps
+    every input column and adds ``source_name, crawl_text, payload_text, error``."""
+    specs = feed_shifts.where(F.col("shift").isNotNull()).select("feed", F.col("shift").alias("_shift"))
+    return split_extraction_columns(lines.join(specs, "feed", "inner"), F.col("_shift")).drop("_shift")
+
+
 def decode_extraction_rows(lines: DataFrame, feed_shifts: DataFrame, catalog_lookup: DataFrame) -> DataFrame:
     """Decode current lines of payload feeds (feeds whose shift is set), each with its own shift.
     Keeps every input column and adds ``source_name, crawl_text, source_key, crawl_key, payload,
     error``."""
-    specs = feed_shifts.where(F.col("shift").isNotNull()).select("feed", F.col("shift").alias("_shift"))
-    with_shift = lines.join(specs, "feed", "inner")
-    split = split_extraction_columns(with_shift, F.col("_shift")).drop("_shift")
-    return resolve_extraction_keys(split, catalog_lookup).drop("payload_text")
+    return resolve_extraction_keys(split_extraction_rows(lines, feed_shifts), catalog_lookup).drop("payload_text")
 
 
 def decode_key_only_rows(lines: DataFrame, catalog_lookup: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlink.functions.keys import key_text
-from crawlink.functions.sampling import hash_fraction_kept
+from crawlink.functions.sampling import hash_below, hash_limit
+from crawlink.operators.decode import split_extraction_rows
 from crawlink.operators.link import KEYS, hot_key_loads, is_matched, link_extractions, plan_hot_keys
 from crawlink.operators.resolve import folded_name, name_suggestions
 from crawlink.operators.sampling import DEFAULT_SEED
@@ -16,6 +17,8 @@ from crawlink.plans import decoded
 from crawlink.plans.incremental import record_changes
 from crawlink.plans.reference_sql import with_base
 from crawlink.session import fresh_path, shared_dir
+from crawlink.sources.catalog import feed_shifts
+from crawlink.sources.lines import current_lines
 from crawlink.sources.tables import LinkInputs
 
 JOIN_PARTITIONS = 50
@@ -57,15 +60,16 @@ def estimated_feed_yield(spark: SparkSession, folder: str, lines: int = SAMPLED_
     """Match rate of each payload feed, from about ``lines`` of its lines linked to all documents.
 
     A line is drawn by a hash of its place, so lines with a common key or text are drawn one by one and
-    the sample is the same on any partitioning. Feeds with no more lines are taken whole."""
+    the sample is the same on any partitioning. Feeds with no more lines are taken whole. Other lines are
+    only split, to count the valid ones; their keys are not decoded."""
     inputs = decoded.inputs(spark, folder)
     shared_dir(spark)
-    valid = _valid_lines(inputs).select("feed", "shard", "line_no", *KEYS).checkpoint()
-    sizes = valid.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
-    place = F.concat_ws(":", "shard", "line_no")
-    # At most some ``lines`` rows per feed.
-    sample = valid.join(F.broadcast(sizes), "feed").where(
-        (F.col("n") <= lines) | hash_fraction_kept(place, seed, F.lit(lines) / F.col("n"))).select("feed", *KEYS).checkpoint()
+    current = current_lines(inputs.extraction_lines)
+    sizes = decoded.valid(split_extraction_rows(current, feed_shifts(inputs.feed_specs))).groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
+    limits = sizes.select("feed", hash_limit(F.lit(lines) / F.col("n")).alias("limit")).checkpoint()
+    # At most some ``lines`` valid rows per feed.
+    drawn = current.join(F.broadcast(limits), "feed").where(hash_below(F.concat_ws(":", "shard", "line_no"), seed, F.col("limit"))).drop("limit")
+    sample = decoded.valid(decoded.extraction_rows(drawn, inputs.feed_specs, inputs.source_catalog, current=True)).select("feed", *KEYS).checkpoint()
     wanted = sample.select(*KEYS).distinct()
     found = _valid_documents(inputs).where(is_matched()).select(*KEYS).join(F.broadcast(wanted), KEYS, "left_semi").distinct()
     counts = sample.join(found.withColumn("found", F.lit(1)), KEYS, "left").groupBy("feed").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from crawlink.operators.decode import with_computed
-from crawlink.plans import record_store, value_reports
+from crawlink.plans import decoded, link_audits, record_store, value_reports
 from crawlink.session import path_exists
 from crawlink.sources.lines import current_lines, latest_copies
 from crawlink.sources.tables import LinkInputs
@@ -65,3 +65,20 @@ def test_values_of_a_record_are_gathered_once(spark, scratch):
     # The two steps of one grouping.
     assert sum("ObjectHashAggregate" in row for row in plan_of(records).splitlines()) == 2
     assert [tuple(r) for r in records.collect()] == [(3, "u", '{"adId":3,"url":"u","phone":["444","555","é"]}')]
+
+
+def test_only_sampled_lines_are_decoded(spark, scratch, monkeypatch):
+    # Every tenth line has no payload.
+    write_tables(spark, scratch, """SELECT 'f' AS shard, id AS line_no, 'phone' AS feed, timestamp_seconds(2) AS landed_at,
+        concat('site:', id % 4, if(id % 10 = 0, '', '\\t555')) AS line FROM range(1000)""")
+    given, decode = [], decoded.extraction_rows
+
+    def counted(lines, *args, **kwargs):
+        given.append(lines.count())
+        return decode(lines, *args, **kwargs)
+
+    monkeypatch.setattr(decoded, "extraction_rows", counted)
+    found = {r.feed: r for r in link_audits.estimated_feed_yield(spark, scratch, lines=90).collect()}
+    assert len(given) == 1 and 50 < given[0] < 150
+    assert found["email"].sampled_lines == 0 and found["email"].rate is None
+    assert 50 < found["phone"].sampled_lines <= given[0] and 0.3 < found["phone"].rate < 0.7
